@@ -1,0 +1,17 @@
+"""DuckDB SQL that states what some jobs return, used to test them.
+
+Each ``<name>.sql`` file computes the result of one job from the same
+Parquet tables (registered as views under their table names).
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load_sql(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
