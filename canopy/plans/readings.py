@@ -65,18 +65,23 @@ def round_trip_error_profile(readings: DataFrame) -> DataFrame:
     into one row per signal.
     """
     ok = readings.where(F.size(reading_violations()) == 0)
+    # Pack each sensor's frame into its own column first, then read it back:
+    # two projections keep each generated expression small.
+    packed = ok.select(*[F.col(sig.name) for sig in S.SIGNALS], *[
+        with_checksum(frame_hex_without_crc(F.col("ts_ms"), F.lit(ident), data_hex(sensor))).alias(f"_{sensor}")
+        for sensor, ident in S.SENSOR_IDS.items()])
     errors = {}
-    for sensor, ident in S.SENSOR_IDS.items():
-        payload = with_checksum(frame_hex_without_crc(F.col("ts_ms"), F.lit(ident), data_hex(sensor)))
-        fields = frame_fields(payload, S.signals_of(sensor))
+    for sensor in S.SENSORS:
+        fields = frame_fields(F.col(f"_{sensor}"), S.signals_of(sensor))
         for sig in S.signals_of(sensor):
-            errors[sig.name] = F.abs(fields[sig.name] - F.col(sig.name))
+            errors[sig.name] = F.abs(fields[sig.name] - F.col(sig.name)).alias(f"{sig.name}_err")
+    diffs = packed.select(*errors.values())
     aggs = []
     for sig in S.SIGNALS:
-        e = errors[sig.name]
+        e = F.col(f"{sig.name}_err")
         aggs += [F.count(e).alias(f"{sig.name}_n"), F.max(e).alias(f"{sig.name}_max"),
                  F.avg(e).alias(f"{sig.name}_avg")]
-    one = ok.agg(*aggs)
+    one = diffs.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(sig.name).alias("signal"), F.col(f"{sig.name}_n").alias("readings"),
                               F.col(f"{sig.name}_max").alias("max_abs_error"),
                               F.col(f"{sig.name}_avg").alias("mean_abs_error"))
