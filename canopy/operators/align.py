@@ -121,6 +121,14 @@ def pivot_by_ordinal(decoded: DataFrame,
     return _pivot_numbered(number_frames(slim, order))
 
 
+def require_present(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows where every one of ``cols`` is not NULL."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
 def cast_signals(df: DataFrame, columns: Sequence[str] = TEXT_SIGNALS) -> DataFrame:
     """Text signals to doubles: white space ignored, anything not a decimal number NULL."""
     def typed(c: str) -> Column:

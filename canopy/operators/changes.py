@@ -29,6 +29,11 @@ def current_summary(changes: DataFrame, as_double: bool = True) -> DataFrame:
     return rows.select("window_start", "_row.window_end", "sensor_type", "_row.frame_count", *measures)
 
 
+def cast_summary(summary: DataFrame) -> DataFrame:
+    """Decimal measures of a summary table as the nearest doubles."""
+    return summary.withColumns({m: F.col(m).cast("double") for m in MEASURES})
+
+
 def summary_preview(summary: DataFrame) -> DataFrame:
     """window_start, sensor_type, frame_count and the two means, newest windows first."""
     return (summary.select("window_start", "sensor_type", "frame_count", "avg_speed_kmh", "avg_rpm")

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy import signals as S
-from canopy.functions.binary import (field_hex, field_int, field_uint, lower_hex_int,
-                                     payload_hex)
+from canopy.functions.binary import (FrameWords, field_hex, field_int, lower_hex_int,
+                                     with_frame_words)
 from canopy.functions.numeric import scaled_signal
 from canopy.functions.time import millis_to_timestamp
 
@@ -32,28 +32,29 @@ def sensor_label(can_id: Column) -> Column:
     return label
 
 
-def signal_value(hexed: Column, sig: S.Signal) -> Column:
+def signal_value(hexed: Column, sig: S.Signal, words: FrameWords | None = None) -> Column:
     """The decoded value of one signal from the hex payload (no id check)."""
-    raw = field_int(hexed, sig.offset, sig.width, sig.signed)
+    raw = field_int(hexed, sig.offset, sig.width, sig.signed, words)
     bound = max(abs(sig.raw_min), abs(sig.raw_max))
     return scaled_signal(raw, sig.divisor, sig.bias, sig.decimals, bound)
 
 
-def frame_fields(payload: Column, signals: Sequence[S.Signal] = S.CORE_SIGNALS) -> dict[str, Column]:
-    """Column expressions for the decoded fields of a payload column."""
-    hexed = payload_hex(payload)
-    ok = F.length(payload) == F.lit(S.FRAME_LEN)
-    can_id = F.when(ok, field_uint(hexed, S.ID_OFFSET, S.ID_WIDTH).cast("int"))
+def frame_fields(signals: Sequence[S.Signal] = S.CORE_SIGNALS, prefix: str = "_") -> dict[str, Column]:
+    """Column expressions for the decoded fields, over the columns of :func:`with_frame_words`."""
+    hexed = F.col(f"{prefix}hex")
+    words = FrameWords.from_columns(f"{prefix}w")
+    ok = F.col(f"{prefix}ok")
+    can_id = F.when(ok, words.uint(S.ID_OFFSET, S.ID_WIDTH).cast("int"))
     fields = {
-        "ts_ms": F.when(ok, field_int(hexed, S.TS_OFFSET, S.TS_WIDTH, signed=True)),
+        "ts_ms": F.when(ok, words.w0),
         "can_id": can_id,
         "can_id_hex": F.when(ok, lower_hex_int(can_id)),
         "sensor_type": F.when(ok, sensor_label(can_id)).otherwise(F.lit(S.UNKNOWN)),
         "data_hex": F.when(ok, F.lower(field_hex(hexed, S.DATA_OFFSET, S.DATA_WIDTH))),
     }
     for sig in signals:
-        fields[sig.name] = F.when(ok & (can_id == F.lit(sig.can_id)), signal_value(hexed, sig))
-    fields["crc_hex"] = F.when(ok, lower_hex_int(field_uint(hexed, S.CRC_OFFSET, 1)))
+        fields[sig.name] = F.when(ok & (can_id == F.lit(sig.can_id)), signal_value(hexed, sig, words))
+    fields["crc_hex"] = F.when(ok, lower_hex_int(words.uint(S.CRC_OFFSET, 1)))
     return fields
 
 
@@ -67,12 +68,13 @@ def decode_frames(raw: DataFrame, signals: Sequence[S.Signal] = S.CORE_SIGNALS,
     arrival stamp.  Signals are NULL unless the frame's id carries them.
     """
     keep = [c for c in keep if c in raw.columns]
-    fields = frame_fields(F.col(payload), signals)
+    fields = frame_fields(signals)
     core = [fields[c].alias(c) for c in ("ts_ms", "can_id", "can_id_hex", "sensor_type", "data_hex")]
     sigs = [fields[s.name].alias(s.name) for s in signals if s in S.CORE_SIGNALS]
     extra = [fields[s.name].alias(s.name) for s in signals if s not in S.CORE_SIGNALS]
     tail = [fields["crc_hex"].alias("crc_hex"), F.col(arrival)]
-    return raw.select(*[F.col(c) for c in keep], *core, *sigs, *tail, *extra)
+    parsed = with_frame_words(raw.select(*dict.fromkeys([*keep, payload, arrival])), payload)
+    return parsed.select(*[F.col(c) for c in keep], *core, *sigs, *tail, *extra)
 
 
 def decode_frames_all_signals(raw: DataFrame, keep: Iterable[str] = ("seq", "vin")) -> DataFrame:
@@ -120,13 +122,14 @@ def decode_signals_long(raw: DataFrame, signals: Sequence[S.Signal],
     plus the signal's ``min_value`` and ``max_value`` when ``with_bounds``.
     """
     keep = [c for c in keep if c in raw.columns]
-    hexed = payload_hex(F.col("payload"))
-    ok = F.length("payload") == F.lit(S.FRAME_LEN)
-    can_id = field_uint(hexed, S.ID_OFFSET, S.ID_WIDTH)
+    hexed = F.col("_hex")
+    words = FrameWords.from_columns("_w")
+    ok = F.col("_ok")
+    can_id = words.uint(S.ID_OFFSET, S.ID_WIDTH)
     entries = [
         F.when(can_id == F.lit(sig.can_id),
                F.struct(F.lit(sig.name).alias("signal"),
-                        signal_value(hexed, sig).alias("value"),
+                        signal_value(hexed, sig, words).alias("value"),
                         F.lit(sig.unit).alias("unit"),
                         F.lit(sig.min_value).alias("min_value"),
                         F.lit(sig.max_value).alias("max_value")))
@@ -139,8 +142,9 @@ def decode_signals_long(raw: DataFrame, signals: Sequence[S.Signal],
                            F.lit(None).cast("string").alias("unit"))
         return empty.where(F.lit(False))
     carried = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    framed = raw.where(ok).select(
-        *keep, field_int(hexed, S.TS_OFFSET, S.TS_WIDTH, True).alias("ts_ms"),
+    parsed = with_frame_words(raw.select(*dict.fromkeys([*keep, "payload", "processed_at"])))
+    framed = parsed.where(ok).select(
+        *keep, words.w0.alias("ts_ms"),
         "processed_at", carried.alias("_signals"))
     bounds = ["_s.min_value", "_s.max_value"] if with_bounds else []
     return (framed.select(*keep, "ts_ms", "processed_at", F.explode("_signals").alias("_s"))

@@ -9,59 +9,59 @@ error, never a silent cut.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy import signals as S
-from canopy.functions.binary import xor_bytes
+from canopy.functions.binary import FrameWords, fold_bytes, frame_xor, hex_field
 from canopy.operators.validate import encoded_double, reading_violations
 
 
-def _hex_field(value: Column, width: int, signed: bool) -> Column:
-    if signed:
-        value = F.when(value < 0, value + F.lit(1 << (8 * width))).otherwise(value)
-    return F.lpad(F.hex(value), 2 * width, "0")
-
-
 def raw_field(value: Column, sig: S.Signal) -> Column:
     """The integer a signal value encodes to (truncated toward zero)."""
     return encoded_double(value, sig).cast("long")
 
 
-def data_hex(sensor: str) -> Column:
-    """The 8 DATA bytes of a sensor's frame as 16 hex digits (zero-padded)."""
-    parts = []
+def sensor_fields(sensor: str) -> list[tuple[Column, int]]:
+    """(raw integer, width) of each signal of a sensor's frame, in byte order."""
+    fields = []
     position = S.DATA_OFFSET
     for sig in sorted(S.signals_of(sensor), key=lambda s: s.offset):
         if sig.offset != position:
             raise ValueError(f"gap before {sig.name}")
-        parts.append(_hex_field(raw_field(F.col(sig.name), sig), sig.width, sig.signed))
+        fields.append((raw_field(F.col(sig.name), sig), sig.width))
         position += sig.width
     if position - S.DATA_OFFSET > S.DATA_WIDTH:
         raise ValueError(f"{sensor} DATA is longer than 8 bytes")
-    return F.rpad(F.concat(*parts), 2 * S.DATA_WIDTH, "0")
-
+    return fields
 
-def frame_hex_without_crc(ts_ms: Column, can_id: Column, data: Column) -> Column:
-    """Bytes 0-18 of a frame as hex: u64 timestamp, u16 id, DLC 8, DATA."""
-    return F.concat(F.lpad(F.hex(ts_ms), 16, "0"), F.lpad(F.hex(can_id), 4, "0"),
-                    F.lpad(F.hex(F.lit(S.DLC)), 2, "0"), data)
 
+def pack_frame(ts_ms: Column, can_id: int, fields: list[tuple[Column, int]]) -> Column:
+    """A 20-byte frame from its timestamp, CAN id and DATA fields (integer, width).
 
-def with_checksum(prefix_hex: Column) -> Column:
-    """Append the XOR of bytes 8-18 and turn the hex into the binary frame."""
-    crc = xor_bytes(prefix_hex, S.ID_OFFSET, S.CRC_OFFSET - 1)
-    return F.unhex(F.concat(prefix_hex, F.lpad(F.hex(crc), 2, "0")))
+    u64 timestamp, u16 id, DLC 8, the fields big-endian and zero-padded to 8
+    bytes, then the XOR of bytes 8-18 -- folded from the integers, so no
+    bytes are parsed back.
+    """
+    data = F.rpad(F.concat(*[hex_field(v, w) for v, w in fields]), 2 * S.DATA_WIDTH, "0")
+    crc = reduce(lambda acc, vw: acc.bitwiseXOR(fold_bytes(vw[0], vw[1])), fields,
+                 F.lit((can_id >> 8) ^ (can_id & 0xFF) ^ S.DLC).cast("long"))
+    return F.unhex(F.concat(F.lpad(F.hex(ts_ms), 16, "0"), F.lit(f"{can_id:04X}{S.DLC:02X}"), data,
+                            hex_field(crc, 1)))
 
 
 def build_frames(df: DataFrame, ts_col: str = "ts_ms", id_col: str = "can_id",
                  data_col: str = "data", out: str = "payload") -> DataFrame:
     """Assemble frames from (timestamp, CAN id, DATA bytes); DATA over 8 bytes fails."""
     data = F.when(F.length(data_col) <= S.DATA_WIDTH,
-                  F.rpad(F.lower(F.hex(data_col)), 2 * S.DATA_WIDTH, "0")) \
+                  F.rpad(F.hex(data_col), 2 * S.DATA_WIDTH, "0")) \
         .otherwise(F.raise_error(F.lit("DATA is longer than 8 bytes")))
-    prefix = frame_hex_without_crc(F.col(ts_col), F.col(id_col), data)
-    return df.withColumn(out, with_checksum(prefix))
+    prefix = F.concat(F.lpad(F.hex(F.col(ts_col)), 16, "0"), F.lpad(F.hex(F.col(id_col)), 4, "0"),
+                      F.lit(f"{S.DLC:02X}"), data)
+    crc = frame_xor(FrameWords.of(F.concat(prefix, F.lit("00"))))
+    return df.withColumn(out, F.unhex(F.concat(prefix, hex_field(crc, 1))))
 
 
 def encode_frames(readings: DataFrame) -> DataFrame:
@@ -77,14 +77,16 @@ def encode_frames(readings: DataFrame) -> DataFrame:
     return _fan_out(guarded)
 
 
+def sensor_frame(sensor: str, ts_ms: Column | None = None) -> Column:
+    """The frame of one sensor for a reading row (its signal columns and ts_ms)."""
+    return pack_frame(F.col("ts_ms") if ts_ms is None else ts_ms, S.SENSOR_IDS[sensor], sensor_fields(sensor))
+
+
 def _fan_out(readings: DataFrame) -> DataFrame:
-    frames = F.array(*[
-        frame_hex_without_crc(F.col("ts_ms"), F.lit(ident), data_hex(sensor))
-        for sensor, ident in S.SENSOR_IDS.items()])
+    frames = F.array(*[sensor_frame(sensor) for sensor in S.SENSORS])
     exploded = readings.select(F.col("vin").alias("key"), "ts_ms",
-                               F.posexplode(frames).alias("frame_index", "_hex"))
-    return exploded.select("key", "ts_ms", F.col("frame_index").cast("int"),
-                           with_checksum(F.col("_hex")).alias("value"))
+                               F.posexplode(frames).alias("frame_index", "value"))
+    return exploded.select("key", "ts_ms", F.col("frame_index").cast("int"), "value")
 
 
 def encode_valid_frames(readings: DataFrame) -> DataFrame:

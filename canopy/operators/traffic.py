@@ -74,8 +74,9 @@ def frame_error_rates_by_vehicle(raw: DataFrame) -> DataFrame:
 
 def top_vehicles_by_frames(raw: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` vins with the most frames (ties by vin), with their share of all frames."""
-    total = raw.select(F.count(F.lit(1))).scalar()
     counts = raw.groupBy("vin").agg(F.count(F.lit(1)).alias("frames"))
+    # the total re-reads the per-vin counts (the same shuffle), not the frames
+    total = counts.select(F.sum("frames")).scalar()
     top = counts.orderBy(F.desc("frames"), F.asc("vin")).limit(n)
     # at most n rows reach this window
     ranked = top.withColumn("rank", F.row_number().over(
@@ -171,3 +172,35 @@ def out_of_range_signals(raw: DataFrame, signals: Sequence[S.Signal]) -> DataFra
     outside = (F.col("value") < F.col("min_value")) | (F.col("value") > F.col("max_value"))
     return values.where(outside).select("seq", "vin", "ts_ms", "processed_at", "signal", "value",
                                         "min_value", "max_value")
+
+
+# Event times before this instant come from unset clocks (the epoch, 1970).
+PLAUSIBLE_SINCE_MS = 946_684_800_000  # 2000-01-01 00:00:00 UTC
+CLOCK_AHEAD_TOLERANCE_MS = 300_000    # five minutes
+
+
+def clock_fault_report(decoded: DataFrame, since_ms: int = PLAUSIBLE_SINCE_MS,
+                       ahead_ms: int = CLOCK_AHEAD_TOLERANCE_MS) -> DataFrame:
+    """Per vin with faulty clocks: frames stamped before ``since_ms`` or ahead of arrival.
+
+    A frame is ahead when its event time is more than ``ahead_ms`` after its
+    own arrival, which no working clock can produce.  Such frames distort
+    event-time windows and would move a watermark, so this report tells
+    which loggers to fix.  One grouped aggregate by vin.
+    """
+    timed = decoded.where(F.col("ts_ms").isNotNull())
+    arrival = epoch_millis("processed_at")
+    unset = F.col("ts_ms") < F.lit(since_ms)
+    ahead = F.col("ts_ms") > arrival + F.lit(ahead_ms)
+    fault = unset | ahead
+    grouped = timed.groupBy("vin").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count(F.when(unset, F.lit(1))).alias("unset_clock_frames"),
+        F.count(F.when(ahead, F.lit(1))).alias("ahead_clock_frames"),
+        F.min(F.when(fault, F.col("processed_at"))).alias("first_fault_arrival"),
+        F.max(F.when(fault, F.col("processed_at"))).alias("last_fault_arrival"))
+    faults = F.col("unset_clock_frames") + F.col("ahead_clock_frames")
+    return (grouped.where(faults > 0)
+            .select("vin", "frames", "unset_clock_frames", "ahead_clock_frames",
+                    ratio_pct(faults, F.col("frames"), 2).alias("fault_pct"),
+                    "first_fault_arrival", "last_fault_arrival"))

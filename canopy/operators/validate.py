@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy import signals as S
-from canopy.functions.binary import byte_at, field_uint, payload_hex, xor_bytes
+from canopy.functions.binary import FrameWords, frame_xor, with_frame_words
 
 # Frame rule names, in the order they are reported.
 NULL_PAYLOAD = "NULL_PAYLOAD"
@@ -21,17 +21,18 @@ UNKNOWN_ID = "UNKNOWN_ID"
 FRAME_RULES = (NULL_PAYLOAD, BAD_LENGTH, BAD_DLC, BAD_CHECKSUM, UNKNOWN_ID)
 
 
-def frame_violations(payload: Column) -> Column:
+def frame_violations(payload: Column, prefix: str = "_") -> Column:
     """The broken frame rules of a payload, as an array (empty when valid).
 
     A NULL payload breaks only NULL_PAYLOAD, a payload that is not 20 bytes
-    only BAD_LENGTH; the other rules are judged on 20-byte payloads.
+    only BAD_LENGTH; the other rules are judged on 20-byte payloads.  Reads
+    the word columns of :func:`canopy.functions.binary.with_frame_words`.
     """
-    hexed = payload_hex(payload)
-    can_id = field_uint(hexed, S.ID_OFFSET, S.ID_WIDTH)
+    words = FrameWords.from_columns(f"{prefix}w")
+    can_id = words.uint(S.ID_OFFSET, S.ID_WIDTH)
     checks = F.array_compact(F.array(
-        F.when(byte_at(hexed, S.DLC_OFFSET) != F.lit(S.DLC), F.lit(BAD_DLC)),
-        F.when(xor_bytes(hexed, S.ID_OFFSET, S.CRC_OFFSET) != F.lit(0), F.lit(BAD_CHECKSUM)),
+        F.when(words.uint(S.DLC_OFFSET, 1) != F.lit(S.DLC), F.lit(BAD_DLC)),
+        F.when(frame_xor(words) != F.lit(0), F.lit(BAD_CHECKSUM)),
         F.when(~can_id.isin(list(S.SENSOR_IDS.values())), F.lit(UNKNOWN_ID)),
     ))
     return (F.when(payload.isNull(), F.array(F.lit(NULL_PAYLOAD)))
@@ -41,17 +42,29 @@ def frame_violations(payload: Column) -> Column:
 
 def validate_frames(raw: DataFrame) -> DataFrame:
     """Every frame with ``payload_len``, ``violations`` and ``is_valid``."""
-    checked = raw.select("seq", "vin", "processed_at",
-                         F.length("payload").cast("int").alias("payload_len"),
-                         frame_violations(F.col("payload")).alias("violations"))
+    parsed = with_frame_words(raw.select("seq", "vin", "payload", "processed_at"))
+    checked = parsed.select("seq", "vin", "processed_at",
+                            F.length("payload").cast("int").alias("payload_len"),
+                            frame_violations(F.col("payload")).alias("violations"))
     return checked.withColumn("is_valid", F.size("violations") == 0)
 
 
+VALIDATION_COLUMNS = ("seq", "vin", "processed_at", "payload_len", "violations", "is_valid")
+
+
+def route_frames(checked: DataFrame, target: str) -> None:
+    """Write checked frames once, split by validity into ``is_valid=true|false`` folders."""
+    (checked.select("seq", "vin", "payload", "processed_at", "payload_len", "violations", "is_valid")
+     .write.mode("overwrite").partitionBy("is_valid").parquet(target))
+
+
 def validate_frames_keep_payload(raw: DataFrame) -> DataFrame:
     """As :func:`validate_frames`, also keeping the payload (for routing)."""
-    return (raw.withColumn("payload_len", F.length("payload").cast("int"))
+    parsed = with_frame_words(raw)
+    return (parsed.withColumn("payload_len", F.length("payload").cast("int"))
             .withColumn("violations", frame_violations(F.col("payload")))
-            .withColumn("is_valid", F.size("violations") == 0))
+            .withColumn("is_valid", F.size("violations") == 0)
+            .drop("_hex", "_ok", "_w0", "_w1", "_w2"))
 
 
 # ------------------------------------------------------------------ readings

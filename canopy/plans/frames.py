@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canopy.config import run_dir
 from canopy.operators import align, decode, summary, traffic, validate
-from canopy.sources.tables import read_table
+from canopy.sources.tables import read_table, spread
 
 
 def _frames(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "can_frames")
+    return spread(read_table(spark, folder, "can_frames"))
 
 
 def _decoded(spark: SparkSession, folder: str, keep=("seq", "vin")) -> DataFrame:
@@ -32,9 +33,17 @@ def decode_signals_long_job(spark: SparkSession, folder: str) -> DataFrame:
     return decode.decode_signals_long(_frames(spark, folder), signals)
 
 
-def validate_frames_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw frame with the layout rules it breaks."""
-    return validate.validate_frames(_frames(spark, folder))
+def validate_frames_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every raw frame with the layout rules it breaks, routed to clean and quarantine outputs.
+
+    One pass writes the checked frames partitioned by validity:
+    ``is_valid=true`` is the clean output, ``is_valid=false`` the quarantine
+    with the reasons.  Returns the validation rows as written.
+    """
+    target = target or f"{run_dir(spark, 'validate')}/checked"
+    checked = validate.validate_frames_keep_payload(_frames(spark, folder))
+    validate.route_frames(checked, target)
+    return spark.read.parquet(target).select(*validate.VALIDATION_COLUMNS)
 
 
 def window_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,3 +136,8 @@ def sensor_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def latest_frames_job(spark: SparkSession, folder: str) -> DataFrame:
     """The five newest decoded frames."""
     return traffic.latest_frames(_decoded(spark, folder))
+
+
+def clock_fault_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles whose event clocks are unset or ahead of arrival."""
+    return traffic.clock_fault_report(_decoded(spark, folder))

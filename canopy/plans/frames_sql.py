@@ -308,3 +308,19 @@ QUARANTINE_SQL = f"SELECT * FROM ({VALIDATED_FRAMES_SQL}) AS v WHERE NOT is_vali
 
 # layered_stream_ingest: the raw layer holds every input row unchanged.
 RAW_LAYER_SQL = "SELECT seq, vin, payload, processed_at FROM can_frames"
+
+# clock_fault_report: per vin, frames with unset clocks (before 2000) or clocks over 5 minutes ahead.
+CLOCK_FAULTS_SQL = f"""
+WITH d AS (
+  SELECT vin, ts_ms, processed_at, ts_ms < 946684800000 AS unset,
+         ts_ms > epoch_us(processed_at) // 1000 + 300000 AS ahead
+  FROM ({DECODED_FRAMES_BASE_SQL}) AS x WHERE ts_ms IS NOT NULL)
+SELECT vin, count(*) AS frames, count(*) FILTER (WHERE unset) AS unset_clock_frames,
+  count(*) FILTER (WHERE ahead) AS ahead_clock_frames,
+  CAST(((count(*) FILTER (WHERE unset) + count(*) FILTER (WHERE ahead)) * 20000 + count(*))
+       // (2 * count(*)) AS DOUBLE) / 100 AS fault_pct,
+  min(processed_at) FILTER (WHERE unset OR ahead) AS first_fault_arrival,
+  max(processed_at) FILTER (WHERE unset OR ahead) AS last_fault_arrival
+FROM d GROUP BY vin
+HAVING count(*) FILTER (WHERE unset OR ahead) > 0
+"""

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy import signals as S
 from canopy.config import run_dir
+from canopy.functions.binary import with_frame_words
 from canopy.operators.decode import frame_fields
-from canopy.operators.encode import (data_hex, encode_frames, encode_valid_frames,
-                                     frame_hex_without_crc, reading_rejects, with_checksum)
+from canopy.operators.encode import encode_frames, encode_valid_frames, reading_rejects, sensor_frame
 from canopy.operators.validate import reading_violations, validate_readings
 from canopy.sources.sinks import publish_frames, read_published
 from canopy.sources.tables import read_table
@@ -45,9 +46,9 @@ def replay_readings_to_stream_job(spark: SparkSession, folder: str, target: str
     rejects = rejects or f"{base}/rejects"
     readings = _readings(spark, folder)
     reading_rejects(readings).write.mode("overwrite").parquet(rejects)
-    publish_frames(encode_valid_frames(readings).select("key", "value"), target)
+    publish_frames(encode_valid_frames(readings).select("key", "ts_ms", "value"), target)
     log.info("published frames to %s, rejects to %s", target, rejects)
-    return read_published(spark, target)
+    return read_published(spark, target).select("key", "value")
 
 
 def round_trip_error_profile_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,15 +68,15 @@ def round_trip_error_profile(readings: DataFrame) -> DataFrame:
     ok = readings.where(F.size(reading_violations()) == 0)
     # Pack each sensor's frame into its own column first, then read it back:
     # two projections keep each generated expression small.
-    packed = ok.select(*[F.col(sig.name) for sig in S.SIGNALS], *[
-        with_checksum(frame_hex_without_crc(F.col("ts_ms"), F.lit(ident), data_hex(sensor))).alias(f"_{sensor}")
-        for sensor, ident in S.SENSOR_IDS.items()])
-    errors = {}
+    packed = ok.select(*[F.col(sig.name) for sig in S.SIGNALS],
+                       *[sensor_frame(sensor).alias(f"_{sensor}") for sensor in S.SENSORS])
+    parsed = reduce(lambda df, sensor: with_frame_words(df, f"_{sensor}", f"_{sensor}_"), S.SENSORS, packed)
+    errors = []
     for sensor in S.SENSORS:
-        fields = frame_fields(F.col(f"_{sensor}"), S.signals_of(sensor))
-        for sig in S.signals_of(sensor):
-            errors[sig.name] = F.abs(fields[sig.name] - F.col(sig.name)).alias(f"{sig.name}_err")
-    diffs = packed.select(*errors.values())
+        fields = frame_fields(S.signals_of(sensor), prefix=f"_{sensor}_")
+        errors += [F.abs(fields[sig.name] - F.col(sig.name)).alias(f"{sig.name}_err")
+                   for sig in S.signals_of(sensor)]
+    diffs = parsed.select(*errors)
     aggs = []
     for sig in S.SIGNALS:
         e = F.col(f"{sig.name}_err")

@@ -44,6 +44,20 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than cores over all cores.
+
+    Parquet cannot split inside a row group, so a small file can arrive as
+    one or two partitions and leave most cores idle for CPU-heavy decoding.
+    Large inputs already have many splits and are left as they are (no
+    shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
     """Scan a catalog table by qualified name, or under a default namespace."""
     if namespace and "." not in name:

@@ -41,7 +41,7 @@ class UpsertTable:
         rerun over the same changes leaves the table unchanged.
         """
         (changes.withColumn(BATCH_COL, F.col(batch_col).cast("long"))
-         .repartition(BATCH_COL)
+         .repartition(BATCH_COL, *self.keys)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COL).parquet(self.path))
 

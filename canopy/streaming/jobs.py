@@ -68,6 +68,18 @@ def _upsert(df: DataFrame, table: UpsertTable, checkpoint: str, trigger: dict,
     return writer.start()
 
 
+def append_sink(df: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
+                commit_every: int = DECODE_COMMIT_EVERY, name: str | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet table (created if missing), exactly once."""
+    return _append(df, target, checkpoint, trigger_for(commit_every, trigger), name)
+
+
+def upsert_sink(df: DataFrame, target: str, keys, checkpoint: str, trigger: dict | None = None,
+                commit_every: int = SUMMARY_COMMIT_EVERY, name: str | None = None) -> StreamingQuery:
+    """Upsert a streaming aggregate (update mode) into a keyed table, replay-safe."""
+    return _upsert(df, UpsertTable(target, keys), checkpoint, trigger_for(commit_every, trigger), name)
+
+
 def summary_table(path: str) -> UpsertTable:
     return UpsertTable(path, SUMMARY_KEYS)
 

@@ -24,7 +24,7 @@ def test_number_within_equals_row_number_with_a_hot_group(spark):
     for slices in (1, 3, 8, 16):
         got = number_within(df, "g", ["k", "u"], slices=slices)
         want = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy("k", "u")))
-        joined = got.join(want, ["g", "k", "u"])
+        joined = got.join(want.select("u", "want"), "u")  # u is unique
         assert joined.count() == 3000
         assert joined.where(F.col("rn") != F.col("want")).count() == 0
 
