@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canopy.config import run_dir
 from canopy.operators import align, decode, summary, traffic, validate
@@ -43,7 +44,8 @@ def validate_frames_job(spark: SparkSession, folder: str, target: str | None = N
     target = target or f"{run_dir(spark, 'validate')}/checked"
     checked = validate.validate_frames_keep_payload(_frames(spark, folder))
     validate.route_frames(checked, target)
-    return spark.read.parquet(target).select(*validate.VALIDATION_COLUMNS)
+    written = spark.read.parquet(target).withColumn("is_valid", F.col("is_valid").cast("boolean"))
+    return written.select(*validate.VALIDATION_COLUMNS)
 
 
 def window_summary_job(spark: SparkSession, folder: str) -> DataFrame:
