@@ -138,3 +138,14 @@ def hex_field(value: Column, width: int) -> Column:
     if width < 8:
         value = F.when(value < 0, value + F.lit(1 << (8 * width))).otherwise(value)
     return F.lpad(F.hex(value), 2 * width, "0")
+
+
+def labels_where(pairs) -> Column:
+    """An array of the labels whose condition holds, in order (never NULL).
+
+    Built with ``concat`` of one-element arrays rather than a lambda filter,
+    so it stays inside generated code.
+    """
+    empty = F.array().cast("array<string>")
+    parts = [F.when(cond, F.array(F.lit(label))).otherwise(empty) for cond, label in pairs]
+    return F.concat(*parts) if len(parts) > 1 else parts[0]

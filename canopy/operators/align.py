@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from canopy import signals as S
 from canopy.config import ensure_checkpoint_dir
+from canopy.functions.binary import labels_where
 from canopy.functions.time import millis_to_timestamp
 
 WIDE_COLUMNS = ("ts_ms", "event_time", "speed_kmh", "rpm", "fuel_pct", "latitude",
@@ -187,7 +188,6 @@ def missing_frame_report(decoded: DataFrame, keys: Sequence[str] = ("vin", "ts_m
              for s in S.SENSORS]
     grouped = known.groupBy(*keys).agg(*flags)
     present = sum((F.col(f"_has_{s}") for s in S.SENSORS), F.lit(0))
-    missing = F.filter(F.array(*[F.when(F.col(f"_has_{s}") == 0, F.lit(s)) for s in S.SENSORS]),
-                       lambda x: x.isNotNull())
+    missing = labels_where([(F.col(f"_has_{s}") == 0, s) for s in S.SENSORS])
     return (grouped.select(*keys, present.cast("int").alias("present"), missing.alias("missing"))
             .where(F.col("present") < len(S.SENSORS)))

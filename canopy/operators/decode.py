@@ -95,7 +95,7 @@ def signals_from_table(dictionary: DataFrame) -> list[S.Signal]:
     """Read a signal dictionary table (bounded in size) into signal specs.
 
     The dictionary describes frame layouts, not data, so it is small; the
-    size is checked before anything reaches the driver.
+    size is checked before anything reaches the Spark driver.
     """
     rows = dictionary.limit(MAX_DICTIONARY_ROWS + 1).collect()
     if len(rows) > MAX_DICTIONARY_ROWS:
@@ -126,29 +126,40 @@ def decode_signals_long(raw: DataFrame, signals: Sequence[S.Signal],
     words = FrameWords.from_columns("_w")
     ok = F.col("_ok")
     can_id = words.uint(S.ID_OFFSET, S.ID_WIDTH)
-    entries = [
-        F.when(can_id == F.lit(sig.can_id),
-               F.struct(F.lit(sig.name).alias("signal"),
-                        signal_value(hexed, sig, words).alias("value"),
-                        F.lit(sig.unit).alias("unit"),
-                        F.lit(sig.min_value).alias("min_value"),
-                        F.lit(sig.max_value).alias("max_value")))
-        for sig in signals
-    ]
-    if not entries:
+
+    if not signals:
         empty = raw.select(*keep, F.lit(None).cast("long").alias("ts_ms"), "processed_at",
                            F.lit(None).cast("string").alias("signal"),
                            F.lit(None).cast("double").alias("value"),
                            F.lit(None).cast("string").alias("unit"))
         return empty.where(F.lit(False))
-    carried = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    # Each frame fans out to the indices of the signals its CAN id carries;
+    # after the explode, every row computes only its own signal's value.
+    by_id: dict[int, list[int]] = {}
+    for i, sig in enumerate(signals):
+        by_id.setdefault(sig.can_id, []).append(i)
+    carried = None
+    for ident, idx in by_id.items():
+        arr = F.array(*[F.lit(i) for i in idx])
+        carried = (F.when(can_id == F.lit(ident), arr) if carried is None
+                   else carried.when(can_id == F.lit(ident), arr))
+
+    def pick(values) -> Column:
+        out = None
+        for i, v in enumerate(values):
+            out = F.when(F.col("_sid") == i, v) if out is None else out.when(F.col("_sid") == i, v)
+        return out
+
     parsed = with_frame_words(raw.select(*dict.fromkeys([*keep, "payload", "processed_at"])))
-    framed = parsed.where(ok).select(
-        *keep, words.w0.alias("ts_ms"),
-        "processed_at", carried.alias("_signals"))
-    bounds = ["_s.min_value", "_s.max_value"] if with_bounds else []
-    return (framed.select(*keep, "ts_ms", "processed_at", F.explode("_signals").alias("_s"))
-            .select(*keep, "ts_ms", "processed_at", "_s.signal", "_s.value", "_s.unit", *bounds))
+    framed = parsed.where(ok & carried.isNotNull()).select(
+        *keep, words.w0.alias("ts_ms"), "processed_at", hexed.alias("_hex"),
+        *words.columns("_w"), F.explode(carried).alias("_sid"))
+    bounds = ([pick([F.lit(s.min_value) for s in signals]).alias("min_value"),
+               pick([F.lit(s.max_value) for s in signals]).alias("max_value")] if with_bounds else [])
+    return framed.select(*keep, "ts_ms", "processed_at",
+                         pick([F.lit(s.name) for s in signals]).alias("signal"),
+                         pick([signal_value(hexed, s, words) for s in signals]).alias("value"),
+                         pick([F.lit(s.unit) for s in signals]).alias("unit"), *bounds)
 
 
 def with_event_time(df: DataFrame, ts_col: str = "ts_ms", out: str = "event_time") -> DataFrame:

@@ -3,7 +3,7 @@
 Every report is a grouped aggregate whose keys (minute, vehicle, sensor,
 sequence number) are combined map-side before the shuffle, so a vehicle that
 sends a third of all frames adds work to many tasks, not to one.  Whole-table
-totals come from a scalar subquery, never from a cross join or the driver.
+totals come from a scalar subquery, never from a cross join or the Spark driver.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy import signals as S
-from canopy.functions.binary import FrameWords, frame_xor, with_frame_words
+from canopy.functions.binary import FrameWords, frame_xor, labels_where, with_frame_words
 
 # Frame rule names, in the order they are reported.
 NULL_PAYLOAD = "NULL_PAYLOAD"
@@ -30,11 +30,11 @@ def frame_violations(payload: Column, prefix: str = "_") -> Column:
     """
     words = FrameWords.from_columns(f"{prefix}w")
     can_id = words.uint(S.ID_OFFSET, S.ID_WIDTH)
-    checks = F.array_compact(F.array(
-        F.when(words.uint(S.DLC_OFFSET, 1) != F.lit(S.DLC), F.lit(BAD_DLC)),
-        F.when(frame_xor(words) != F.lit(0), F.lit(BAD_CHECKSUM)),
-        F.when(~can_id.isin(list(S.SENSOR_IDS.values())), F.lit(UNKNOWN_ID)),
-    ))
+    checks = labels_where([
+        (words.uint(S.DLC_OFFSET, 1) != F.lit(S.DLC), BAD_DLC),
+        (frame_xor(words) != F.lit(0), BAD_CHECKSUM),
+        (~can_id.isin(list(S.SENSOR_IDS.values())), UNKNOWN_ID),
+    ])
     return (F.when(payload.isNull(), F.array(F.lit(NULL_PAYLOAD)))
             .when(F.length(payload) != F.lit(S.FRAME_LEN), F.array(F.lit(BAD_LENGTH)))
             .otherwise(checks))
@@ -87,9 +87,9 @@ def fits_field(value: Column, sig: S.Signal) -> Column:
 
 def reading_violations(signals=S.SIGNALS) -> Column:
     """Names of the fields of a reading that cannot be encoded, in column order."""
-    entries = [F.when(F.col("ts_ms").isNull() | (F.col("ts_ms") < 0), F.lit("ts_ms"))]
-    entries += [F.when(~fits_field(F.col(s.name), s), F.lit(s.name)) for s in signals]
-    return F.array_compact(F.array(*entries))
+    checks = [(F.col("ts_ms").isNull() | (F.col("ts_ms") < 0), "ts_ms")]
+    checks += [(~fits_field(F.col(s.name), s), s.name) for s in signals]
+    return labels_where(checks)
 
 
 def validate_readings(readings: DataFrame) -> DataFrame:

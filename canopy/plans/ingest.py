@@ -1,6 +1,6 @@
 """Batch ingestion: refresh the wide and summary tables, merge changes, backfill.
 
-Nothing passes through the driver: snapshots are read by the executors,
+Nothing passes through the Spark driver: snapshots are read by the executors,
 transformed, and written; counts are aggregates over the written tables.
 """
 
@@ -61,26 +61,32 @@ def catalog_ingest_job(spark: SparkSession, folder: str, root: str | None = None
 
 # ---------------------------------------------------------------- merge
 
-def merge_changes(changes: DataFrame, table: UpsertTable) -> None:
+def merge_changes(changes: DataFrame, table: UpsertTable) -> int | None:
     """Apply change rows to the keyed summary table in commit order; safe to replay.
 
-    Commits at or below the last applied one are skipped; newer ones are
-    reduced to one row per (commit, key) and written one folder per commit
-    in a single job.  Rewriting a commit gives the same folder, so a rerun or
-    a repeated commit changes nothing.
+    Commits at or below the last applied one are skipped.  The newer ones
+    are reduced to the winning row per key (highest commit, then change id)
+    and written as one batch named after the highest commit they contain.
+    A rerun over the same changes rewrites that batch with the same rows, and
+    a stop before the write commits leaves the table as it was, so the next
+    run resumes from the last applied commit.  Returns that commit.
     """
     spark = changes.sparkSession
     last = table.last_batch(spark)
     pending = changes if last is None else changes.where(F.col("commit_id") > F.lit(last))
-    per_commit = (pending.groupBy("commit_id", *KEY)
-                  .agg(F.max_by(F.struct("change_id", "window_end", "frame_count", *MEASURES),
-                                F.col("change_id")).alias("_row"))
-                  .select("commit_id", *KEY, "_row.*"))
-    table.write_batches(per_commit, "commit_id")
+    newest = pending.agg(F.max("commit_id")).collect()[0][0]
+    if newest is None:
+        return last
+    winners = (pending.groupBy(*KEY)
+               .agg(F.max_by(F.struct("commit_id", "change_id", "window_end", "frame_count", *MEASURES),
+                             F.struct("commit_id", "change_id")).alias("_row"))
+               .select(*KEY, "_row.*"))
+    table.write_batch(winners, newest)
+    return newest
 
 
 def summary_merge_table(path: str) -> UpsertTable:
-    return UpsertTable(path, KEY, order=("change_id",))
+    return UpsertTable(path, KEY, order=("commit_id", "change_id"))
 
 
 def read_merged_summary(spark: SparkSession, path: str) -> DataFrame:

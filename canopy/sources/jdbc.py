@@ -1,7 +1,7 @@
 """Snapshots pulled from a SQL database over JDBC (the live decoded view and summary).
 
 The read is split across executors by a numeric column, so no rows pass
-through the driver.  The schema is declared, not inferred: JDBC types map to
+through the Spark driver.  The schema is declared, not inferred: JDBC types map to
 the same all-nullable columns as the Parquet snapshot tables.  Needs the
 database's JDBC driver on the classpath; not exercised by the tests.
 """

@@ -4,8 +4,9 @@ Plain Parquet has no ``MERGE``.  Each batch of changes is written to its own
 folder ``batch=<n>`` (overwriting that folder only), and the table is the
 latest row per key across batches.  Writing batch ``n`` again -- a replayed
 micro-batch or a rerun of a commit -- leaves the table unchanged, and the
-highest batch number tells where to resume.  Readers see whole batches once
-Spark has committed them.  On a table format that supports it, ``MERGE INTO``
+highest batch number tells where to resume.  Only committed batch folders (those
+holding ``_SUCCESS``) count, so a write cut short by a failure is neither
+read nor taken as applied.  On a table format that supports it, ``MERGE INTO``
 does the same in place.
 """
 
@@ -34,26 +35,18 @@ class UpsertTable:
         """Write (or rewrite) the changed rows of batch ``batch``."""
         changes.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(batch)}")
 
-    def write_batches(self, changes: DataFrame, batch_col: str) -> None:
-        """Write many batches in one job, one folder per value of ``batch_col``.
-
-        Dynamic partition overwrite replaces exactly the folders written, so a
-        rerun over the same changes leaves the table unchanged.
-        """
-        (changes.withColumn(BATCH_COL, F.col(batch_col).cast("long"))
-         .repartition(BATCH_COL, *self.keys)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COL).parquet(self.path))
-
     def batches(self, spark: SparkSession) -> list[int]:
+        """Batch numbers whose write was committed (their folder holds ``_SUCCESS``)."""
         names = list_dirs(spark, self.path)
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH_COL}="))
+        found = [int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH_COL}=")]
+        return sorted(b for b in found if path_exists(spark, f"{self.path}/{BATCH_COL}={b}/_SUCCESS"))
 
     def last_batch(self, spark: SparkSession) -> int | None:
         found = self.batches(spark)
         return found[-1] if found else None
 
     def exists(self, spark: SparkSession) -> bool:
+        """True once at least one batch has been committed."""
         return path_exists(spark, self.path) and bool(self.batches(spark))
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
@@ -62,7 +55,8 @@ class UpsertTable:
             if schema is None:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], schema)
-        rows = spark.read.parquet(self.path)
+        paths = [f"{self.path}/{BATCH_COL}={b}" for b in self.batches(spark)]
+        rows = spark.read.option("basePath", self.path).parquet(*paths)
         values = [c for c in rows.columns if c not in self.keys and c != BATCH_COL]
         rank = F.struct(F.col(BATCH_COL), *[F.col(c) for c in self.order])
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), rank).alias("_row"))

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every job with DuckDB SQL gives the same rows as DuckDB over the same tables."""
 
 import pytest
 
@@ -69,6 +69,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job, sql, ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql, ordered):
+def test_job_matches_duckdb_sql(spark, folder, job, sql, ordered):
     path = data_dir(folder)
     assert_same_rows(job(spark, path), duck(path), sql, ordered=ordered, digits=10)
