@@ -82,7 +82,7 @@ def top_vehicles_by_frames(raw: DataFrame, n: int = 20) -> DataFrame:
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("frames"), F.asc("vin"))).cast("int"))
     return ranked.select("rank", "vin", "frames",
-                         (F.col("frames") * F.lit(100.0) / total).alias("share_pct"))
+                         (F.col("frames") * F.lit(100.0) / total).alias("share_pct")).orderBy("rank")
 
 
 def vehicle_last_position(decoded: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def stream_validate_quarantine_job(spark: SparkSession, folder: str, root: str |
     root = root or run_dir(spark, "stream-validate")
     _wait(J.start_validate_quarantine(spark, _source(folder), f"{root}/clean", f"{root}/quarantine",
                                       f"{root}/_checkpoint", trigger=ONCE))
-    return spark.read.parquet(f"{root}/quarantine")
+    return J.read_quarantine(spark, f"{root}/quarantine")
 
 
 def stream_dedupe_frames_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -64,3 +64,30 @@ class UpsertTable:
         if schema is not None:
             out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return out
+
+
+class BatchFolders:
+    """An append-only table written one folder per micro-batch, safe to replay.
+
+    For streams that write several outputs from one pass (``foreachBatch``):
+    rewriting batch ``n`` after a failure replaces that folder, and only
+    committed folders are read, so every input row is held exactly once.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+        self._keyed = UpsertTable(path, keys=())
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        self._keyed.write_batch(rows, batch)
+
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        paths = [f"{self.path}/{BATCH_COL}={b}" for b in self._keyed.batches(spark)]
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(self.path)
+            return spark.createDataFrame([], schema)
+        rows = spark.read.option("basePath", self.path).parquet(*paths).drop(BATCH_COL)
+        if schema is not None:
+            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return rows

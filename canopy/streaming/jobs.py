@@ -18,9 +18,9 @@ from canopy.functions.time import millis_to_timestamp
 from canopy.operators.decode import decode_frames
 from canopy.operators.summary import event_time_window_summary, window_summary
 from canopy.operators.traffic import with_arrival_rate
-from canopy.operators.validate import validate_frames_keep_payload
-from canopy.sources.upsert import UpsertTable
-from canopy.streaming.schemas import DECODED, SENSOR_COUNTS, SUMMARY, VEHICLE_STATE
+from canopy.operators.validate import VALIDATION_COLUMNS, validate_frames_keep_payload
+from canopy.sources.upsert import BatchFolders, UpsertTable
+from canopy.streaming.schemas import DECODED, QUARANTINE, SENSOR_COUNTS, SUMMARY, VEHICLE_STATE
 from canopy.streaming.sources import read_frame_stream, trigger_for
 
 SUMMARY_KEYS = ("window_start", "sensor_type")
@@ -188,19 +188,41 @@ def start_layered(spark: SparkSession, paths: PipelinePaths, trigger: dict | Non
 
 def start_validate_quarantine(spark: SparkSession, source: str, clean: str, quarantine: str,
                               checkpoint: str, trigger: dict | None = None,
-                              prefix: str = "canopy_validate") -> list[StreamingQuery]:
+                              name: str | None = "canopy_validate") -> StreamingQuery:
     """Route invalid frames with reasons to ``quarantine`` and decoded valid frames to ``clean``.
 
-    Two append queries over the same source, each with its own exactly-once
-    file sink; every input row lands in exactly one of the two tables.
+    One pass over the stream: each micro-batch is validated once, kept in
+    memory while both outputs are written, and written to replay-safe batch
+    folders, so every input row lands in exactly one of the two tables even
+    when a micro-batch is retried.
     """
-    trig = trigger_for(DECODE_COMMIT_EVERY, trigger)
-    checked = validate_frames_keep_payload(read_frame_stream(spark, source))
-    bad = checked.where(~F.col("is_valid")).select("seq", "vin", "processed_at", "payload_len",
-                                                   "violations", "is_valid")
-    good = decode_frames(checked.where(F.col("is_valid")))
-    return [_append(bad, quarantine, f"{checkpoint}/quarantine", trig, f"{prefix}_quarantine"),
-            _append(good, clean, f"{checkpoint}/clean", trig, f"{prefix}_clean")]
+    running = _active(spark, name)
+    if running is not None:
+        return running
+    clean_table, quarantine_table = BatchFolders(clean), BatchFolders(quarantine)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = validate_frames_keep_payload(batch).persist()
+        try:
+            quarantine_table.write_batch(
+                checked.where(~F.col("is_valid")).select(*VALIDATION_COLUMNS), batch_id)
+            clean_table.write_batch(decode_frames(checked.where(F.col("is_valid"))), batch_id)
+        finally:
+            checked.unpersist()
+
+    writer = (read_frame_stream(spark, source).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint).trigger(**trigger_for(DECODE_COMMIT_EVERY, trigger)))
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    return BatchFolders(quarantine).read(spark, QUARANTINE)
+
+
+def read_clean(spark: SparkSession, clean: str) -> DataFrame:
+    return BatchFolders(clean).read(spark, DECODED)
 
 
 def start_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,

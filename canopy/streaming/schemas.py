@@ -30,3 +30,9 @@ VEHICLE_STATE = T.StructType([
     T.StructField("fuel_pct", T.DoubleType()), T.StructField("latitude", T.DoubleType()),
     T.StructField("longitude", T.DoubleType()),
 ])
+
+QUARANTINE = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("vin", T.StringType()),
+    T.StructField("processed_at", T.TimestampType()), T.StructField("payload_len", T.IntegerType()),
+    T.StructField("violations", T.ArrayType(T.StringType())), T.StructField("is_valid", T.BooleanType()),
+])

@@ -7,6 +7,7 @@ from canopy import signals as S
 from canopy.operators.decode import decode_frames
 from canopy.operators.summary import event_time_window_summary, window_summary
 from canopy.operators.traffic import dedupe_frames, sensor_counts
+from canopy.operators.validate import validate_frames_keep_payload
 from canopy.sources.tables import read_table
 from canopy.sources.upsert import UpsertTable
 from canopy.streaming import jobs as J
@@ -68,15 +69,15 @@ def test_quarantine_and_clean_partition_the_input(spark, raw, tmp_path):
     source = str(tmp_path / "source")
     _land(raw, source, [0, 1, 2])
     args = (spark, source, str(tmp_path / "clean"), str(tmp_path / "quarantine"), str(tmp_path / "ck"))
-    for q in J.start_validate_quarantine(*args, trigger=ONCE, prefix="t3"):
-        q.awaitTermination()
+    J.start_validate_quarantine(*args, trigger=ONCE, name="t3").awaitTermination()
     _land(raw, source, [3, 4, 5])
-    for q in J.start_validate_quarantine(*args, trigger=ONCE, prefix="t3"):
-        q.awaitTermination()
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
-    clean = spark.read.parquet(str(tmp_path / "clean"))
+    J.start_validate_quarantine(*args, trigger=ONCE, name="t3").awaitTermination()
+    quarantine = J.read_quarantine(spark, str(tmp_path / "quarantine"))
+    clean = J.read_clean(spark, str(tmp_path / "clean"))
     assert quarantine.count() + clean.count() == raw.count()
     assert quarantine.where(F.size("violations") == 0).count() == 0
+    valid = validate_frames_keep_payload(raw).where("is_valid")
+    _same(clean, decode_frames(valid).select(*clean.columns))
 
 
 def test_dedupe_across_batches(spark, raw, tmp_path):
