@@ -37,6 +37,21 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+TARGET_SLICE_BYTES = 128 * 1024 * 1024
+MAX_SLICES = 100_000
+
+
+def slices_for(df: DataFrame) -> int:
+    """Range slices for ``df``: about 128 MB each by the optimizer's size estimate,
+    and never fewer than the session's shuffle partitions."""
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate available: keep the session setting
+        return floor
+    return max(floor, min(MAX_SLICES, -(-size // TARGET_SLICE_BYTES)))
+
+
 def number_within(df: DataFrame, group: str, order: Sequence[Column | str],
                   out: str = "rn", slices: int | None = None) -> DataFrame:
     """Number rows from 1 within each ``group`` value in ``order`` (ascending, NULL first).
@@ -53,7 +68,7 @@ def number_within(df: DataFrame, group: str, order: Sequence[Column | str],
     """
     ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(group)] + [_as_column(c) for c in order]
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or slices_for(df)
     positioned = (df.repartitionByRange(n, *keys)
                   .sortWithinPartitions(*keys)
                   .withColumn("_slice", F.spark_partition_id())
