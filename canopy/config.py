@@ -26,6 +26,8 @@ def build_session(app_name: str = "canopy", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
+               # checkpoint files of numbered slices go once their DataFrame is gone
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                # stream state (seen seq values, windows, vehicles) off the JVM heap
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))

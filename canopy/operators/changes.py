@@ -100,6 +100,33 @@ def reconcile_counts(summary: DataFrame, decoded: DataFrame) -> DataFrame:
         (F.col("summary_frames") - F.col("recounted_frames")).alias("difference"))
 
 
+DRIFT_TOLERANCE = 1e-6
+
+
+def measure_drift(summary: DataFrame, decoded: DataFrame, tolerance: float = DRIFT_TOLERANCE) -> DataFrame:
+    """Per window and sensor on both sides: measures whose stored value differs from a recount.
+
+    One row per (window_start, sensor_type, measure) where the stored and the
+    recomputed value differ by more than ``tolerance`` relative to the
+    recomputed one, or where exactly one of them is NULL.  Extends
+    :func:`reconcile_counts` from counts to the four measures.
+    """
+    stored = summary.select(*KEY, *[F.col(m).cast("double").alias(f"s_{m}") for m in ("frame_count",) + MEASURES])
+    recount = window_summary(decoded).select(
+        *KEY, *[F.col(m).cast("double").alias(f"r_{m}") for m in ("frame_count",) + MEASURES])
+    both = stored.join(recount, list(KEY))
+    rows = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"s_{m}").alias("stored"),
+                              F.col(f"r_{m}").alias("recomputed"))
+                     for m in ("frame_count",) + MEASURES])
+    long = both.select(*KEY, F.inline(rows))
+    apart = F.abs(F.col("stored") - F.col("recomputed")) > F.lit(tolerance) * F.greatest(
+        F.lit(1.0), F.abs(F.col("recomputed")))
+    one_null = F.col("stored").isNull() != F.col("recomputed").isNull()
+    return (long.where(apart | one_null)
+            .select(*KEY, "measure", "stored", "recomputed",
+                    (F.col("stored") - F.col("recomputed")).alias("difference")))
+
+
 def latest_change_per_key(changes: DataFrame) -> DataFrame:
     """The winning change row per key, all columns kept (decimals unchanged)."""
     cols = [c for c in changes.columns if c not in KEY]

@@ -51,3 +51,9 @@ def reconcile_summary_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Summary windows whose counts differ from a recount of the frames."""
     decoded = decode_frames(read_table(spark, folder, "can_frames"))
     return C.reconcile_counts(current_summary_of(spark, folder), decoded)
+
+
+def summary_measure_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary measures that differ from a recomputation over the frames."""
+    decoded = decode_frames(read_table(spark, folder, "can_frames"))
+    return C.measure_drift(current_summary_of(spark, folder), decoded)

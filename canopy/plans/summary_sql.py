@@ -64,3 +64,26 @@ FULL OUTER JOIN ({MINUTE_SUMMARY_SQL}) AS r
   ON s.window_start = r.window_start AND s.sensor_type = r.sensor_type
 WHERE s.frame_count IS NULL OR r.frame_count IS NULL OR s.frame_count <> r.frame_count
 """
+
+# summary_measure_drift: stored measures versus a recount, per key present on both sides.
+MEASURE_DRIFT_SQL = f"""
+WITH j AS (
+  SELECT s.window_start, s.sensor_type,
+    CAST(s.frame_count AS DOUBLE) AS s_frame_count, CAST(r.frame_count AS DOUBLE) AS r_frame_count,
+    s.avg_speed_kmh AS s_avg_speed_kmh, r.avg_speed_kmh AS r_avg_speed_kmh,
+    s.max_speed_kmh AS s_max_speed_kmh, r.max_speed_kmh AS r_max_speed_kmh,
+    s.avg_rpm AS s_avg_rpm, r.avg_rpm AS r_avg_rpm,
+    s.min_fuel_pct AS s_min_fuel_pct, r.min_fuel_pct AS r_min_fuel_pct
+  FROM ({CURRENT_SUMMARY_SQL}) AS s JOIN ({MINUTE_SUMMARY_SQL}) AS r
+    ON s.window_start = r.window_start AND s.sensor_type = r.sensor_type),
+l AS (
+  SELECT window_start, sensor_type, 'frame_count' AS measure, s_frame_count AS stored, r_frame_count AS recomputed FROM j
+  UNION ALL SELECT window_start, sensor_type, 'avg_speed_kmh', s_avg_speed_kmh, r_avg_speed_kmh FROM j
+  UNION ALL SELECT window_start, sensor_type, 'max_speed_kmh', s_max_speed_kmh, r_max_speed_kmh FROM j
+  UNION ALL SELECT window_start, sensor_type, 'avg_rpm', s_avg_rpm, r_avg_rpm FROM j
+  UNION ALL SELECT window_start, sensor_type, 'min_fuel_pct', s_min_fuel_pct, r_min_fuel_pct FROM j)
+SELECT window_start, sensor_type, measure, stored, recomputed, stored - recomputed AS difference
+FROM l
+WHERE abs(stored - recomputed) > 1e-6 * greatest(1.0, abs(recomputed))
+   OR ((stored IS NULL) <> (recomputed IS NULL))
+"""

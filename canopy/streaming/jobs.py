@@ -19,6 +19,7 @@ from canopy.operators.decode import decode_frames
 from canopy.operators.summary import event_time_window_summary, window_summary
 from canopy.operators.traffic import with_arrival_rate
 from canopy.operators.validate import VALIDATION_COLUMNS, validate_frames_keep_payload
+from canopy.sources.tables import ensure_dir
 from canopy.sources.upsert import BatchFolders, UpsertTable
 from canopy.streaming.schemas import DECODED, QUARANTINE, SENSOR_COUNTS, SUMMARY, VEHICLE_STATE
 from canopy.streaming.sources import read_frame_stream, trigger_for
@@ -163,6 +164,7 @@ def start_decode_and_summary(spark: SparkSession, paths: PipelinePaths, trigger:
                                  trigger=trigger, name=f"{prefix}_decode")
     if trigger and trigger.get("availableNow"):
         decode.awaitTermination()
+    ensure_dir(spark, paths.decoded)  # the summary's source must exist before its first listing
     summary = start_summary_upsert(spark, paths.decoded, paths.summary, paths.checkpoint("summary"),
                                    trigger=trigger, name=f"{prefix}_summary", from_decoded=True)
     return [decode, summary]
@@ -180,6 +182,7 @@ def start_layered(spark: SparkSession, paths: PipelinePaths, trigger: dict | Non
                   paths.checkpoint("raw"), trigger_for(DECODE_COMMIT_EVERY, trigger), f"{prefix}_raw")
     if trigger and trigger.get("availableNow"):
         raw.awaitTermination()
+    ensure_dir(spark, paths.raw)
     rest = start_decode_and_summary(spark, PipelinePaths(paths.raw, paths.root), trigger, prefix)
     return [raw, *rest]
 

@@ -48,6 +48,7 @@ CASES = [
     (summary.hourly_summary_rollup_job, SQ.HOURLY_ROLLUP_SQL, False),
     (summary.summary_change_history_job, SQ.CHANGE_HISTORY_SQL, False),
     (summary.reconcile_summary_counts_job, SQ.RECONCILE_COUNTS_SQL, False),
+    (summary.summary_measure_drift_job, SQ.MEASURE_DRIFT_SQL, False),
     (readings.validate_readings_job, RQ.VALIDATED_READINGS_SQL, False),
     (readings.round_trip_error_profile_job, RQ.ROUND_TRIP_ERROR_SQL, False),
     (ingest.refresh_wide_table_job, RQ.WIDE_FROM_SNAPSHOT_SQL, False),
