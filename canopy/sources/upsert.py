@@ -20,26 +20,40 @@ from pyspark.sql import functions as F
 from canopy.sources.tables import list_dirs, path_exists
 
 BATCH_COL = "batch"
+SNAPSHOT_COL = "snapshot"
 
 
 class UpsertTable:
-    """Merge-on-read keyed table under ``path``."""
+    """Merge-on-read keyed table under ``path``.
 
-    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = ()):
+    Layout: ``batch=<n>`` folders of changed rows and, after compaction,
+    ``snapshot=<n>`` folders holding the whole table as of batch ``n``.  A
+    read takes the newest committed snapshot and the batches after it, so its
+    cost stays bounded however long a stream has run.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = (),
+                 compact_every: int | None = 100):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         # columns that order rows of one key inside a batch (later wins)
         self.order = list(order)
+        self.compact_every = compact_every
 
     def write_batch(self, changes: DataFrame, batch: int) -> None:
-        """Write (or rewrite) the changed rows of batch ``batch``."""
+        """Write (or rewrite) the changed rows of batch ``batch``; compact every ``compact_every``."""
         changes.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(batch)}")
+        if self.keys and self.compact_every and batch > 0 and batch % self.compact_every == 0:
+            self.compact(changes.sparkSession)
+
+    def _committed(self, spark: SparkSession, kind: str) -> list[int]:
+        names = list_dirs(spark, self.path)
+        found = [int(n.split("=", 1)[1]) for n in names if n.startswith(f"{kind}=")]
+        return sorted(b for b in found if path_exists(spark, f"{self.path}/{kind}={b}/_SUCCESS"))
 
     def batches(self, spark: SparkSession) -> list[int]:
         """Batch numbers whose write was committed (their folder holds ``_SUCCESS``)."""
-        names = list_dirs(spark, self.path)
-        found = [int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH_COL}=")]
-        return sorted(b for b in found if path_exists(spark, f"{self.path}/{BATCH_COL}={b}/_SUCCESS"))
+        return self._committed(spark, BATCH_COL)
 
     def last_batch(self, spark: SparkSession) -> int | None:
         found = self.batches(spark)
@@ -49,14 +63,32 @@ class UpsertTable:
         """True once at least one batch has been committed."""
         return path_exists(spark, self.path) and bool(self.batches(spark))
 
+    def _rows(self, spark: SparkSession) -> DataFrame | None:
+        snapshots = self._committed(spark, SNAPSHOT_COL)
+        since = snapshots[-1] if snapshots else None
+        parts = []
+        if since is not None:
+            parts.append(spark.read.parquet(f"{self.path}/{SNAPSHOT_COL}={since}")
+                         .withColumn(BATCH_COL, F.lit(since).cast("long")))
+        later = [b for b in self.batches(spark) if since is None or b > since]
+        if later:
+            parts.append(spark.read.option("basePath", self.path)
+                         .parquet(*[f"{self.path}/{BATCH_COL}={b}" for b in later])
+                         .withColumn(BATCH_COL, F.col(BATCH_COL).cast("long")))
+        if not parts:
+            return None
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        return rows
+
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """The current table: per key, the row of the highest batch (then ``order``)."""
-        if not self.exists(spark):
+        rows = self._rows(spark) if self.exists(spark) else None
+        if rows is None:
             if schema is None:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], schema)
-        paths = [f"{self.path}/{BATCH_COL}={b}" for b in self.batches(spark)]
-        rows = spark.read.option("basePath", self.path).parquet(*paths)
         values = [c for c in rows.columns if c not in self.keys and c != BATCH_COL]
         rank = F.struct(F.col(BATCH_COL), *[F.col(c) for c in self.order])
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), rank).alias("_row"))
@@ -65,6 +97,14 @@ class UpsertTable:
             out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return out
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current table as ``snapshot=<last batch>``; later reads start from it."""
+        last = self.last_batch(spark)
+        if last is None:
+            return None
+        self.read(spark).write.mode("overwrite").parquet(f"{self.path}/{SNAPSHOT_COL}={last}")
+        return last
+
 
 class BatchFolders:
     """An append-only table written one folder per micro-batch, safe to replay.
@@ -76,7 +116,7 @@ class BatchFolders:
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self._keyed = UpsertTable(path, keys=())
+        self._keyed = UpsertTable(path, keys=(), compact_every=None)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self._keyed.write_batch(rows, batch)

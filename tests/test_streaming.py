@@ -123,3 +123,14 @@ def test_upsert_table_replay_is_harmless(spark, tmp_path):
     table.write_batch(second, 1)  # the same micro-batch again after a failure
     assert sorted(table.read(spark).collect()) == before == [(1, 10), (2, 21), (3, 30)]
     assert table.last_batch(spark) == 1
+
+
+def test_upsert_table_compaction_keeps_the_content(spark, tmp_path):
+    table = UpsertTable(str(tmp_path / "t"), ["k"], compact_every=2)
+    for batch in range(5):
+        rows = spark.createDataFrame([(batch % 3, batch), (7, 100 + batch)], "k int, v int")
+        table.write_batch(rows, batch)
+    # snapshots were written at batches 2 and 4; the table is the same as without them
+    assert sorted(table.read(spark).collect()) == [(0, 3), (1, 4), (2, 2), (7, 104)]
+    table.write_batch(spark.createDataFrame([(1, 50)], "k int, v int"), 5)
+    assert sorted(table.read(spark).collect()) == [(0, 3), (1, 50), (2, 2), (7, 104)]
