@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +40,23 @@ def signal_value(hexed: Column, sig: S.Signal, words: FrameWords | None = None)
     return scaled_signal(raw, sig.divisor, sig.bias, sig.decimals, bound)
 
 
+_FIELDS_BUILT: dict = {}
+
+
 def frame_fields(signals: Sequence[S.Signal] = S.CORE_SIGNALS, prefix: str = "_") -> dict[str, Column]:
-    """Column expressions for the decoded fields, over the columns of :func:`with_frame_words`."""
+    """Column expressions for the decoded fields, over the columns of :func:`with_frame_words`.
+
+    The expressions only name columns, so they are built once per Spark
+    context and reused by every decode (building them costs a few thousand
+    calls into the JVM).
+    """
+    key = (id(SparkContext._active_spark_context), tuple(signals), prefix)
+    if key not in _FIELDS_BUILT:
+        _FIELDS_BUILT[key] = _build_frame_fields(tuple(signals), prefix)
+    return dict(_FIELDS_BUILT[key])
+
+
+def _build_frame_fields(signals: tuple[S.Signal, ...], prefix: str) -> dict[str, Column]:
     hexed = F.col(f"{prefix}hex")
     words = FrameWords.from_columns(f"{prefix}w")
     ok = F.col(f"{prefix}ok")
