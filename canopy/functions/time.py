@@ -24,3 +24,25 @@ def span_seconds(first: Column, last: Column) -> Column:
 def tumbling(ts: Column | str, width: str) -> Column:
     """Half-open tumbling window aligned to the epoch (UTC)."""
     return F.window(F.col(ts) if isinstance(ts, str) else ts, width)
+
+
+_HOUR_US = 3_600_000_000
+_DAY_S = 86_400
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """The UTC hour a timestamp falls in, whatever the session time zone."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_US)))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp."""
+    seconds = F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_from_unix_date(F.floor(seconds / F.lit(_DAY_S)).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """The UTC hour of day (0-23) of a timestamp."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.floor(F.pmod(micros, F.lit(24 * _HOUR_US)) / F.lit(_HOUR_US)).cast("int")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.functions.time import span_seconds
+from canopy.functions.time import span_seconds, utc_hour_start
 from canopy.operators.summary import window_summary
 
 KEY = ("window_start", "sensor_type")
@@ -57,7 +57,7 @@ def summary_listing(summary: DataFrame, n: int | None = None) -> DataFrame:
 
 def hourly_rollup(summary: DataFrame) -> DataFrame:
     """Minute rows rolled up to hours per sensor, means weighted by frame_count."""
-    hour = F.date_trunc("hour", "window_start")
+    hour = utc_hour_start("window_start")
 
     def weighted(c: str):
         present = F.col(c).isNotNull()

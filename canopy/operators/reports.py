@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.numeric import exact_rounded_mean, ratio_pct
-from canopy.functions.time import span_seconds
+from canopy.functions.time import span_seconds, utc_hour_start
 
 # Signal profile rows: label, column, decimal places.
 PROFILE_METRICS = (("Speed (km/h)", "speed_kmh", 2), ("RPM", "rpm", 0), ("Fuel (%)", "fuel_pct", 1))
@@ -138,7 +138,7 @@ FILL_COLUMNS = (("speed_fill_pct", "speed_kmh"), ("rpm_fill_pct", "rpm"), ("fuel
 
 def fill_rates_by_hour(wide: DataFrame) -> DataFrame:
     """Per UTC hour of event time: rows and the fill rate of every signal."""
-    counts = wide.groupBy(F.date_trunc("hour", "event_time").alias("hour_start")).agg(
+    counts = wide.groupBy(utc_hour_start("event_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("total_records"),
         *[F.count(c).alias(f"_{name}") for name, c in FILL_COLUMNS])
     return counts.select("hour_start", "total_records",

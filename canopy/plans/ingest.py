@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from canopy import signals as S
 from canopy.config import run_dir
+from canopy.functions.time import utc_date, utc_hour
 from canopy.operators.align import wide_from_snapshot
 from canopy.operators.changes import KEY, MEASURES, current_summary
 from canopy.operators.decode import decode_frames
@@ -111,8 +112,8 @@ def backfill_decoded(raw: DataFrame, target: str) -> DataFrame:
     Reruns replace only the partitions they write.
     """
     decoded = decode_frames(raw).withColumns({
-        "arrival_date": F.to_date("processed_at"),
-        "arrival_hour": F.hour("processed_at").cast("int")})
+        "arrival_date": utc_date("processed_at"),
+        "arrival_hour": utc_hour("processed_at")})
     written = write_partitions(decoded, target, ["arrival_date", "arrival_hour"])
     return written.select(*[c for c in decoded.columns])
 

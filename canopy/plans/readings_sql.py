@@ -91,7 +91,8 @@ UNION ALL SELECT 'summary', count(*) FROM ({CURRENT_SUMMARY_SQL}) AS s
 
 # backfill_decoded_partitioned: decoded rows plus arrival date and hour (UTC).
 BACKFILL_DECODED_SQL = f"""
-SELECT *, CAST(processed_at AS DATE) AS arrival_date, CAST(hour(processed_at) AS INTEGER) AS arrival_hour
+SELECT *, CAST(processed_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date,
+  CAST(hour(processed_at AT TIME ZONE 'UTC') AS INTEGER) AS arrival_hour
 FROM ({DECODED_FRAMES_SQL}) AS d
 """
 

@@ -36,7 +36,8 @@ FROM ({CURRENT_SUMMARY_DECIMAL_SQL}) AS c ORDER BY window_start DESC, sensor_typ
 """
 
 HOURLY_ROLLUP_SQL = f"""
-SELECT date_trunc('hour', window_start) AS hour_start, date_trunc('hour', window_start) + INTERVAL 1 HOUR AS hour_end,
+SELECT date_trunc('hour', window_start AT TIME ZONE 'UTC') AS hour_start,
+  date_trunc('hour', window_start AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS hour_end,
   sensor_type, sum(frame_count) AS frame_count,
   sum(avg_speed_kmh * frame_count) FILTER (WHERE avg_speed_kmh IS NOT NULL)
     / sum(frame_count) FILTER (WHERE avg_speed_kmh IS NOT NULL) AS avg_speed_kmh,

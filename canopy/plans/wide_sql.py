@@ -93,7 +93,7 @@ FROM wide_rows WHERE speed_kmh IS NOT NULL AND rpm IS NOT NULL
 
 # fill_rates_by_hour
 FILL_RATES_BY_HOUR_SQL = f"""
-SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS total_records,
+SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AS hour_start, count(*) AS total_records,
   {_fill('speed_kmh')} AS speed_fill_pct, {_fill('rpm')} AS rpm_fill_pct, {_fill('fuel_pct')} AS fuel_fill_pct,
   {_fill('latitude')} AS gps_fill_pct, {_fill('accel_hex')} AS accel_fill_pct,
   {_fill('battery_hex')} AS battery_fill_pct
