@@ -19,7 +19,7 @@ from canopy.operators.changes import KEY, MEASURES, current_summary
 from canopy.operators.decode import decode_frames
 from canopy.plans.tables import row_counts
 from canopy.sources.sinks import replace_table, write_partitions
-from canopy.sources.tables import read_table
+from canopy.sources.tables import read_table, spread
 from canopy.sources.upsert import UpsertTable
 
 log = logging.getLogger("canopy")
@@ -42,7 +42,7 @@ def refresh_summary(changes: DataFrame, target: str) -> DataFrame:
 
 def refresh_wide_table_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Snapshot of the decoded view -> typed -> paired by ordinal -> wide table replaced."""
-    snapshot = read_table(spark, folder, "decoded_pull", schema=S.DECODED_PULL)
+    snapshot = spread(read_table(spark, folder, "decoded_pull", schema=S.DECODED_PULL))
     return refresh_wide(snapshot, target or f"{run_dir(spark, 'wide')}/wide")
 
 

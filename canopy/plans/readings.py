@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from canopy.operators.decode import frame_fields
 from canopy.operators.encode import encode_frames, encode_valid_frames, reading_rejects, sensor_frame
 from canopy.operators.validate import reading_violations, validate_readings
 from canopy.sources.sinks import publish_frames, read_published
-from canopy.sources.tables import read_table
+from canopy.sources.tables import read_table, spread
 
 log = logging.getLogger("canopy")
 
@@ -53,30 +52,25 @@ def replay_readings_to_stream_job(spark: SparkSession, folder: str, target: str
 
 def round_trip_error_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quantisation error of the codec per signal: encode, decode back, compare."""
-    readings = _readings(spark, folder)
-    return round_trip_error_profile(readings)
+    return round_trip_error_profile(spread(_readings(spark, folder)))
 
 
 def round_trip_error_profile(readings: DataFrame) -> DataFrame:
     """Per signal: readings used, largest and mean absolute error after encode and decode.
 
-    Encoding and decoding are both column expressions, so each encodable
-    reading is packed into its six frames and read back within its own row:
-    one scan and one aggregate, no join.  ``inline`` turns the one-row result
-    into one row per signal.
+    Each encodable reading is packed into its six frames, which are exploded
+    next to the reading's original values and decoded as any frame is; each
+    signal's error is then taken on the frame that carries it.  One scan and
+    one aggregate, no join; ``inline`` turns the one-row result into one row
+    per signal.
     """
     ok = readings.where(F.size(reading_violations()) == 0)
-    # Pack each sensor's frame into its own column first, then read it back:
-    # two projections keep each generated expression small.
-    packed = ok.select(*[F.col(sig.name) for sig in S.SIGNALS],
-                       *[sensor_frame(sensor).alias(f"_{sensor}") for sensor in S.SENSORS])
-    parsed = reduce(lambda df, sensor: with_frame_words(df, f"_{sensor}", f"_{sensor}_"), S.SENSORS, packed)
-    errors = []
-    for sensor in S.SENSORS:
-        fields = frame_fields(S.signals_of(sensor), prefix=f"_{sensor}_")
-        errors += [F.abs(fields[sig.name] - F.col(sig.name)).alias(f"{sig.name}_err")
-                   for sig in S.signals_of(sensor)]
-    diffs = parsed.select(*errors)
+    originals = [F.col(sig.name).alias(f"_orig_{sig.name}") for sig in S.SIGNALS]
+    frames = ok.select(*originals, F.explode(F.array(*[sensor_frame(sensor) for sensor in S.SENSORS]))
+                       .alias("payload"))
+    fields = frame_fields(S.SIGNALS)
+    diffs = with_frame_words(frames).select(
+        *[F.abs(fields[sig.name] - F.col(f"_orig_{sig.name}")).alias(f"{sig.name}_err") for sig in S.SIGNALS])
     aggs = []
     for sig in S.SIGNALS:
         e = F.col(f"{sig.name}_err")
