@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from canopy import signals as S
 from canopy.config import ensure_checkpoint_dir
-from canopy.functions.binary import labels_where
+from canopy.functions.binary import labels_where, with_frame_words
 from canopy.functions.time import millis_to_timestamp
+from canopy.operators.decode import frame_fields
 
 WIDE_COLUMNS = ("ts_ms", "event_time", "speed_kmh", "rpm", "fuel_pct", "latitude",
                 "longitude", "accel_hex", "battery_hex")
@@ -131,8 +132,18 @@ def pivot_by_ordinal(decoded: DataFrame,
     ``decoded`` must carry the ``order`` columns.  Time and speed come from
     the SPEED frame; the row count is that of the scarcest sensor.
     """
-    needed = ["sensor_type", "ts_ms", "speed_kmh", "rpm", "fuel_pct", "latitude", "longitude",
-              "data_hex"] + [c for c in order if isinstance(c, str)]
+    keys = [c for c in order if isinstance(c, str)]
+    if "payload" in decoded.columns:
+        # Number only (sensor, order keys, payload) -- about half the row width
+        # through the range shuffle and the checkpoint -- then decode the
+        # values again from the payload.
+        slim = decoded.select(*dict.fromkeys(["sensor_type", "ts_ms", *keys, "payload"]))
+        numbered = with_frame_words(number_frames(slim, order))
+        fields = frame_fields(S.CORE_SIGNALS)
+        values = numbered.select("rn", "sensor_type", "ts_ms",
+                                 *[fields[c].alias(c) for c in (*TEXT_SIGNALS, "data_hex")])
+        return _pivot_numbered(values)
+    needed = ["sensor_type", "ts_ms", *TEXT_SIGNALS, "data_hex", *keys]
     slim = decoded.select(*dict.fromkeys(needed))
     return _pivot_numbered(number_frames(slim, order))
 
