@@ -58,3 +58,23 @@ def frames_from_records(records: DataFrame, at: str | None = None) -> DataFrame:
     stamped = stamp_arrival(records, at)
     return stamped.select(F.lit(None).cast("long").alias("seq"), F.col("key").alias("vin"),
                           F.col("value").alias("payload"), "processed_at")
+
+
+def read_kafka_frames(spark: SparkSession, servers: str, topic: str,
+                      options: dict | None = None) -> DataFrame:
+    """Frames from a Kafka topic as a stream, from the earliest offset.
+
+    The record key is the VIN, the value the 20-byte frame and the broker's
+    timestamp the arrival stamp; partition and offset make a sequence number.
+    Needs the Kafka connector for Spark on the classpath (not exercised by
+    the tests).
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", "earliest"))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    records = reader.load()
+    return records.select(
+        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
+        F.col("key").cast("string").alias("vin"), F.col("value").alias("payload"),
+        F.col("timestamp").alias("processed_at"))
