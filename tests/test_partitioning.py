@@ -26,3 +26,12 @@ def test_same_result_for_any_input_partitioning(spark, op):
     base = op(raw.coalesce(1))
     for n in (3, 11):
         _same(op(raw.repartition(n)), base)
+
+
+def test_spread_leaves_well_split_inputs_alone(spark):
+    from canopy.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores + 3)
+    assert spread(many) is many
+    few = spark.range(0, 1000, numPartitions=1)
+    assert spread(few).rdd.getNumPartitions() == cores

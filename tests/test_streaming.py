@@ -134,3 +134,15 @@ def test_upsert_table_compaction_keeps_the_content(spark, tmp_path):
     assert sorted(table.read(spark).collect()) == [(0, 3), (1, 4), (2, 2), (7, 104)]
     table.write_batch(spark.createDataFrame([(1, 50)], "k int, v int"), 5)
     assert sorted(table.read(spark).collect()) == [(0, 3), (1, 50), (2, 2), (7, 104)]
+
+
+def test_uncommitted_batch_is_neither_read_nor_counted(spark, tmp_path):
+    table = UpsertTable(str(tmp_path / "t"), ["k"])
+    table.write_batch(spark.createDataFrame([(1, 10)], "k int, v int"), 0)
+    # a write cut short: files of batch 1 are present but the job never committed
+    spark.createDataFrame([(1, 99)], "k int, v int").write.parquet(str(tmp_path / "partial"))
+    import shutil
+    shutil.copytree(str(tmp_path / "partial"), str(tmp_path / "t" / "batch=1"),
+                    ignore=shutil.ignore_patterns("_SUCCESS"))
+    assert table.last_batch(spark) == 0
+    assert table.read(spark).collect() == [(1, 10)]
