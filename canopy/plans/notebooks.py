@@ -6,6 +6,8 @@ by running every report; ``show=True`` also prints the reports.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +67,9 @@ def monitoring_notebook_job(spark: SparkSession, folder: str, show: bool = False
 def stream_status(raw: DataFrame, changes: DataFrame, show: bool = False) -> DataFrame:
     """Objects of the streaming job with their row counts and newest times.
 
-    Objects: the frame source, the decoded view, and the summary.  With
-    ``show``, also prints the newest decoded frames and summary rows.
+    Objects: the frame source, the decoded view, the summary view, and the
+    summary's upsert sink (its change rows).  With ``show``, also prints the
+    newest decoded frames and summary rows.
     """
     decoded = decode_frames(raw)
     summary = C.current_summary(changes)
@@ -83,8 +86,11 @@ def stream_status(raw: DataFrame, changes: DataFrame, show: bool = False) -> Dat
         summary.agg(F.count(F.lit(1)).alias("rows"), F.max("window_end").alias("newest"))
                .select(F.lit("vehicle_summary_1min").alias("object_name"),
                        F.lit("summary view").alias("object_type"), "rows", "newest"),
+        changes.agg(F.count(F.lit(1)).alias("rows"), F.max("committed_at").alias("newest"))
+               .select(F.lit("summary_sink").alias("object_name"),
+                       F.lit("upsert sink").alias("object_type"), "rows", "newest"),
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stream_status_check_job(spark: SparkSession, folder: str, show: bool = False) -> DataFrame:
