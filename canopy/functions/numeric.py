@@ -27,7 +27,7 @@ def _as_fraction(text: str) -> tuple[int, int]:
 
 
 def floor_div(num: Column, den: int) -> Column:
-    """Floor division of a non-negative long by a positive integer, exact."""
+    """Floor division of a non-negative long below 2**53 by a positive integer, exact."""
     return ((num - F.pmod(num, F.lit(den))) / F.lit(den)).cast("long")
 
 
@@ -116,12 +116,6 @@ def exact_rounded_mean(col: Column | str, places: int, scale: int = 10) -> Colum
     return F.when(F.count(c) > 0, signed.cast("double") / F.lit(float(10 ** places)))
 
 
-def round_half_up(col: Column | str, places: int) -> Column:
-    """Spark's ``round`` (half up on the shortest decimal form of a double)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.round(c, places)
-
-
 def ratio_pct(part: Column, whole: Column, places: int) -> Column:
     """``100 * part / whole`` rounded half up to ``places``, exact on integers.
 
