@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from canopy import signals as S
@@ -26,17 +26,26 @@ log = logging.getLogger("canopy")
 
 
 def refresh_wide(snapshot: DataFrame, target: str) -> DataFrame:
-    """Pair the snapshot's frames into wide rows and replace the table at ``target``."""
+    """Pair the snapshot's frames into wide rows and replace the table at ``target``.
+
+    The written row count is observed while the table is written
+    (``DataFrame.observe`` in the final stage, so each task counts once); the
+    snapshot is counted by its own scan, since the numbering reads it twice
+    (range sampling, then the shuffle) and an observation there would count
+    rows twice.
+    """
     log.info("snapshot rows: %d", snapshot.count())
-    written = replace_table(wide_from_snapshot(snapshot), target)
-    log.info("wide rows written: %d", written.count())
+    kept = Observation("wide")
+    written = replace_table(wide_from_snapshot(snapshot).observe(kept, F.count(F.lit(1)).alias("rows")), target)
+    log.info("wide rows written: %d", kept.get["rows"])
     return written
 
 
 def refresh_summary(changes: DataFrame, target: str) -> DataFrame:
     """Replace the summary table at ``target`` with the current summary (doubles)."""
-    written = replace_table(current_summary(changes), target)
-    log.info("summary rows written: %d", written.count())
+    kept = Observation("summary")
+    written = replace_table(current_summary(changes).observe(kept, F.count(F.lit(1)).alias("rows")), target)
+    log.info("summary rows written: %d", kept.get["rows"])
     return written
 
 
