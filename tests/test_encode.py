@@ -12,6 +12,7 @@ from canopy.operators.encode import build_frames, encode_frames, encode_valid_fr
 from canopy.operators.validate import validate_frames, validate_readings
 
 SIGNAL_NAMES = [s.name for s in S.SIGNALS]
+# a made-up reading of a made-up vehicle
 TYPICAL = ("VIN-TEST", 1704067200000, 67.44, 2001.0, 100.0, 35.681, 139.767, 0.0, -0.5, 9.8, 12.4, 80.0)
 
 

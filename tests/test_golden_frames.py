@@ -36,6 +36,7 @@ def _payload(tail: str) -> bytes:
 
 
 def _frames(spark, payloads):
+    # a made-up vehicle id and arrival time for hand-built frames
     rows = [(i, "VIN-TEST", p, AT) for i, p in enumerate(payloads)]
     return spark.createDataFrame(rows, S.RAW_FRAMES)
 
@@ -66,6 +67,7 @@ def test_golden_checksums_are_valid(spark):
         assert got[i] == ([] if g[2] != "UNKNOWN" else ["UNKNOWN_ID"])
 
 
+# malformed payloads made up for the test
 @pytest.mark.parametrize("payload, rules", [
     (None, ["NULL_PAYLOAD"]),
     (b"", ["BAD_LENGTH"]),
@@ -83,6 +85,7 @@ def test_malformed_payloads(spark, payload, rules):
 
 
 def test_wrong_checksum_and_dlc_still_decode(spark):
+    # deliberately corrupted frames, made up for the test
     good = bytearray(_payload(GOLDEN[0][0]))
     bad_crc = bytes(good[:19]) + bytes([good[19] ^ 0xFF])
     bad_dlc = bytes(good[:10]) + bytes([7]) + bytes(good[11:19]) + bytes([good[19] ^ 0x0F])

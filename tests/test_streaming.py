@@ -83,7 +83,7 @@ def test_quarantine_and_clean_partition_the_input(spark, raw, tmp_path):
 def test_dedupe_across_batches(spark, raw, tmp_path):
     source = str(tmp_path / "source")
     _land(raw, source, range(PARTS))
-    # the same records delivered again in a later file, as after a producer restart
+    # the same records delivered again in a later file, as after a producer restart (made up for the test)
     raw.limit(50).withColumn("processed_at", F.col("processed_at") + F.expr("INTERVAL 2 HOURS")) \
         .coalesce(1).write.mode("append").parquet(source)
     target, ck = str(tmp_path / "dedup"), str(tmp_path / "ck")
