@@ -143,3 +143,8 @@ def latest_frames_job(spark: SparkSession, folder: str) -> DataFrame:
 def clock_fault_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles whose event clocks are unset or ahead of arrival."""
     return traffic.clock_fault_report(_decoded(spark, folder))
+
+
+def sensor_dropout_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors that went silent: event-time gaps over a minute per vehicle and sensor."""
+    return align.sensor_dropout_report(_decoded(spark, folder))

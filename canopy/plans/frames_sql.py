@@ -324,3 +324,15 @@ SELECT vin, count(*) AS frames, count(*) FILTER (WHERE unset) AS unset_clock_fra
 FROM d GROUP BY vin
 HAVING count(*) FILTER (WHERE unset OR ahead) > 0
 """
+
+# sensor_dropout_report: per vin and known sensor, event-time gaps over 60 s between consecutive frames.
+SENSOR_DROPOUTS_SQL = f"""
+WITH d AS (
+  SELECT vin, sensor_type, ts_ms,
+         lag(ts_ms) OVER (PARTITION BY vin, sensor_type ORDER BY ts_ms) AS prev_ms
+  FROM ({DECODED_FRAMES_BASE_SQL}) AS x
+  WHERE sensor_type IN ('SPEED', 'RPM', 'FUEL', 'GPS', 'ACCEL', 'BATTERY') AND ts_ms IS NOT NULL)
+SELECT vin, sensor_type, prev_ms AS gap_start_ms, ts_ms AS gap_end_ms, ts_ms - prev_ms AS gap_ms,
+       make_timestamp(prev_ms * 1000) AS gap_start_time, make_timestamp(ts_ms * 1000) AS gap_end_time
+FROM d WHERE ts_ms - prev_ms > 60000
+"""

@@ -32,6 +32,7 @@ CASES = [
     (frames.latest_frames_job, FQ.LATEST_FRAMES_SQL, True),
     (frames.out_of_range_signals_job, FQ.OUT_OF_RANGE_SQL, False),
     (frames.clock_fault_report_job, FQ.CLOCK_FAULTS_SQL, False),
+    (frames.sensor_dropout_report_job, FQ.SENSOR_DROPOUTS_SQL, False),
     (wide.fleet_overview_job, WQ.FLEET_OVERVIEW_SQL, False),
     (wide.speed_histogram_job, WQ.SPEED_HISTOGRAM_SQL, True),
     (wide.quality_report_job, WQ.QUALITY_REPORT_SQL, False),

@@ -65,3 +65,21 @@ def test_one_lost_frame_shortens_and_one_missing_sensor_empties(spark):
     fewer = decoded.where(~((F.col("sensor_type") == "RPM") & (F.col("seq") == first_rpm)))
     assert pivot_by_ordinal(fewer).count() == min(full, counts["RPM"] - 1)
     assert pivot_by_ordinal(decoded.where("sensor_type <> 'GPS'")).count() == 0
+
+
+def test_consecutive_gaps_across_slice_boundaries(spark):
+    from canopy.operators.align import consecutive_gaps
+    rnd = random.Random(11)
+    rows = []
+    for i in range(2000):
+        g = "hot" if i % 3 == 0 else rnd.choice(["a", "b", "c"])
+        rows.append((g, rnd.choice(["x", "y"]), rnd.randint(0, 5000)))
+    df = spark.createDataFrame(rows, "g string, s string, t long")
+    w = Window.partitionBy("g", "s").orderBy("t")
+    want = (df.withColumn("p", F.lag("t").over(w)).where(F.col("t") - F.col("p") > 20)
+            .select("g", "s", F.col("p").alias("gap_start"), F.col("t").alias("gap_end"),
+                    (F.col("t") - F.col("p")).alias("gap")))
+    for slices in (1, 3, 16):
+        got = consecutive_gaps(df, ["g", "s"], "t", 20, slices=slices)
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0
