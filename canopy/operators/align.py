@@ -27,6 +27,7 @@ from canopy.config import ensure_checkpoint_dir
 from canopy.functions.binary import labels_where, with_frame_words
 from canopy.functions.time import millis_to_timestamp
 from canopy.operators.decode import frame_fields
+from canopy.sources.tables import estimated_bytes
 
 WIDE_COLUMNS = ("ts_ms", "event_time", "speed_kmh", "rpm", "fuel_pct", "latitude",
                 "longitude", "accel_hex", "battery_hex")
@@ -46,9 +47,8 @@ def slices_for(df: DataFrame) -> int:
     """Range slices for ``df``: about 128 MB each by the optimizer's size estimate,
     and never fewer than the session's shuffle partitions."""
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no estimate available: keep the session setting
+    size = estimated_bytes(df)
+    if size is None:
         return floor
     return max(floor, min(MAX_SLICES, -(-size // TARGET_SLICE_BYTES)))
 
