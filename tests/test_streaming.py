@@ -146,3 +146,13 @@ def test_uncommitted_batch_is_neither_read_nor_counted(spark, tmp_path):
                     ignore=shutil.ignore_patterns("_SUCCESS"))
     assert table.last_batch(spark) == 0
     assert table.read(spark).collect() == [(1, 10)]
+
+
+def test_dedupe_with_bounded_state(spark, raw, tmp_path):
+    source = str(tmp_path / "source")
+    _land(raw, source, range(PARTS))
+    target = str(tmp_path / "dedup")
+    J.start_dedupe(spark, source, target, str(tmp_path / "ck"), trigger=ONCE, within="3 hours").awaitTermination()
+    out = spark.read.parquet(target)
+    # every copy of a seq arrives within three hours here, so the bounded form is exact too
+    assert out.count() == out.select("seq").distinct().count() == dedupe_frames(raw).count()
