@@ -67,9 +67,10 @@ def monitoring_notebook_job(spark: SparkSession, folder: str, show: bool = False
 def stream_status(raw: DataFrame, changes: DataFrame, show: bool = False) -> DataFrame:
     """Objects of the streaming job with their row counts and newest times.
 
-    Objects: the frame source, the decoded view, the summary view, and the
-    summary's upsert sink (its change rows).  With ``show``, also prints the
-    newest decoded frames and summary rows.
+    Objects: the frame source, the decoded view, the summary view, the
+    summary's upsert sink (its change rows), and any streaming query running
+    in the session.  With ``show``, also prints the newest decoded frames and
+    summary rows.
     """
     decoded = decode_frames(raw)
     summary = C.current_summary(changes)
@@ -90,6 +91,11 @@ def stream_status(raw: DataFrame, changes: DataFrame, show: bool = False) -> Dat
                .select(F.lit("summary_sink").alias("object_name"),
                        F.lit("upsert sink").alias("object_type"), "rows", "newest"),
     ]
+    running = [(q.name or q.id, "streaming query") for q in raw.sparkSession.streams.active]
+    if running:  # the session's running queries, one row each (metadata, not data)
+        parts.append(raw.sparkSession.createDataFrame(running, "object_name string, object_type string")
+                     .select("object_name", "object_type", F.lit(None).cast("long").alias("rows"),
+                             F.lit(None).cast("timestamp").alias("newest")))
     return reduce(DataFrame.unionByName, parts)
 
 
