@@ -161,7 +161,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     marked = keep(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     distinct = keep(marked.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    roots = components(near_links(distinct, radius))
+    roots = components(keep(near_links(distinct, radius), "near-links"))
     grouped = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
                .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
