@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from canopy.llm import rans
 
 END = 2
 BLOCK = 4 * rans.PART * rans.LANES
+#: Without the apostrophe, which can belong to the letters after it.
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class PieceEncoder(dict):
@@ -37,7 +40,7 @@ class PieceEncoder(dict):
     maps words, their space left out, to ids as bytes; it starts anew at ``most``.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 800_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -45,6 +48,7 @@ class PieceEncoder(dict):
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.most = most
+        self.after: dict[str, bytes] = {}  # punctuation that follows letters
         self.cut = re.compile(r" (?=\S)").split
         self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if "\u0120" in token]] = True  # a space, in this vocabulary
@@ -53,13 +57,26 @@ class PieceEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words in one go; the ids that hold a space show where each begins."""
-        ids = np.frombuffer(self.ids(" " + " ".join(words)), self.width)
-        starts = np.flatnonzero(self.spaced[ids])
-        if len(starts) == len(words):
-            self.update(zip(words, (x.tobytes() for x in np.split(ids, starts[1:]))))
-        else:  # some hold spaces themselves
-            self.update((w, self.ids(" " + w)) for w in words)
+        """Encode new words in one go; the ids that hold a space show where each begins.
+
+        Punctuation after letters always has ids of its own, so words that differ only in it are encoded once.
+        """
+        stems = {word: stem if (stem := word.rstrip(PUNCTUATION)).isalpha() else word for word in words}
+        new = [stem for stem in set(stems.values()) if stem not in self]
+        if new:
+            found = self.ids(" " + " ".join(new))
+            starts = np.flatnonzero(self.spaced[np.frombuffer(found, self.width)]) * np.dtype(self.width).itemsize
+            if len(starts) == len(new):
+                ends = [*starts[1:].tolist(), len(found)]
+                self.update((stem, found[a:b]) for stem, a, b in zip(new, starts.tolist(), ends))
+            else:  # some hold spaces themselves
+                self.update((stem, self.ids(" " + stem)) for stem in new)
+        for word, stem in stems.items():
+            if len(stem) < len(word):
+                after = word[len(stem):]
+                if after not in self.after:
+                    self.after[after] = self.ids(after)
+                self[word] = self[stem] + self.after[after]
 
     def encode(self, text: str) -> bytes:
         first, *words = self.cut(text)
@@ -67,12 +84,19 @@ class PieceEncoder(dict):
         new = [word for word in distinct if word not in self]
         if len(self) + len(new) > self.most:
             self.clear()
+            self.after.clear()
             new = list(distinct)
         if new:
             self.learn(new)
         return self.ids(first) + b"".join(map(self.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(path: str) -> PieceEncoder:
+    """One per Python worker, so that its tasks share what it has learnt."""
+    return PieceEncoder(path)
+
+
 @dataclass(frozen=True)
 class Archive:
     path: str
@@ -99,7 +123,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, id_co
     arrow_id = to_arrow_type(id_type)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = PieceEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, shard = piece_encoder(tokenizer), TaskContext.get().partitionId()
         counts = np.zeros(max(encoder.tokenizer.get_vocab_size(), END + 1), np.int64)
         end = np.array([END], encoder.width).tobytes()
         size, block = np.dtype(encoder.width).itemsize, 0
