@@ -6,9 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Years 1 to 9999, which every reader of a timestamp can show.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def millis_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp, exact to the millisecond."""
-    return F.timestamp_millis(F.col(ms) if isinstance(ms, str) else ms)
+    """Epoch milliseconds as a timestamp, exact to the millisecond; NULL outside the years 1 to 9999.
+
+    A damaged frame can carry any 64-bit value, and must not end a job.
+    """
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    return F.when(ms.between(FIRST_MS, LAST_MS), F.timestamp_millis(ms))
 
 
 def epoch_millis(ts: Column | str) -> Column:

@@ -40,7 +40,6 @@ def _as_column(c: Column | str) -> Column:
 
 
 TARGET_SLICE_BYTES = 128 * 1024 * 1024
-MAX_SLICES = 100_000
 
 
 def slices_for(df: DataFrame) -> int:
@@ -48,9 +47,9 @@ def slices_for(df: DataFrame) -> int:
     and never fewer than the session's shuffle partitions."""
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = estimated_bytes(df)
-    if size is None:
+    if size is None or size >= 2**62:  # Spark's stand-in for a size it doesn't know
         return floor
-    return max(floor, min(MAX_SLICES, -(-size // TARGET_SLICE_BYTES)))
+    return max(floor, -(-size // TARGET_SLICE_BYTES))
 
 
 def number_within(df: DataFrame, group: str, order: Sequence[Column | str],
@@ -107,17 +106,6 @@ def _pivot_numbered(numbered: DataFrame) -> DataFrame:
                     "fuel_pct", "latitude", "longitude", "accel_hex", "battery_hex"))
 
 
-def sensor_frames(decoded: DataFrame, sensor: str) -> DataFrame:
-    """The frames of one sensor with its own columns (data_hex renamed for ACCEL/BATTERY)."""
-    cols = {
-        "SPEED": ["ts_ms", "speed_kmh"], "RPM": ["rpm"], "FUEL": ["fuel_pct"],
-        "GPS": ["latitude", "longitude"], "ACCEL": [F.col("data_hex").alias("accel_hex")],
-        "BATTERY": [F.col("data_hex").alias("battery_hex")],
-    }[sensor]
-    extra = ["rn"] if "rn" in decoded.columns else []
-    return decoded.where(F.col("sensor_type") == sensor).select(*extra, *cols)
-
-
 def number_frames(decoded: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number the frames of each sensor (UNKNOWN dropped) by ``order``; adds ``rn``."""
     known = decoded.where(F.col("sensor_type").isin(list(S.SENSORS)))
@@ -159,7 +147,7 @@ def require_present(df: DataFrame, *cols: str) -> DataFrame:
 def cast_signals(df: DataFrame, columns: Sequence[str] = TEXT_SIGNALS) -> DataFrame:
     """Text signals to doubles: white space ignored, anything not a decimal number NULL."""
     def typed(c: str) -> Column:
-        text = F.trim(F.col(c).cast("string"))
+        text = F.btrim(F.col(c).cast("string"), F.lit(" \t\n\x0b\x0c\r"))
         return F.when(text.rlike(_DECIMAL_TEXT), text.cast("double"))
     return df.withColumns({c: typed(c) for c in columns if c in df.columns})
 

@@ -104,7 +104,8 @@ LAST_LAG_BUCKET = "1h+"
 
 def arrival_lag_profile(decoded: DataFrame) -> DataFrame:
     """How late frames arrive after their event time, in buckets."""
-    lag = epoch_millis("processed_at") - F.col("ts_ms")
+    # only an event time near the lowest possible one overflows: it is as late as can be
+    lag = F.coalesce(F.try_subtract(epoch_millis("processed_at"), F.col("ts_ms")), F.lit(2**63 - 1))
     bucket = F.lit(LAST_LAG_BUCKET)
     for label, bound in reversed(LAG_BUCKETS):
         bucket = F.when(F.col("lag_ms") < F.lit(bound), F.lit(label)).otherwise(bucket)
@@ -124,7 +125,7 @@ def throughput_by_minute(raw: DataFrame, width: str = "1 minute") -> DataFrame:
         F.sum(F.coalesce(F.length("payload"), F.lit(0))).cast("long").alias("bytes"),
         F.count_distinct("vin").alias("vehicles"))
     return grouped.select(*_window_cols(), "frames", "bytes", "vehicles",
-                          (F.col("frames") / F.lit(60.0)).alias("frames_per_s"))
+                          (F.col("frames") / span_seconds(F.col("w.start"), F.col("w.end"))).alias("frames_per_s"))
 
 
 def approx_active_vehicles_per_minute(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

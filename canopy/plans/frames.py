@@ -44,7 +44,8 @@ def validate_frames_job(spark: SparkSession, folder: str, target: str | None = N
     target = target or f"{run_dir(spark, 'validate')}/checked"
     checked = validate.validate_frames_keep_payload(_frames(spark, folder))
     validate.route_frames(checked, target)
-    written = spark.read.parquet(target).withColumn("is_valid", F.col("is_valid").cast("boolean"))
+    # the schema is given, as an empty table leaves no file to read it from
+    written = spark.read.schema(checked.schema).parquet(target).withColumn("is_valid", F.col("is_valid").cast("boolean"))
     return written.select(*validate.VALIDATION_COLUMNS)
 
 

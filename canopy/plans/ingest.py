@@ -71,32 +71,28 @@ def catalog_ingest_job(spark: SparkSession, folder: str, root: str | None = None
 
 # ---------------------------------------------------------------- merge
 
-def merge_changes(changes: DataFrame, table: UpsertTable) -> int | None:
-    """Apply change rows to the keyed summary table in commit order; safe to replay.
-
-    Commits at or below the last applied one are skipped.  The newer ones
-    are reduced to the winning row per key (highest commit, then change id)
-    and written as one batch named after the highest commit they contain.
-    A rerun over the same changes rewrites that batch with the same rows, and
-    a stop before the write commits leaves the table as it was, so the next
-    run resumes from the last applied commit.  Returns that commit.
+def merge_changes(changes: DataFrame, table: UpsertTable) -> None:
+    """Apply change rows to the keyed summary table; safe to replay, in any order and in parts.
+
+    Per key the row of the highest commit, then change id, wins.  A change is
+    passed over only if the table already holds an equal or later one of its
+    own key, so commits that arrive late or in two parts still count.
     """
     spark = changes.sparkSession
-    last = table.last_batch(spark)
-    pending = changes if last is None else changes.where(F.col("commit_id") > F.lit(last))
-    newest = pending.agg(F.max("commit_id")).collect()[0][0]
-    if newest is None:
-        return last
-    winners = (pending.groupBy(*KEY)
-               .agg(F.max_by(F.struct("commit_id", "change_id", "window_end", "frame_count", *MEASURES),
-                             F.struct("commit_id", "change_id")).alias("_row"))
+    rank = F.struct("commit_id", "change_id")
+    winners = (changes.groupBy(*KEY)
+               .agg(F.max_by(F.struct("commit_id", "change_id", "window_end", "frame_count", *MEASURES), rank).alias("_row"))
                .select(*KEY, "_row.*"))
-    table.write_batch(winners, newest)
-    return newest
+    last = table.last_batch(spark)
+    if last is not None:
+        held = table.read(spark).select(*KEY, rank.alias("_held"))
+        winners = (winners.join(held, list(KEY), "left")
+                   .where(F.col("_held").isNull() | (rank > F.col("_held"))).drop("_held"))
+    table.write_batch(winners, 0 if last is None else last + 1)
 
 
 def summary_merge_table(path: str) -> UpsertTable:
-    return UpsertTable(path, KEY, order=("commit_id", "change_id"))
+    return UpsertTable(path, KEY, order=("commit_id", "change_id"), batch_order=False)
 
 
 def read_merged_summary(spark: SparkSession, path: str) -> DataFrame:

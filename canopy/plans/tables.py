@@ -6,9 +6,10 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from canopy.sources.tables import DATASET_TABLES, read_table, table_path
 
@@ -28,15 +29,10 @@ def table_stats(spark: SparkSession, folder: str, names: Sequence[str]) -> DataF
     for name in names:
         try:
             df = spark.read.parquet(table_path(folder, name))
-            part = df.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns"),
-                F.lit(None).cast("string").alias("error"))
-        except AnalysisException as exc:
-            message = str(exc).splitlines()[0] or type(exc).__name__
-            part = spark.createDataFrame([(name, None, None, message)],
-                                         "table_name string, rows bigint, columns int, error string")
-        parts.append(part)
-    return reduce(DataFrame.unionByName, parts)
+            parts.append((name, df.count(), len(df.columns), None))  # counted now: a damaged file may only show here
+        except (PySparkException, Py4JJavaError) as exc:
+            parts.append((name, None, None, str(exc).splitlines()[0] or type(exc).__name__))
+    return spark.createDataFrame(parts, "table_name string, rows bigint, columns int, error string")
 
 
 def table_stats_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,28 +33,36 @@ class UpsertTable:
     """
 
     def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = (),
-                 compact_every: int | None = 100):
+                 compact_every: int | None = 100, batch_order: bool = True):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         # columns that order rows of one key inside a batch (later wins)
         self.order = list(order)
         self.compact_every = compact_every
+        # whether a later batch wins over an earlier one, whatever ``order`` says
+        self.batch_order = batch_order
 
     def write_batch(self, changes: DataFrame, batch: int) -> None:
         """Write (or rewrite) the changed rows of batch ``batch``; compact every ``compact_every``."""
         changes.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(batch)}")
-        if self.keys and self.compact_every and batch > 0 and batch % self.compact_every == 0:
-            self.compact(changes.sparkSession)
+        spark = changes.sparkSession
+        if self.keys and self.compact_every and len(self._since_snapshot(spark)) >= self.compact_every:
+            self.compact(spark)
 
-    def _committed(self, spark: SparkSession, kind: str) -> list[int]:
+    def _committed(self, spark: SparkSession, kind: str, after: int | None = None) -> list[int]:
         names = list_dirs(spark, self.path)
         found = [int(n.split("=", 1)[1]) for n in names if n.startswith(f"{kind}=")]
+        found = [b for b in found if after is None or b > after]  # older folders are not looked into
         return sorted(b for b in found if path_exists(spark, f"{self.path}/{kind}={b}/_SUCCESS"))
 
     def batches(self, spark: SparkSession) -> list[int]:
         """Batch numbers whose write was committed (their folder holds ``_SUCCESS``)."""
         return self._committed(spark, BATCH_COL)
 
+    def _since_snapshot(self, spark: SparkSession) -> list[int]:
+        snapshots = self._committed(spark, SNAPSHOT_COL)
+        return self._committed(spark, BATCH_COL, snapshots[-1] if snapshots else None)
+
     def last_batch(self, spark: SparkSession) -> int | None:
         found = self.batches(spark)
         return found[-1] if found else None
@@ -70,7 +78,7 @@ class UpsertTable:
         if since is not None:
             parts.append(spark.read.parquet(f"{self.path}/{SNAPSHOT_COL}={since}")
                          .withColumn(BATCH_COL, F.lit(since).cast("long")))
-        later = [b for b in self.batches(spark) if since is None or b > since]
+        later = self._committed(spark, BATCH_COL, since)
         if later:
             parts.append(spark.read.option("basePath", self.path)
                          .parquet(*[f"{self.path}/{BATCH_COL}={b}" for b in later])
@@ -90,7 +98,7 @@ class UpsertTable:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], schema)
         values = [c for c in rows.columns if c not in self.keys and c != BATCH_COL]
-        rank = F.struct(F.col(BATCH_COL), *[F.col(c) for c in self.order])
+        rank = F.struct(*[BATCH_COL] * self.batch_order, *self.order, *[BATCH_COL] * (not self.batch_order))
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), rank).alias("_row"))
         out = latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
         if schema is not None:

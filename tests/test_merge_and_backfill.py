@@ -23,6 +23,19 @@ def test_merge_in_several_runs_and_replays(spark, tmp_path):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def test_merge_of_late_and_partial_commits(spark, tmp_path):
+    changes = read_table(spark, data_dir("odd"), "summary_changes", schema=S.SUMMARY_CHANGES)
+    want = current_summary(changes, as_double=False)
+    odd = F.col("commit_id") % 2 == 1
+    for name, parts in {"late": [odd, ~odd], "halves": [F.col("change_id") % 2 == 0, F.col("change_id") % 2 == 1]}.items():
+        table = summary_merge_table(str(tmp_path / name))
+        for part in parts:
+            merge_changes(changes.where(part), table)
+        got = read_merged_summary(spark, str(tmp_path / name))
+        assert got.count() == want.count()
+        assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
 def test_backfill_rerun_replaces_only_its_partitions(spark, tmp_path):
     raw = read_table(spark, data_dir("odd"), "can_frames")
     target = str(tmp_path / "decoded")

@@ -29,30 +29,17 @@ def test_number_within_equals_row_number_with_a_hot_group(spark):
         assert joined.where(F.col("rn") != F.col("want")).count() == 0
 
 
-def _five_join_pivot(decoded):
-    """The original formulation: a window per sensor and five inner joins on the ordinal."""
-    w = Window.partitionBy("sensor_type").orderBy(F.col("ts_ms").asc_nulls_first(), "seq", "processed_at",
-                                                  "payload")
-    n = decoded.where(F.col("sensor_type").isin(list(S.SENSORS))).withColumn("rn", F.row_number().over(w))
-
-    def part(sensor, cols):
-        return n.where(F.col("sensor_type") == sensor).select("rn", *cols)
-
-    joined = (part("SPEED", ["ts_ms", "speed_kmh"]).join(part("RPM", ["rpm"]), "rn")
-              .join(part("FUEL", ["fuel_pct"]), "rn").join(part("GPS", ["latitude", "longitude"]), "rn")
-              .join(part("ACCEL", [F.col("data_hex").alias("accel_hex")]), "rn")
-              .join(part("BATTERY", [F.col("data_hex").alias("battery_hex")]), "rn"))
-    return joined.select("ts_ms", F.timestamp_millis("ts_ms").alias("event_time"), "speed_kmh", "rpm",
-                         "fuel_pct", "latitude", "longitude", "accel_hex", "battery_hex")
-
-
-def test_pivot_by_ordinal_equals_five_joins(spark):
-    raw = read_table(spark, data_dir("odd"), "can_frames")
-    decoded = decode_frames(raw, keep=("seq", "vin", "payload"))
-    got = pivot_by_ordinal(decoded)
-    want = _five_join_pivot(decoded)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+def test_pivot_by_ordinal_pairs_the_nth_frames(spark):
+    # per sensor, by time: two speeds, three engine speeds, two of the rest, and one unknown frame
+    frames = [("SPEED", 20, 51.5), ("SPEED", 10, 50.0), ("RPM", 12, 900.0), ("RPM", 11, 800.0), ("RPM", 30, 950.0), ("FUEL", 15, 40.5),
+              ("FUEL", 5, 41.0), ("GPS", 9, 35.1), ("GPS", 8, 35.2), ("ACCEL", 1, 0.0), ("ACCEL", 2, 0.0), ("BATTERY", 3, 0.0),
+              ("BATTERY", 4, 0.0), ("UNKNOWN", 1, 0.0)]
+    rows = [(t, s, *(v if s == name else None for name in ("SPEED", "RPM", "FUEL", "GPS", "GPS")), f"{s.lower()}{t}") for s, t, v in frames]
+    decoded = spark.createDataFrame(rows, "ts_ms long, sensor_type string, speed_kmh double, rpm double, fuel_pct double, "
+                                          "latitude double, longitude double, data_hex string")
+    got = pivot_by_ordinal(decoded, order=["ts_ms"]).drop("event_time").orderBy("ts_ms").collect()
+    assert [tuple(r) for r in got] == [(10, 50.0, 800.0, 41.0, 35.2, 35.2, "accel1", "battery3"),
+                                       (20, 51.5, 900.0, 40.5, 35.1, 35.1, "accel2", "battery4")]
 
 
 def test_one_lost_frame_shortens_and_one_missing_sensor_empties(spark):
