@@ -64,22 +64,24 @@ def ranked_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     known = messages.select(F.col("node").alias("up")).distinct()
     nodes = messages.select("node", F.col("parent").alias("up"), F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = nodes.join(known, "up", "left_semi").select("node", "up")
-    # up is the ancestor 2 ** k steps above; root and total belong to the steps so far
-    spans = [keep(nodes.select("node", "score").join(parents, "node", "left")
-                  .select("node", "up", F.col("node").alias("root"), F.lit(1).cast("long").alias("depth"), F.col("score").alias("total")), "chat-ancestors")]
-    while spans[-1].where(F.col("up").isNotNull()).limit(1).count():
-        above = spans[-1].select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("root").alias("top"),
-                                 F.col("depth").alias("more"), F.col("total").alias("sum"))
-        spans.append(keep(spans[-1].join(above, "up", "left").select(
-            "node", F.col("next").alias("up"), F.coalesce("top", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("sum", F.lit(0.0))).alias("total")), "chat-ancestors"))
-    ends = spans[-1].join(parents.select(F.col("up").alias("node")).distinct(), "node", "left_anti")
+    # up is the ancestor 2 ** k steps above; root, depth and total belong to the steps so far
+    start = keep(nodes.select("node", "score").join(parents, "node", "left")
+                 .select("node", "up", F.col("node").alias("root"), F.lit(1).cast("long").alias("depth"), F.col("score").alias("total")), "chat-ancestors")
+    spans, climbing, arrived = [], start.where(F.col("up").isNotNull()), start.where(F.col("up").isNull())
+    while climbing.limit(1).count():  # only messages that aren't at their root yet go on
+        spans.append(climbing.select("node", "up"))
+        above = arrived.union(climbing).select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("root").alias("top"),
+                                               F.col("depth").alias("more"), F.col("total").alias("sum"))
+        moved = keep(climbing.join(above, "up").select(
+            "node", F.col("next").alias("up"), F.col("top").alias("root"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("sum")).alias("total")), "chat-ancestors")
+        climbing, arrived = moved.where(F.col("up").isNotNull()), arrived.union(moved.where(F.col("up").isNull()))
+    ends = arrived.join(parents.select(F.col("up").alias("node")).distinct(), "node", "left_anti")
     rank = F.row_number().over(Window.partitionBy("root").orderBy(F.desc(F.col("total") / F.col("depth")), "node"))
     paths = ends.withColumn("rank", rank).where(F.col("rank") <= best).select(
         "root", F.col("node").alias("path"), "node", (F.col("depth") - 1).alias("turn"))
-    for k, span in enumerate(spans[:-1]):  # the ancestors up to 2 ** (k + 1) steps above
-        up = span.where(F.col("up").isNotNull()).select("node", "up")
-        paths = keep(paths.union(paths.join(up, "node").select("root", "path", F.col("up").alias("node"), F.col("turn") - 2 ** k)), "chat-paths")
+    for k, span in enumerate(spans):  # the ancestors up to 2 ** (k + 1) steps above
+        paths = keep(paths.union(paths.join(span, "node").select("root", "path", F.col("up").alias("node"), F.col("turn") - 2 ** k)), "chat-paths")
     return paths
 
 
