@@ -136,14 +136,6 @@ def pivot_by_ordinal(decoded: DataFrame,
     return _pivot_numbered(number_frames(slim, order))
 
 
-def require_present(df: DataFrame, *cols: str) -> DataFrame:
-    """Rows where every one of ``cols`` is not NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
 def cast_signals(df: DataFrame, columns: Sequence[str] = TEXT_SIGNALS) -> DataFrame:
     """Text signals to doubles: white space ignored, anything not a decimal number NULL."""
     def typed(c: str) -> Column:
@@ -207,53 +199,26 @@ def missing_frame_report(decoded: DataFrame, keys: Sequence[str] = ("vin", "ts_m
             .where(F.col("present") < len(S.SENSORS)))
 
 
-def consecutive_gaps(df: DataFrame, group: Sequence[str], order: str, min_gap: int,
-                     slices: int | None = None) -> DataFrame:
-    """Gaps longer than ``min_gap`` between consecutive ``order`` values within each group.
-
-    Skew-safe without a window over whole groups: rows are range-partitioned
-    by (group, order) into even slices and checkpointed with their positions;
-    each row's predecessor is the previous row of its slice (a window over
-    one slice at a time, which is bounded by the range split), and the first
-    row of a slice takes the last row of the slice before -- a table with one
-    row per slice, broadcast.  Output: the ``group`` columns, ``gap_start``,
-    ``gap_end`` and ``gap`` (``gap_end - gap_start``).
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    key = F.struct(*[F.col(c) for c in group]).alias("_grp")
-    slim = df.select(key, F.col(order).alias("_t")).where(F.col("_t").isNotNull())
-    n = slices or slices_for(slim)
-    positioned = (slim.repartitionByRange(n, "_grp", "_t")
-                  .sortWithinPartitions("_grp", "_t")
-                  .withColumn("_slice", F.spark_partition_id())
-                  .withColumn("_pos", F.monotonically_increasing_id())
-                  .checkpoint(eager=True))
-    # one row per slice: its last row, to be the predecessor of the next slice's first row
-    last = (positioned.groupBy("_slice")
-            .agg(F.max_by(F.struct("_grp", "_t"), "_pos").alias("_last"))
-            .select((F.col("_slice") + 1).alias("_slice"), "_last"))
-    in_slice = Window.partitionBy("_slice").orderBy("_pos")
-    with_prev = (positioned
-                 .withColumn("_prev", F.lag(F.struct("_grp", "_t")).over(in_slice))
-                 .join(F.broadcast(last), "_slice", "left")
-                 .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_last"))))
-    pairs = with_prev.where(F.col("_prev._grp") == F.col("_grp")).select(
-        *[F.col(f"_grp.{c}").alias(c) for c in group],
-        F.col("_prev._t").alias("gap_start"), F.col("_t").alias("gap_end"))
-    return (pairs.withColumn("gap", F.col("gap_end") - F.col("gap_start"))
-            .where(F.col("gap") > F.lit(min_gap)))
-
-
 def sensor_dropout_report(decoded: DataFrame, min_gap_ms: int = 60_000) -> DataFrame:
     """Per vehicle and sensor: event-time gaps between consecutive frames longer than ``min_gap_ms``.
 
     Only the six known sensors count; frames with equal event times (copies)
-    leave no gap.  Output: vin, sensor_type, gap_start_ms, gap_end_ms,
+    leave no gap.  A gap cannot lie inside a span of ``min_gap_ms``, so frames are
+    first reduced to the first and last time of each span, before the shuffle;
+    the window over a vehicle's sensor then sees one row per span, however many
+    frames the vehicle sends.  A gap too long for a long (damaged times) counts
+    as the greatest long.  Output: vin, sensor_type, gap_start_ms, gap_end_ms,
     gap_ms, and the gap's start and end as timestamps.
     """
-    known = decoded.where(F.col("sensor_type").isin(list(S.SENSORS)))
-    gaps = consecutive_gaps(known, ["vin", "sensor_type"], "ts_ms", min_gap_ms)
-    return gaps.select("vin", "sensor_type", F.col("gap_start").alias("gap_start_ms"),
-                       F.col("gap_end").alias("gap_end_ms"), F.col("gap").alias("gap_ms"),
-                       millis_to_timestamp("gap_start").alias("gap_start_time"),
-                       millis_to_timestamp("gap_end").alias("gap_end_time"))
+    known = decoded.where(F.col("sensor_type").isin(list(S.SENSORS)) & F.col("ts_ms").isNotNull())
+    # whole-number division rounds towards zero, so times before the epoch have spans of their own
+    span = F.struct(F.col("ts_ms") < 0, F.call_function("div", F.col("ts_ms"), F.lit(min_gap_ms)))
+    spans = (known.groupBy("vin", "sensor_type", span.alias("_span"))
+             .agg(F.min("ts_ms").alias("gap_end_ms"), F.max("ts_ms").alias("_last")))
+    before = Window.partitionBy("vin", "sensor_type").orderBy("gap_end_ms")
+    gap = F.coalesce(F.try_subtract("gap_end_ms", "gap_start_ms"), F.lit(2**63 - 1))
+    return (spans.withColumn("gap_start_ms", F.lag("_last").over(before))
+            .where(F.col("gap_start_ms").isNotNull() & (gap > min_gap_ms))
+            .select("vin", "sensor_type", "gap_start_ms", "gap_end_ms", gap.alias("gap_ms"),
+                    millis_to_timestamp("gap_start_ms").alias("gap_start_time"),
+                    millis_to_timestamp("gap_end_ms").alias("gap_end_time")))

@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy import signals as S
-from canopy.functions.binary import (FrameWords, field_hex, field_int, lower_hex_int,
+from canopy.functions.binary import (FrameWords, field_hex, field_int, lower_hex_int, payload_hex,
                                      with_frame_words)
 from canopy.functions.numeric import scaled_signal
-from canopy.functions.time import millis_to_timestamp
 
 DECODED_COLUMNS = ("seq", "vin", "ts_ms", "can_id", "can_id_hex", "sensor_type", "data_hex",
                    "speed_kmh", "rpm", "fuel_pct", "latitude", "longitude", "crc_hex",
@@ -104,80 +103,86 @@ def decode_frames_all_signals(raw: DataFrame, keep: Iterable[str] = ("seq", "vin
 
 # --------------------------------------------------------- dictionary-driven
 
-MAX_DICTIONARY_ROWS = 10_000
+PLACES = 16  # decimal places of a dictionary's divisors and biases that count
 
 
-def signals_from_table(dictionary: DataFrame) -> list[S.Signal]:
-    """Read a signal dictionary table (bounded in size) into signal specs.
+def _power_of_ten(n: Column) -> Column:
+    return F.rpad(F.lit("1"), n + 1, "0").cast("decimal(38,0)")
 
-    The dictionary describes frame layouts, not data, so it is small; the
-    size is checked before anything reaches the Spark driver.
+
+def _fraction(value: str) -> tuple[Column, Column]:
+    """A double column as (integer, decimal places): 2.55 gives (255, 2)."""
+    exact = F.col(value).cast(f"decimal(38,{PLACES})")  # the shortest text of the double, not its binary expansion
+    digits = (exact * F.lit(10 ** PLACES).cast("decimal(17,0)")).cast("decimal(38,0)").cast("string")
+    zeros = F.when(exact == 0, F.lit(PLACES)).otherwise(
+        F.least(F.length(digits) - F.length(F.rtrim(digits, F.lit("0"))), F.lit(PLACES)))
+    number = F.when(exact == 0, F.lit("0")).otherwise(F.substring(digits, F.lit(1), F.length(digits) - zeros))
+    return number.cast("decimal(38,0)"), F.lit(PLACES) - zeros
+
+
+def signal_scales(dictionary: DataFrame) -> DataFrame:
+    """The dictionary with each signal's scaling as whole numbers.
+
+    ``raw / divisor + bias``, shifted by ``decimals`` places, is
+    ``(raw * _times + _plus) / _over``.  ``_narrow`` tells that all of it fits
+    a double's 53 bits, so that plain longs will do.  A field that lies outside
+    the frame, or a divisor of zero, gives NULL scales and so a NULL value.
     """
-    rows = dictionary.limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError(f"signal dictionary has more than {MAX_DICTIONARY_ROWS} rows")
-    out = []
-    for r in rows:
-        out.append(S.Signal(
-            name=r["signal"], sensor=r["sensor_type"], offset=int(r["byte_offset"]),
-            width=int(r["byte_width"]), signed=bool(r["is_signed"]),
-            divisor=repr(float(r["divisor"])), bias=repr(float(r["bias"])),
-            decimals=int(r["decimals"]), unit=r["unit"],
-            min_value=float(r["min_value"]), max_value=float(r["max_value"]),
-            ident=int(r["can_id"])))
-    return out
-
-
-def decode_signals_long(raw: DataFrame, signals: Sequence[S.Signal],
+    (div, div_places), (bias, bias_places) = _fraction("divisor"), _fraction("bias")
+    inside = ((F.col("byte_offset") >= 0) & F.col("byte_width").between(1, 8)
+              & (F.col("byte_offset") + F.col("byte_width") <= S.FRAME_LEN))
+    sign = F.signum("divisor").cast("decimal(1,0)")
+    parts = dictionary.select("*", div.alias("_div"), div_places.alias("_dp"), bias.alias("_bias"),
+                              bias_places.alias("_bp"), sign.alias("_sign"))
+    dec = "decimal(38,0)"
+    scaled = parts.select(
+        *dictionary.columns,
+        F.when(inside & (F.col("_div") != 0),
+               (_power_of_ten(F.col("_dp") + F.col("_bp") + F.col("decimals")) * F.col("_sign")).cast(dec)).alias("_times"),
+        ((F.col("_bias") * F.col("_div")).cast(dec) * _power_of_ten(F.col("decimals")) * F.col("_sign")).cast(dec).alias("_plus"),
+        F.when(F.col("_div") != 0, (F.abs("_div") * _power_of_ten(F.col("_bp"))).cast(dec)).alias("_over"))
+    most = (F.pow(F.lit(256.0), F.col("byte_width")) * F.abs("_times").cast("double")
+            + F.abs("_plus").cast("double")) * 2 + F.col("_over").cast("double")
+    return scaled.withColumn("_narrow", F.coalesce(most < F.lit(float(1 << 52)), F.lit(False)))
+
+
+def _dictionary_value(hexed: Column) -> Column:
+    """The value of the joined dictionary row's signal, exact and rounded half up."""
+    digits = F.conv(F.substring(hexed, F.col("byte_offset") * 2 + 1, F.col("byte_width") * 2), 16, 10)
+
+    def value(kind: str) -> Column:
+        raw, times, plus, over = (c.cast(kind) for c in (digits, F.col("_times"), F.col("_plus"), F.col("_over")))
+        root = F.pow(F.lit(16.0), F.col("byte_width")).cast(kind)
+        span = (root * root).cast(kind)
+        raw = F.when(F.col("is_signed") & (raw * 2 >= span), raw - span).otherwise(raw)
+        number = (raw * times + plus).cast(kind)
+        twice = (F.abs(number) * 2 + over).cast(kind)
+        whole = ((twice - F.pmod(twice, (over * 2).cast(kind))) / (over * 2).cast(kind)).cast(kind)
+        return F.when(number < 0, -whole).otherwise(whole)
+
+    # beyond 53 bits a division would round a second time, so the decimal is read as text
+    wide = F.concat(value("decimal(38,0)").cast("string"), F.lit("E-"), F.col("decimals").cast("string"))
+    return (F.when(F.col("_narrow"), value("long").cast("double") / F.pow(F.lit(10.0), F.col("decimals")))
+            .otherwise(wide.cast("double")))
+
+
+def decode_signals_long(raw: DataFrame, dictionary: DataFrame,
                         keep: Iterable[str] = ("seq", "vin"), with_bounds: bool = False) -> DataFrame:
     """One row per (frame, signal) for 20-byte frames whose id the dictionary knows.
 
-    The dictionary becomes one expression per signal, so there is no join:
-    each frame yields an array of the signals its id carries, which is then
-    exploded.  Output: ``keep``, ``ts_ms, processed_at, signal, value, unit``,
-    plus the signal's ``min_value`` and ``max_value`` when ``with_bounds``.
+    ``dictionary`` has one row per signal (:data:`canopy.signals.SIGNAL_DICTIONARY`)
+    and is joined on the frame's CAN id, so the plan is the same for ten signals
+    and for many thousands.  Output: ``keep``, ``ts_ms, processed_at, signal,
+    value, unit``, plus the signal's ``min_value`` and ``max_value`` when ``with_bounds``.
     """
     keep = [c for c in keep if c in raw.columns]
-    hexed = F.col("_hex")
-    words = FrameWords.from_columns("_w")
-    ok = F.col("_ok")
-    can_id = words.uint(S.ID_OFFSET, S.ID_WIDTH)
-
-    if not signals:
-        empty = raw.select(*keep, F.lit(None).cast("long").alias("ts_ms"), "processed_at",
-                           F.lit(None).cast("string").alias("signal"),
-                           F.lit(None).cast("double").alias("value"),
-                           F.lit(None).cast("string").alias("unit"))
-        return empty.where(F.lit(False))
-    # Each frame fans out to the indices of the signals its CAN id carries;
-    # after the explode, every row computes only its own signal's value.
-    by_id: dict[int, list[int]] = {}
-    for i, sig in enumerate(signals):
-        by_id.setdefault(sig.can_id, []).append(i)
-    carried = None
-    for ident, idx in by_id.items():
-        arr = F.array(*[F.lit(i) for i in idx])
-        carried = (F.when(can_id == F.lit(ident), arr) if carried is None
-                   else carried.when(can_id == F.lit(ident), arr))
-
-    def pick(values) -> Column:
-        out = None
-        for i, v in enumerate(values):
-            out = F.when(F.col("_sid") == i, v) if out is None else out.when(F.col("_sid") == i, v)
-        return out
-
-    parsed = with_frame_words(raw.select(*dict.fromkeys([*keep, "payload", "processed_at"])))
-    framed = parsed.where(ok & carried.isNotNull()).select(
-        *keep, words.w0.alias("ts_ms"), "processed_at", hexed.alias("_hex"),
-        *words.columns("_w"), F.explode(carried).alias("_sid"))
-    bounds = ([pick([F.lit(s.min_value) for s in signals]).alias("min_value"),
-               pick([F.lit(s.max_value) for s in signals]).alias("max_value")] if with_bounds else [])
-    return framed.select(*keep, "ts_ms", "processed_at",
-                         pick([F.lit(s.name) for s in signals]).alias("signal"),
-                         pick([signal_value(hexed, s, words) for s in signals]).alias("value"),
-                         pick([F.lit(s.unit) for s in signals]).alias("unit"), *bounds)
-
-
-def with_event_time(df: DataFrame, ts_col: str = "ts_ms", out: str = "event_time") -> DataFrame:
-    """Add the event time (millisecond precision) from epoch milliseconds."""
-    return df.withColumn(out, millis_to_timestamp(ts_col))
+    hexed = payload_hex("payload")
+    frames = raw.where(F.length("payload") == S.FRAME_LEN).select(
+        *[F.col(c).alias(f"_keep_{c}") for c in keep], F.col("processed_at").alias("_arrival"),
+        field_int(hexed, S.TS_OFFSET, S.TS_WIDTH, True).alias("_ts"),
+        field_int(hexed, S.ID_OFFSET, S.ID_WIDTH, False).cast("int").alias("_id"), hexed.alias("_hex"))
+    joined = frames.join(signal_scales(dictionary), F.col("_id") == F.col("can_id"))
+    return joined.select(*[F.col(f"_keep_{c}").alias(c) for c in keep], F.col("_ts").alias("ts_ms"),
+                         F.col("_arrival").alias("processed_at"), "signal",
+                         _dictionary_value(F.col("_hex")).alias("value"), "unit",
+                         *["min_value", "max_value"] * with_bounds)

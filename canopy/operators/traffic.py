@@ -8,7 +8,6 @@ totals come from a scalar subquery, never from a cross join or the Spark driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -167,9 +166,9 @@ def latest_frames(decoded: DataFrame, n: int = 5) -> DataFrame:
     return top.select("ts_ms", "sensor_type", "speed_kmh", "rpm", "fuel_pct", "latitude", "longitude")
 
 
-def out_of_range_signals(raw: DataFrame, signals: Sequence[S.Signal]) -> DataFrame:
+def out_of_range_signals(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Decoded signal values outside the dictionary's plausible range."""
-    values = decode_signals_long(raw, signals, with_bounds=True)
+    values = decode_signals_long(raw, dictionary, with_bounds=True)
     outside = (F.col("value") < F.col("min_value")) | (F.col("value") > F.col("max_value"))
     return values.where(outside).select("seq", "vin", "ts_ms", "processed_at", "signal", "value",
                                         "min_value", "max_value")

@@ -30,8 +30,7 @@ def decode_frames_all_signals_job(spark: SparkSession, folder: str) -> DataFrame
 
 def decode_signals_long_job(spark: SparkSession, folder: str) -> DataFrame:
     """One row per decoded signal value, driven by the ``can_signals`` dictionary."""
-    signals = decode.signals_from_table(read_table(spark, folder, "can_signals"))
-    return decode.decode_signals_long(_frames(spark, folder), signals)
+    return decode.decode_signals_long(_frames(spark, folder), read_table(spark, folder, "can_signals"))
 
 
 def validate_frames_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -117,8 +116,7 @@ def throughput_by_minute_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def out_of_range_signals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded values outside the dictionary's plausible ranges."""
-    signals = decode.signals_from_table(read_table(spark, folder, "can_signals"))
-    return traffic.out_of_range_signals(_frames(spark, folder), signals)
+    return traffic.out_of_range_signals(_frames(spark, folder), read_table(spark, folder, "can_signals"))
 
 
 def approx_active_vehicles_per_minute_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,9 +44,6 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(table_path(folder, name))
 
 
-SPREAD_MAX_BYTES = 8 * 1024 ** 3
-
-
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a DataFrame, or None when it has none."""
     try:
@@ -55,22 +52,14 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spread a small input with fewer splits than cores over all cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal an input with fewer splits than cores out over all cores.
 
-    Parquet cannot split inside a row group, so a small file can arrive as
-    one or two partitions and leave most cores idle for CPU-heavy decoding.
-    Only inputs estimated below ``max_bytes`` are redistributed (a cheap
-    round-robin shuffle); large inputs already have many splits, and are
-    left as they are.
+    Parquet cannot split inside a row group, so a file can arrive as one or
+    two partitions and leave most cores idle for CPU-heavy decoding.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = estimated_bytes(df)
-    if size is None or size > max_bytes:
-        return df
-    return df.repartition(cores)
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
 def load_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:

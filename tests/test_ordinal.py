@@ -54,19 +54,21 @@ def test_one_lost_frame_shortens_and_one_missing_sensor_empties(spark):
     assert pivot_by_ordinal(decoded.where("sensor_type <> 'GPS'")).count() == 0
 
 
-def test_consecutive_gaps_across_slice_boundaries(spark):
-    from canopy.operators.align import consecutive_gaps
+def test_dropouts_are_the_gaps_between_neighbouring_frames(spark):
+    from canopy.operators.align import sensor_dropout_report
     rnd = random.Random(11)
     rows = []
-    for i in range(2000):
-        g = "hot" if i % 3 == 0 else rnd.choice(["a", "b", "c"])
-        rows.append((g, rnd.choice(["x", "y"]), rnd.randint(0, 5000)))
-    df = spark.createDataFrame(rows, "g string, s string, t long")
-    w = Window.partitionBy("g", "s").orderBy("t")
-    want = (df.withColumn("p", F.lag("t").over(w)).where(F.col("t") - F.col("p") > 20)
-            .select("g", "s", F.col("p").alias("gap_start"), F.col("t").alias("gap_end"),
-                    (F.col("t") - F.col("p")).alias("gap")))
-    for slices in (1, 3, 16):
-        got = consecutive_gaps(df, ["g", "s"], "t", 20, slices=slices)
-        assert got.count() == want.count()
-        assert got.exceptAll(want).count() == 0
+    for i in range(3000):
+        vin = "hot" if i % 3 == 0 else rnd.choice(["a", "b", "c"])
+        rows.append((vin, rnd.choice(["SPEED", "GPS", "UNKNOWN"]), rnd.randint(-20_000, 20_000)))
+    rows += [("a", "GPS", None), ("far", "GPS", -2**63), ("far", "GPS", 2**62)]
+    df = spark.createDataFrame(rows, "vin string, sensor_type string, ts_ms long")
+    times = {}
+    for vin, sensor, t in rows:
+        if sensor != "UNKNOWN" and t is not None:
+            times.setdefault((vin, sensor), set()).add(t)
+    for least in (7, 20, 50):
+        want = {(*key, a, b, min(b - a, 2**63 - 1)) for key, ts in times.items()
+                for a, b in zip(sorted(ts), sorted(ts)[1:]) if b - a > least}
+        got = [tuple(r)[:5] for r in sensor_dropout_report(df, least).collect()]
+        assert len(got) == len(want) and set(got) == want
