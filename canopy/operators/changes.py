@@ -29,11 +29,6 @@ def current_summary(changes: DataFrame, as_double: bool = True) -> DataFrame:
     return rows.select("window_start", "_row.window_end", "sensor_type", "_row.frame_count", *measures)
 
 
-def cast_summary(summary: DataFrame) -> DataFrame:
-    """Decimal measures of a summary table as the nearest doubles."""
-    return summary.withColumns({m: F.col(m).cast("double") for m in MEASURES})
-
-
 def summary_preview(summary: DataFrame) -> DataFrame:
     """window_start, sensor_type, frame_count and the two means, newest windows first."""
     return (summary.select("window_start", "sensor_type", "frame_count", "avg_speed_kmh", "avg_rpm")
@@ -42,10 +37,14 @@ def summary_preview(summary: DataFrame) -> DataFrame:
 
 def summary_report(changes: DataFrame) -> DataFrame:
     """The current summary without window_end, measures rounded half up from the stored decimals."""
-    current = current_summary(changes, as_double=False)
+    return rounded_report(current_summary(changes, as_double=False))
+
+
+def rounded_report(current: DataFrame) -> DataFrame:
+    """:func:`summary_report` over a summary that is current already."""
     rounded = {"avg_speed_kmh": 2, "max_speed_kmh": 2, "avg_rpm": 0, "min_fuel_pct": 1}
     return (current.select("window_start", "sensor_type", "frame_count",
-                           *[F.round(F.col(c), k).cast("double").alias(c) for c, k in rounded.items()])
+                           *[F.round(F.col(c).cast("decimal(28,10)"), k).cast("double").alias(c) for c, k in rounded.items()])
             .orderBy(F.desc("window_start"), F.asc("sensor_type")))
 
 
@@ -125,12 +124,3 @@ def measure_drift(summary: DataFrame, decoded: DataFrame, tolerance: float = DRI
     return (long.where(apart | one_null)
             .select(*KEY, "measure", "stored", "recomputed",
                     (F.col("stored") - F.col("recomputed")).alias("difference")))
-
-
-def latest_change_per_key(changes: DataFrame) -> DataFrame:
-    """The winning change row per key, all columns kept (decimals unchanged)."""
-    cols = [c for c in changes.columns if c not in KEY]
-    latest = F.max_by(F.struct(*cols), F.struct("commit_id", "change_id")).alias("_row")
-    return changes.groupBy(*KEY).agg(latest).select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in cols])
-
-

@@ -7,9 +7,12 @@ mean is rounded half up once (see :mod:`canopy.functions.numeric`).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy import signals as S
 from canopy.functions.numeric import exact_rounded_mean, ratio_pct
 from canopy.functions.time import span_seconds, utc_hour_start
 
@@ -144,3 +147,31 @@ def fill_rates_by_hour(wide: DataFrame) -> DataFrame:
     return counts.select("hour_start", "total_records",
                          *[ratio_pct(F.col(f"_{name}"), F.col("total_records"), 1).alias(name)
                            for name, _ in FILL_COLUMNS])
+
+
+def output_status(raw: DataFrame, decoded: DataFrame, summary: DataFrame) -> DataFrame:
+    """One row for each table a decode-and-summary stream maintains: how much it holds and lacks.
+
+    The decoded table lacks the source frames not yet decoded; the summary lacks
+    the decoded frames of its sensors that no window counts yet.  Both are zero
+    once the stream has caught up.
+    """
+    one, none = F.lit(1), F.lit(0).cast("long")
+    never = F.lit(None).cast("timestamp")
+
+    def row(name: str, rows, frames, first, last, due):
+        return F.struct(F.lit(name).alias("table_name"), rows.alias("rows"), frames.alias("frames"),
+                        first.alias("first_arrival"), last.alias("last_arrival"), due.alias("_due"))
+
+    n = F.count(one)
+    summed = F.count(F.when(F.col("sensor_type").isin(list(S.SUMMARY_SENSORS)), one))
+    parts = [
+        raw.agg(F.array(row("decoded", none, none, never, never, n)).alias("_rows")),
+        decoded.agg(F.array(row("decoded", n, n, F.min("processed_at"), F.max("processed_at"), none),
+                            row("summary", none, none, never, never, summed)).alias("_rows")),
+        summary.agg(F.array(row("summary", n, F.coalesce(F.sum("frame_count"), none), F.min("window_start"),
+                                F.max("window_start"), none)).alias("_rows")),
+    ]
+    return (reduce(DataFrame.union, parts).select(F.inline("_rows")).groupBy("table_name")
+            .agg(F.sum("rows").alias("rows"), F.sum("frames").alias("frames"), F.min("first_arrival").alias("first_arrival"),
+                 F.max("last_arrival").alias("last_arrival"), (F.sum("_due") - F.sum("frames")).alias("missing_frames")))

@@ -1,7 +1,7 @@
 """The analysis, monitoring and status notebooks, each run as one job.
 
-Each returns an index with one row per report and its row count, computed
-by running every report; ``show=True`` also prints the reports.
+The analysis and monitoring jobs write every report to a table of its own and
+return an index of what was written; ``show=True`` also prints the reports.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.config import run_dir
 from canopy.operators import changes as C
 from canopy.operators import reports
 from canopy.operators.decode import decode_frames
@@ -19,49 +20,58 @@ from canopy.plans.tables import row_counts, table_stats
 from canopy.sources.tables import read_table
 
 
-def _index(parts: dict[str, DataFrame], show: bool) -> DataFrame:
-    if show:
-        for name, df in parts.items():
+def store_reports(parts: dict[str, DataFrame], root: str, show: bool = False) -> DataFrame:
+    """Write each report to ``root/<name>``; returns report, rows and path of each table written."""
+    written = {}
+    for name, df in parts.items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        written[name] = df.sparkSession.read.schema(df.schema).parquet(f"{root}/{name}")
+        if show:
             print(f"== {name}")
-            df.show(20, truncate=False)
-    return row_counts(parts).select(F.col("table_name").alias("report"), "rows")
+            written[name].show(20, truncate=False)
+    return row_counts(written).select(F.col("table_name").alias("report"), "rows",
+                                      F.concat(F.lit(f"{root}/"), "table_name").alias("path"))
 
 
-def catalog_analysis(wide: DataFrame, changes: DataFrame, stats: DataFrame, show: bool = False) -> DataFrame:
-    return _index({
+def catalog_analysis(wide: DataFrame, changes: DataFrame, stats: DataFrame, root: str,
+                     show: bool = False) -> DataFrame:
+    return store_reports({
         "fleet_overview": reports.fleet_overview(wide),
         "speed_histogram": reports.speed_histogram(wide),
         "summary_report": C.summary_report(changes),
         "latest_positions": reports.latest_positions(wide),
         "speed_rpm_pairs": reports.speed_rpm_pairs(wide),
         "table_stats": stats,
-    }, show)
+    }, root, show)
 
 
-def catalog_analysis_notebook_job(spark: SparkSession, folder: str, show: bool = False) -> DataFrame:
+def catalog_analysis_notebook_job(spark: SparkSession, folder: str, root: str | None = None,
+                                  show: bool = False) -> DataFrame:
     """Fleet statistics, speed histogram, rounded summary, positions, pairs and table stats."""
     wide = read_table(spark, folder, "wide_rows")
     changes = read_table(spark, folder, "summary_changes")
     stats = table_stats(spark, folder, ["wide_rows", "summary_changes"])
-    return catalog_analysis(wide, changes, stats, show)
+    return catalog_analysis(wide, changes, stats, root or run_dir(spark, "analysis"), show)
 
 
-def monitoring(wide: DataFrame, changes: DataFrame, counts: DataFrame, show: bool = False) -> DataFrame:
-    return _index({
+def monitoring(wide: DataFrame, changes: DataFrame, counts: DataFrame, root: str,
+               show: bool = False) -> DataFrame:
+    return store_reports({
         "quality_report": reports.quality_report(wide),
         "signal_profile": reports.signal_profile(wide),
         "throughput_estimate": reports.throughput_estimate(wide),
         "summary_listing": C.summary_listing(C.current_summary(changes)),
         "table_row_counts": counts,
-    }, show)
+    }, root, show)
 
 
-def monitoring_notebook_job(spark: SparkSession, folder: str, show: bool = False) -> DataFrame:
+def monitoring_notebook_job(spark: SparkSession, folder: str, root: str | None = None,
+                            show: bool = False) -> DataFrame:
     """Data quality, signal profile, throughput estimate, summary listing and row counts."""
     wide = read_table(spark, folder, "wide_rows")
     changes = read_table(spark, folder, "summary_changes")
     counts = row_counts({"wide_rows": wide, "summary_changes": changes})
-    return monitoring(wide, changes, counts, show)
+    return monitoring(wide, changes, counts, root or run_dir(spark, "monitoring"), show)
 
 
 def stream_status(raw: DataFrame, changes: DataFrame, show: bool = False) -> DataFrame:
@@ -99,8 +109,7 @@ def stream_status(raw: DataFrame, changes: DataFrame, show: bool = False) -> Dat
     return reduce(DataFrame.unionByName, parts)
 
 
-def stream_status_check_job(spark: SparkSession, folder: str, show: bool = False) -> DataFrame:
+def stream_status_check_job(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
     """Status of the streaming job's objects, from the frame table and the summary sink."""
     return stream_status(read_table(spark, folder, "can_frames"),
                          read_table(spark, folder, "summary_changes"), show)
-

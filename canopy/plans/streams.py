@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canopy import signals as S
 from canopy.config import run_dir
-from canopy.sources.tables import table_path
+from canopy.operators.changes import summary_preview
+from canopy.operators.reports import output_status
+from canopy.operators.traffic import latest_frames
+from canopy.plans.readings import replay_readings_to_stream_job
+from canopy.sources.tables import read_table, table_path
 from canopy.streaming import jobs as J
-from canopy.streaming.schemas import DECODED
+from canopy.streaming.schemas import DECODED, SUMMARY
 
 ONCE = {"availableNow": True}
 
@@ -51,6 +55,35 @@ def stream_decode_and_summary_job(spark: SparkSession, folder: str, root: str |
     return J.read_summary(spark, paths.summary)
 
 
+def stream_published_records_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The live path end to end: publish readings as records, decode that stream, keep the summary.
+
+    Returns the decoded table, one row per published record; the summary and
+    the rejected readings lie beside it.
+    """
+    root = root or run_dir(spark, "stream-records")
+    replay_readings_to_stream_job(spark, folder, f"{root}/records", f"{root}/rejects")
+    paths = J.PipelinePaths(f"{root}/records", root)
+    _wait(J.start_decode_and_summary(spark, paths, trigger=ONCE, records=True))
+    return spark.read.schema(DECODED).parquet(paths.decoded).drop("seq")
+
+
+def stream_output_status_job(spark: SparkSession, folder: str, root: str | None = None,
+                             show: bool = True) -> DataFrame:
+    """Size, time range and missing frames of the tables that the running stream maintains.
+
+    With ``show``, also prints the newest decoded frames and summary rows.
+    """
+    paths = J.PipelinePaths(_source(folder), root or run_dir(spark, "stream-status"))
+    _wait(J.start_decode_and_summary(spark, paths, trigger=ONCE))
+    decoded = spark.read.schema(DECODED).parquet(paths.decoded)
+    summary = J.read_summary(spark, paths.summary)
+    if show:
+        latest_frames(decoded).show(truncate=False)
+        summary_preview(summary).show(truncate=False)
+    return output_status(read_table(spark, folder, "can_frames"), decoded, summary)
+
+
 def layered_stream_ingest_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Raw, decoded and summary layers; returns the raw layer."""
     paths = J.PipelinePaths(_source(folder), root or run_dir(spark, "stream-layered"))
@@ -83,11 +116,16 @@ def stream_event_time_summary_job(spark: SparkSession, folder: str, root: str |
 
 def stream_event_time_summary_watermark_job(spark: SparkSession, folder: str,
                                             root: str | None = None) -> DataFrame:
-    """Five-minute event-time summary closed after a lateness bound, each window emitted once."""
+    """Five-minute event-time summary closed after a lateness bound, each window emitted once.
+
+    Holds the windows closed so far: those within the bound of the newest event
+    time are still open when the input ends.  ``rejects`` holds frames with
+    clocks that cannot be right.
+    """
     root = root or run_dir(spark, "stream-watermark")
-    _wait(J.start_event_time_summary_watermark(spark, _source(folder), f"{root}/summary",
+    _wait(J.start_event_time_summary_watermark(spark, _source(folder), f"{root}/summary", f"{root}/rejects",
                                                f"{root}/_checkpoint", trigger=ONCE))
-    return spark.read.parquet(f"{root}/summary")
+    return spark.read.schema(SUMMARY).parquet(f"{root}/summary")
 
 
 def stream_vehicle_latest_state_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -23,18 +23,23 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def table_stats(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def stats_of(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]]) -> DataFrame:
     """Rows and columns per table; a table that cannot be read is reported with its error."""
     parts = []
-    for name in names:
+    for name, load in tables.items():
         try:
-            df = spark.read.parquet(table_path(folder, name))
+            df = load()
             parts.append((name, df.count(), len(df.columns), None))  # counted now: a damaged file may only show here
         except (PySparkException, Py4JJavaError) as exc:
             parts.append((name, None, None, str(exc).splitlines()[0] or type(exc).__name__))
     return spark.createDataFrame(parts, "table_name string, rows bigint, columns int, error string")
 
 
+def table_stats(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """:func:`stats_of` the named tables of a data-set folder."""
+    return stats_of(spark, {name: lambda name=name: spark.read.parquet(table_path(folder, name)) for name in names})
+
+
 def table_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts of the data set's tables, and of one that does not exist."""
     return table_stats(spark, folder, [*DATASET_TABLES, "missing_table"])

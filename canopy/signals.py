@@ -66,11 +66,10 @@ class Signal:
     unit: str
     min_value: float
     max_value: float
-    ident: int | None = None  # CAN id when read from a dictionary table
 
     @property
     def can_id(self) -> int:
-        return self.ident if self.ident is not None else SENSOR_IDS[self.sensor]
+        return SENSOR_IDS[self.sensor]
 
     @property
     def raw_min(self) -> int:
@@ -164,6 +163,9 @@ WIDE = T.StructType([
     T.StructField("battery_hex", T.StringType()),
 ])
 
+# Published frames: the vehicle and the frame's bytes.
+RECORDS = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
+
 SIGNAL_DICTIONARY = T.StructType([
     T.StructField("signal", T.StringType()),
     T.StructField("can_id", T.IntegerType()),

@@ -22,7 +22,7 @@ from canopy.operators.validate import VALIDATION_COLUMNS, validate_frames_keep_p
 from canopy.sources.tables import ensure_dir
 from canopy.sources.upsert import BatchFolders, UpsertTable
 from canopy.streaming.schemas import DECODED, QUARANTINE, SENSOR_COUNTS, SUMMARY, VEHICLE_STATE
-from canopy.streaming.sources import read_frame_stream, trigger_for
+from canopy.streaming.sources import read_frame_stream, read_record_stream, trigger_for
 
 SUMMARY_KEYS = ("window_start", "sensor_type")
 DECODE_COMMIT_EVERY = 10
@@ -69,18 +69,6 @@ def _upsert(df: DataFrame, table: UpsertTable, checkpoint: str, trigger: dict,
     return writer.start()
 
 
-def append_sink(df: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                commit_every: int = DECODE_COMMIT_EVERY, name: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table (created if missing), exactly once."""
-    return _append(df, target, checkpoint, trigger_for(commit_every, trigger), name)
-
-
-def upsert_sink(df: DataFrame, target: str, keys, checkpoint: str, trigger: dict | None = None,
-                commit_every: int = SUMMARY_COMMIT_EVERY, name: str | None = None) -> StreamingQuery:
-    """Upsert a streaming aggregate (update mode) into a keyed table, replay-safe."""
-    return _upsert(df, UpsertTable(target, keys), checkpoint, trigger_for(commit_every, trigger), name)
-
-
 def summary_table(path: str) -> UpsertTable:
     return UpsertTable(path, SUMMARY_KEYS)
 
@@ -89,20 +77,24 @@ def summary_table(path: str) -> UpsertTable:
 
 def start_decode_append(spark: SparkSession, source: str, target: str, checkpoint: str,
                         commit_every: int = DECODE_COMMIT_EVERY, trigger: dict | None = None,
-                        name: str | None = None, max_files_per_trigger: int | None = None
-                        ) -> StreamingQuery:
+                        name: str | None = None, max_files_per_trigger: int | None = None,
+                        records: bool = False) -> StreamingQuery:
     """Decode the frame stream and append decoded rows to ``target``.
 
     The arrival stamp is the stored ``processed_at``, so a replay of the same
     input gives the same rows; the file sink's log makes the output exactly once.
+    With ``records``, the source holds published (key, value) records, which are
+    stamped as they arrive.
     """
-    frames = read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    read = read_record_stream if records else read_frame_stream
+    frames = read(spark, source, max_files_per_trigger=max_files_per_trigger)
     return _append(decode_frames(frames), target, checkpoint, trigger_for(commit_every, trigger), name)
 
 
-def read_decoded_stream(spark: SparkSession, decoded_dir: str) -> DataFrame:
+def read_decoded_stream(spark: SparkSession, decoded_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over a decoded table written by :func:`start_decode_append`."""
-    return spark.readStream.format("parquet").schema(DECODED).load(decoded_dir)
+    return read_frame_stream(spark, decoded_dir, DECODED, max_files_per_trigger)
 
 
 # ------------------------------------------------------------------ summary
@@ -118,7 +110,7 @@ def start_summary_upsert(spark: SparkSession, source: str, target: str, checkpoi
     frames, or decoded rows when ``from_decoded``.
     """
     if from_decoded:
-        decoded = read_decoded_stream(spark, source)
+        decoded = read_decoded_stream(spark, source, max_files_per_trigger)
     else:
         decoded = decode_frames(read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     return _upsert(window_summary(decoded), summary_table(target), checkpoint,
@@ -153,52 +145,58 @@ class PipelinePaths:
 
 
 def start_decode_and_summary(spark: SparkSession, paths: PipelinePaths, trigger: dict | None = None,
-                             prefix: str = "canopy") -> list[StreamingQuery]:
+                             prefix: str = "canopy", max_files_per_trigger: int | None = None,
+                             records: bool = False) -> list[StreamingQuery]:
     """Start the whole job: decode into an append table, and the summary fed from it.
 
     The summary reads the decoded table as a stream, so both see the same
     ``processed_at``.  Calling again while the queries run returns them;
-    after a stop, each part resumes from its own checkpoint.
+    after a stop, each part resumes from its own checkpoint.  Queries are named
+    after their root folder, so pipelines with other folders run beside each other.
     """
     decode = start_decode_append(spark, paths.source, paths.decoded, paths.checkpoint("decoded"),
-                                 trigger=trigger, name=f"{prefix}_decode")
+                                 trigger=trigger, name=f"{prefix}_decode {paths.root}",
+                                 max_files_per_trigger=max_files_per_trigger, records=records)
     if trigger and trigger.get("availableNow"):
         decode.awaitTermination()
     ensure_dir(spark, paths.decoded)  # the summary's source must exist before its first listing
     summary = start_summary_upsert(spark, paths.decoded, paths.summary, paths.checkpoint("summary"),
-                                   trigger=trigger, name=f"{prefix}_summary", from_decoded=True)
+                                   trigger=trigger, name=f"{prefix}_summary {paths.root}", from_decoded=True,
+                                   max_files_per_trigger=max_files_per_trigger)
     return [decode, summary]
 
 
 def start_layered(spark: SparkSession, paths: PipelinePaths, trigger: dict | None = None,
-                  prefix: str = "canopy_layered") -> list[StreamingQuery]:
+                  prefix: str = "canopy_layered", max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Raw layer (original bytes kept for reprocessing), then decoded and summary layers.
 
     The decoded and summary layers read only the raw layer, so either can be
     rebuilt from it with the same result.
     """
-    frames = read_frame_stream(spark, paths.source)
+    frames = read_frame_stream(spark, paths.source, max_files_per_trigger=max_files_per_trigger)
     raw = _append(frames.select("seq", "vin", "payload", "processed_at"), paths.raw,
-                  paths.checkpoint("raw"), trigger_for(DECODE_COMMIT_EVERY, trigger), f"{prefix}_raw")
+                  paths.checkpoint("raw"), trigger_for(DECODE_COMMIT_EVERY, trigger), f"{prefix}_raw {paths.root}")
     if trigger and trigger.get("availableNow"):
         raw.awaitTermination()
     ensure_dir(spark, paths.raw)
-    rest = start_decode_and_summary(spark, PipelinePaths(paths.raw, paths.root), trigger, prefix)
+    rest = start_decode_and_summary(spark, PipelinePaths(paths.raw, paths.root), trigger, prefix,
+                                    max_files_per_trigger)
     return [raw, *rest]
 
 
 # ------------------------------------------------------------------ quality
 
 def start_validate_quarantine(spark: SparkSession, source: str, clean: str, quarantine: str,
-                              checkpoint: str, trigger: dict | None = None,
-                              name: str | None = "canopy_validate") -> StreamingQuery:
+                              checkpoint: str, trigger: dict | None = None, name: str | None = None,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Route invalid frames with reasons to ``quarantine`` and decoded valid frames to ``clean``.
 
-    One pass over the stream: each micro-batch is validated once, kept in
-    memory while both outputs are written, and written to replay-safe batch
+    One pass over the stream: each micro-batch is validated once, kept in memory
+    or on disk while both outputs are written (``max_files_per_trigger`` bounds it), and written to replay-safe batch
     folders, so every input row lands in exactly one of the two tables even
     when a micro-batch is retried.
     """
+    name = name or f"canopy_validate {checkpoint}"
     running = _active(spark, name)
     if running is not None:
         return running
@@ -213,11 +211,9 @@ def start_validate_quarantine(spark: SparkSession, source: str, clean: str, quar
         finally:
             checked.unpersist()
 
-    writer = (read_frame_stream(spark, source).writeStream.foreachBatch(write)
-              .option("checkpointLocation", checkpoint).trigger(**trigger_for(DECODE_COMMIT_EVERY, trigger)))
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    return (read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+            .writeStream.foreachBatch(write).queryName(name).option("checkpointLocation", checkpoint)
+            .trigger(**trigger_for(DECODE_COMMIT_EVERY, trigger)).start())
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
@@ -230,7 +226,7 @@ def read_clean(spark: SparkSession, clean: str) -> DataFrame:
 
 def start_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,
                  trigger: dict | None = None, name: str | None = None,
-                 within: str | None = None) -> StreamingQuery:
+                 within: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append the first-seen row of every ``seq``; seen values are kept in state across restarts.
 
     Exact by default, so state holds every seq seen.  With ``within`` (a
@@ -238,7 +234,8 @@ def start_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,
     of each other and state is evicted after it -- bounded state for streams
     whose redeliveries are known to come soon.
     """
-    frames = read_frame_stream(spark, source).select("seq", "vin", "payload", "processed_at")
+    frames = read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger).select(
+        "seq", "vin", "payload", "processed_at")
     if within:
         deduped = frames.withWatermark("processed_at", within).dropDuplicatesWithinWatermark(["seq"])
     else:
@@ -250,31 +247,36 @@ def start_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 def start_event_time_summary(spark: SparkSession, source: str, target: str, checkpoint: str,
                              width: str = "5 minutes", trigger: dict | None = None,
-                             name: str | None = None) -> StreamingQuery:
+                             name: str | None = None,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Five-minute event-time summary, revised in place however late a frame arrives."""
-    decoded = decode_frames(read_frame_stream(spark, source))
+    decoded = decode_frames(read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     return _upsert(event_time_window_summary(decoded, width), summary_table(target), checkpoint,
                    trigger_for(SUMMARY_COMMIT_EVERY, trigger), name)
 
 
-def start_event_time_summary_watermark(spark: SparkSession, source: str, target: str,
+def start_event_time_summary_watermark(spark: SparkSession, source: str, target: str, rejects: str,
                                        checkpoint: str, width: str = "5 minutes",
-                                       lateness: str = "10 minutes",
-                                       max_clock_ahead: str | None = "5 minutes",
+                                       lateness: str = "10 minutes", max_clock_ahead: str = "5 minutes",
                                        trigger: dict | None = None,
-                                       name: str | None = None) -> StreamingQuery:
+                                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Event-time summary that closes each window ``lateness`` after it ends and emits it once.
 
-    Frames later than the bound are dropped.  A clock set in the future would
-    move the watermark and close every open window early, so frames stamped
-    more than ``max_clock_ahead`` after their own arrival are left out.
+    Frames later than the bound are dropped, and windows still open when the
+    stream stops are emitted after it goes on.  A clock set in the future would
+    move the watermark and close every open window early, so frames stamped more
+    than ``max_clock_ahead`` after their own arrival, and frames without a
+    readable time, go to the ``rejects`` table with the ``reason``.
     """
-    decoded = decode_frames(read_frame_stream(spark, source))
+    decoded = decode_frames(read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     timed = decoded.withColumn("event_time", millis_to_timestamp("ts_ms"))
-    if max_clock_ahead:
-        timed = timed.where(F.col("event_time") <= F.col("processed_at") + F.expr(f"INTERVAL {max_clock_ahead}"))
-    summary = window_summary(timed, width=width, time_col="event_time", watermark=lateness)
-    return _append(summary, target, checkpoint, trigger_for(SUMMARY_COMMIT_EVERY, trigger), name)
+    ahead = F.col("event_time") > F.col("processed_at") + F.expr(f"INTERVAL {max_clock_ahead}")
+    reason = F.when(F.col("event_time").isNull(), "no event time").when(ahead, "clock ahead of arrival")
+    summary = window_summary(timed.where(reason.isNull()), width=width, time_col="event_time", watermark=lateness)
+    every = trigger_for(SUMMARY_COMMIT_EVERY, trigger)
+    return [_append(summary, target, f"{checkpoint}/summary", every),
+            _append(timed.withColumn("reason", reason).where("reason IS NOT NULL").drop("event_time"),
+                    rejects, f"{checkpoint}/rejects", every)]
 
 
 # ------------------------------------------------------------------ state
@@ -300,9 +302,10 @@ def vehicle_latest_state(decoded: DataFrame) -> DataFrame:
 
 
 def start_vehicle_latest_state(spark: SparkSession, source: str, target: str, checkpoint: str,
-                               trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                               trigger: dict | None = None, name: str | None = None,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each vehicle's latest speed, engine speed, fuel and position up to date."""
-    decoded = decode_frames(read_frame_stream(spark, source))
+    decoded = decode_frames(read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     return _upsert(vehicle_latest_state(decoded), UpsertTable(target, ["vin"]), checkpoint,
                    trigger_for(SUMMARY_COMMIT_EVERY, trigger), name)
 
@@ -314,9 +317,10 @@ def sensor_running_counts(decoded: DataFrame) -> DataFrame:
 
 
 def start_sensor_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, name: str | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep running frame counts and first/last arrival per sensor."""
-    decoded = decode_frames(read_frame_stream(spark, source))
+    decoded = decode_frames(read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     return _upsert(sensor_running_counts(decoded), UpsertTable(target, ["sensor_type"]), checkpoint,
                    trigger_for(SUMMARY_COMMIT_EVERY, trigger), name)
 

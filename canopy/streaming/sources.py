@@ -29,14 +29,6 @@ def read_frame_stream(spark: SparkSession, source: str, schema: T.StructType = S
     return reader.load(source)
 
 
-def read_frames(spark: SparkSession, source: str, streaming: bool = True,
-                schema: T.StructType = S.RAW_FRAMES) -> DataFrame:
-    """The raw frames under ``source``: a stream from the earliest file, or a batch read."""
-    if streaming:
-        return read_frame_stream(spark, source, schema)
-    return spark.read.schema(schema).parquet(source)
-
-
 def stamp_arrival(df: DataFrame, at: str | None = None, out: str = "processed_at") -> DataFrame:
     """Add the arrival stamp: a supplied column (replay) or the micro-batch time."""
     return df.withColumn(out, F.col(at) if at else F.current_timestamp())
@@ -49,15 +41,18 @@ def trigger_for(commit_every: int, trigger: dict | None = None) -> dict:
     return {"processingTime": f"{commit_every * BASE_TRIGGER_SECONDS} seconds"}
 
 
-def frames_from_records(records: DataFrame, at: str | None = None) -> DataFrame:
-    """Published (key, value) records as raw frames: vin, payload and an arrival stamp.
+def read_record_stream(spark: SparkSession, source: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Published (key, value) records as a stream of raw frames: vin, payload and an arrival stamp.
 
-    Works on a batch or streaming read of a folder written by
-    :func:`canopy.sources.sinks.publish_frames`.
+    ``source`` is a folder written by :func:`canopy.sources.sinks.publish_frames`.
+    Records carry no sequence number, so ``seq`` is NULL.  The stamp is the
+    micro-batch's time, which the checkpoint keeps: a batch that is run again
+    gives the same stamps.
     """
-    stamped = stamp_arrival(records, at)
-    return stamped.select(F.lit(None).cast("long").alias("seq"), F.col("key").alias("vin"),
-                          F.col("value").alias("payload"), "processed_at")
+    records = read_frame_stream(spark, source, S.RECORDS, max_files_per_trigger)
+    return stamp_arrival(records).select(F.lit(None).cast("long").alias("seq"), F.col("key").alias("vin"),
+                                         F.col("value").alias("payload"), "processed_at")
 
 
 def read_kafka_frames(spark: SparkSession, servers: str, topic: str,
