@@ -55,25 +55,28 @@ class UpsertTable:
         found = [b for b in found if after is None or b > after]  # older folders are not looked into
         return sorted(b for b in found if path_exists(spark, f"{self.path}/{kind}={b}/_SUCCESS"))
 
+    def _newest(self, spark: SparkSession, kind: str) -> int | None:
+        """The highest committed number of a kind; looks into no more folders than it must."""
+        numbers = [int(n.split("=", 1)[1]) for n in list_dirs(spark, self.path) if n.startswith(f"{kind}=")]
+        return next((b for b in sorted(numbers, reverse=True)
+                     if path_exists(spark, f"{self.path}/{kind}={b}/_SUCCESS")), None)
+
     def batches(self, spark: SparkSession) -> list[int]:
         """Batch numbers whose write was committed (their folder holds ``_SUCCESS``)."""
         return self._committed(spark, BATCH_COL)
 
     def _since_snapshot(self, spark: SparkSession) -> list[int]:
-        snapshots = self._committed(spark, SNAPSHOT_COL)
-        return self._committed(spark, BATCH_COL, snapshots[-1] if snapshots else None)
+        return self._committed(spark, BATCH_COL, self._newest(spark, SNAPSHOT_COL))
 
     def last_batch(self, spark: SparkSession) -> int | None:
-        found = self.batches(spark)
-        return found[-1] if found else None
+        return self._newest(spark, BATCH_COL)
 
     def exists(self, spark: SparkSession) -> bool:
         """True once at least one batch has been committed."""
-        return path_exists(spark, self.path) and bool(self.batches(spark))
+        return self.last_batch(spark) is not None
 
     def _rows(self, spark: SparkSession) -> DataFrame | None:
-        snapshots = self._committed(spark, SNAPSHOT_COL)
-        since = snapshots[-1] if snapshots else None
+        since = self._newest(spark, SNAPSHOT_COL)
         parts = []
         if since is not None:
             parts.append(spark.read.parquet(f"{self.path}/{SNAPSHOT_COL}={since}")
