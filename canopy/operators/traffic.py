@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy import signals as S
 from canopy.functions.numeric import ratio_pct
 from canopy.functions.time import epoch_millis, millis_to_timestamp, span_seconds, tumbling
 from canopy.operators.decode import decode_signals_long

@@ -6,8 +6,6 @@ transformed, and written; counts are aggregates over the written tables.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +20,6 @@ from canopy.sources.sinks import replace_table, write_partitions
 from canopy.sources.tables import read_table, spread
 from canopy.sources.upsert import UpsertTable
 
-log = logging.getLogger("canopy")
-
-
 def refresh_wide(snapshot: DataFrame, target: str) -> DataFrame:
     """Pair the snapshot's frames into wide rows and replace the table at ``target``.
 
@@ -34,10 +29,10 @@ def refresh_wide(snapshot: DataFrame, target: str) -> DataFrame:
     (range sampling, then the shuffle) and an observation there would count
     rows twice.
     """
-    log.info("snapshot rows: %d", snapshot.count())
+    print(f"snapshot rows: {snapshot.count()}")
     kept = Observation("wide")
     written = replace_table(wide_from_snapshot(snapshot).observe(kept, F.count(F.lit(1)).alias("rows")), target)
-    log.info("wide rows written: %d", kept.get["rows"])
+    print(f"wide rows written: {kept.get['rows']}")
     return written
 
 
@@ -45,7 +40,7 @@ def refresh_summary(changes: DataFrame, target: str) -> DataFrame:
     """Replace the summary table at ``target`` with the current summary (doubles)."""
     kept = Observation("summary")
     written = replace_table(current_summary(changes).observe(kept, F.count(F.lit(1)).alias("rows")), target)
-    log.info("summary rows written: %d", kept.get["rows"])
+    print(f"summary rows written: {kept.get['rows']}")
     return written
 
 
