@@ -10,7 +10,6 @@ Documents are in ascending order of id over shards and blocks.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,67 +28,84 @@ from canopy.llm import rans
 
 END = 2
 BLOCK = 4 * rans.PART * rans.LANES
+#: Bytes of text whose distinct words are looked up together.
+SLICE = 8 << 20
+#: New pieces that are encoded in one go; the tokenizer takes much memory for each.
+RUN = 10_000
 #: Without the apostrophe, which can belong to the letters after it.
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: A byte that no UTF-8 text has, put before each piece of a text.
+CUT = b"\xff"
+#: A cut inside a run of white space (all of Unicode's, as bytes).
+INNER_CUT = rb"([\x09-\x0D ]|\xC2[\x85\xA0]|\xE1\x9A\x80|\xE2\x80[\x80-\x8A\xA8\xA9\xAF]|\xE2\x81\x9F|\xE3\x80\x80)\xFF"
 
 
-class PieceEncoder(dict):
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word only once.
+class PieceEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, each distinct piece only once.
 
-    Such a tokenizer never joins a space and the word after it to what stands
-    before, so a text's ids are those of its words in a row.  The dictionary
-    maps words, their space left out, to ids as bytes; it starts anew at ``most``.
+    Such a tokenizer never joins white space to what stands before it, so a
+    text can be cut in front of every run of white space, and its ids are those
+    of its pieces in a row.  ``known`` maps pieces to their ids as bytes; it
+    starts anew at ``most``.
     """
 
     def __init__(self, path: str, most: int = 800_000):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        vocabulary = self.tokenizer.get_vocab()
+        self.width = "<u2" if len(vocabulary) <= 1 << 16 else "<u4"
+        self.size = np.dtype(self.width).itemsize
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # of text behind each id
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # written with one character a byte
         self.most = most
-        self.after: dict[str, bytes] = {}  # punctuation that follows letters
-        self.cut = re.compile(r" (?=\S)").split
-        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if "\u0120" in token]] = True  # a space, in this vocabulary
+        self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words in one go; the ids that hold a space show where each begins.
+    def learn(self, new: list[str]) -> None:
+        """Encode new pieces.  Those that start with white space and don't end with it are encoded as one
+        text, as the bytes behind its ids show where each piece ends.
 
         Punctuation after letters always has ids of its own, so words that differ only in it are encoded once.
         """
-        stems = {word: stem if (stem := word.rstrip(PUNCTUATION)).isalpha() else word for word in words}
-        new = [stem for stem in set(stems.values()) if stem not in self]
-        if new:
-            found = self.ids(" " + " ".join(new))
-            starts = np.flatnonzero(self.spaced[np.frombuffer(found, self.width)]) * np.dtype(self.width).itemsize
-            if len(starts) == len(new):
-                ends = [*starts[1:].tolist(), len(found)]
-                self.update((stem, found[a:b]) for stem, a, b in zip(new, starts.tolist(), ends))
-            else:  # some hold spaces themselves
-                self.update((stem, self.ids(" " + stem)) for stem in new)
-        for word, stem in stems.items():
-            if len(stem) < len(word):
-                after = word[len(stem):]
-                if after not in self.after:
-                    self.after[after] = self.ids(after)
-                self[word] = self[stem] + self.after[after]
-
-    def encode(self, text: str) -> bytes:
-        first, *words = self.cut(text)
-        distinct = set(words)
-        new = [word for word in distinct if word not in self]
-        if len(self) + len(new) > self.most:
-            self.clear()
-            self.after.clear()
-            new = list(distinct)
-        if new:
-            self.learn(new)
-        return self.ids(first) + b"".join(map(self.__getitem__, words))
+        stems = {piece: stem if (stem := piece.rstrip(PUNCTUATION))[-1:].isalpha() else piece for piece in new}
+        wanted = [x for x in {*stems.values(), *(piece[len(stem):] for piece, stem in stems.items())} if x not in self.known]
+        row, alone = [], []
+        for x in wanted:
+            (row if x[:1] in (" ", "\n") and not x[-1].isspace() else alone).append(x)
+        joined, *others = (np.array(e.ids, self.width) for e in self.tokenizer.encode_batch_fast(["".join(row), *alone], add_special_tokens=False))
+        ends = np.searchsorted(np.cumsum(self.n_bytes[joined]), np.cumsum([len(x.encode()) for x in row])) + 1
+        found, start = joined.tobytes(), 0
+        for x, end in zip(row, (ends * self.size).tolist()):
+            self.known[x] = found[start:end]
+            start = end
+        self.known.update((x, ids.tobytes()) for x, ids in zip(alone, others))
+        self.known.update((piece, self.known[stem] + self.known[piece[len(stem):]]) for piece, stem in stems.items() if len(stem) < len(piece))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, as bytes; a NULL text has none."""
+        marked = texts.cast(pa.large_binary()).fill_null(b"")
+        for space in (b" ", b"\n"):
+            marked = pc.replace_substring(marked, pattern=space, replacement=CUT + space)
+        marked = pc.replace_substring_regex(marked, pattern=INNER_CUT, replacement=rb"\1")
+        pieces = pc.split_pattern(marked, pattern=CUT)
+        coded = pieces.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        new = [piece for piece in distinct if piece not in self.known]
+        if len(self.known) + len(new) > self.most:
+            self.known.clear()
+            new = distinct
+        for start in range(0, len(new), RUN):
+            self.learn(new[start:start + RUN])
+        ids = pa.array([self.known[piece] for piece in distinct], pa.large_binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """``encode`` for any number of texts, about ``SLICE`` bytes at a time."""
+        slices = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield from self.encode(texts[start:end])
 
 
 @lru_cache(maxsize=1)
@@ -126,7 +143,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, id_co
         encoder, shard = piece_encoder(tokenizer), TaskContext.get().partitionId()
         counts = np.zeros(max(encoder.tokenizer.get_vocab_size(), END + 1), np.int64)
         end = np.array([END], encoder.width).tobytes()
-        size, block = np.dtype(encoder.width).itemsize, 0
+        size, block = encoder.size, 0
         ids, texts, held = [], [], 0
 
         def row(last: bool) -> pa.RecordBatch:
@@ -139,9 +156,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, id_co
                 names=["shard", "block", "ids", "lengths", "tokens", "width", "counts"])
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc, found in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
                 ids.append(doc)
-                texts.append(encoder.encode(text or "") + end)
+                texts.append(found + end)
                 held += len(texts[-1])
                 if held >= BLOCK * size:
                     yield row(last=False)

@@ -1,10 +1,12 @@
 """The text operators against plain Python versions, on small rows with odd cases.  All texts are made up for the tests."""
 
 import hashlib
+import os
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -130,12 +132,31 @@ def test_coded_ids_come_back(ids):
     assert (rans.decode(*rans.encode(ids, table), len(ids), table) == ids).all()
 
 
-def test_token_archive(docs, empty):
-    import os
-    plain = tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+#: Made up to meet every way in which white space, letters and signs can touch.
+PIECES = (" ", "\n", "\t", "\r\n", "\x0b", "\x1f", "\x85", "\xa0", "\u3000", "\u200b", "a", "don't", "'s", "'", "\u00e9", "12", "\u00b2", ".", ",", "!?", "\u00ab",
+          "<|endoftext|>", "\u0120", "\U0001f600", "\u6f22", "\x00")
+
+
+def plain_ids(encoder: tokens.PieceEncoder, text: str | None) -> list[int]:
+    return encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture(scope="module")
+def encoder():
+    return tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), most=200)
+
+
+@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES)).map("".join), max_size=20))
+@settings(max_examples=200, deadline=None)
+def test_pieces_encode_like_whole_texts(encoder, texts):
+    got = [np.frombuffer(ids, encoder.width).tolist() for ids in encoder.encode_all(pa.array(texts, pa.string()))]
+    assert got == [plain_ids(encoder, text) for text in texts]
+
+
+def test_token_archive(docs, empty, encoder):
     got, start = by_id(tokens.token_report(docs)), 0
     for i, text in enumerate(TEXTS):
-        ids = np.append(np.frombuffer(plain.ids(text or ""), plain.width), tokens.END).astype("<u4")
+        ids = np.append(plain_ids(encoder, text), tokens.END).astype("<u4")
         assert tuple(got[i])[1:] == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert tokens.token_report(empty).count() == 0
