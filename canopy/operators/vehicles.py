@@ -107,3 +107,58 @@ def implausible_jump_report(readings: DataFrame, speed_per_s: str = "36", degree
 
     return (paired.select("vin", F.explode(F.array(*[jump(c) for c in signals])).alias("_jump"))
             .where("_jump IS NOT NULL").select("vin", "_jump.*"))
+
+
+def vehicle_trips(readings: DataFrame, max_pause_ms: int = 300_000) -> DataFrame:
+    """One row per trip: its start and end, distance, top speed, fuel used, first and last position.
+
+    A trip is a longest run of a vehicle's moving rows that are at most
+    ``max_pause_ms`` apart; all rows between its first and last one count.
+
+    No trip can end inside a span of ``max_pause_ms``.  So readings are first
+    summed up by span, in three parts: until the vehicle first moves, while it
+    moves, and after.  Only these few rows are then joined to trips, however
+    many readings a vehicle sends.
+    """
+    ms = F.col("ts_ms")
+    whole = lambda t: F.call_function("div", t, F.lit(max_pause_ms))
+    rows = readings.where("ts_ms IS NOT NULL").select(
+        "vin", "ts_ms", "speed_kmh", "fuel_pct", "latitude", "longitude",
+        F.when(ms >= 0, whole(ms)).otherwise(whole(ms + 1) - 1).alias("_span"))
+
+    def at(*columns: str) -> Column:
+        """A row's time and values, NULL if one of them is."""
+        known = F.lit(True)
+        for c in columns:
+            known = known & F.col(c).isNotNull()
+        return F.when(known, F.struct(ms.alias("ms"), *columns))
+
+    def km(a: Column, b: Column) -> Column:
+        return F.coalesce((a["speed_kmh"] + b["speed_kmh"]) / 2 * (b["ms"] - a["ms"]) / HOUR_MS, F.lit(0.0))
+
+    span = Window.partitionBy("vin", "_span")
+    moving = F.when(F.col("speed_kmh") > 0, ms)
+    rows = (rows.withColumns({"_from": F.min(moving).over(span), "_to": F.max(moving).over(span)}).where("_from IS NOT NULL")
+            .withColumn("_part", F.when(ms < F.col("_from"), 0).when(ms > F.col("_to"), 2).otherwise(1)))
+    before = Window.partitionBy("vin", "_span", "_part").orderBy("ts_ms").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.withColumn("_km", km(F.last(at("speed_kmh"), True).over(before), at("speed_kmh"))).groupBy("vin", "_span", "_part").agg(
+        F.min(ms).alias("_start"), F.max(ms).alias("_end"), F.sum("_km").alias("_km"), F.max("speed_kmh").alias("_top"),
+        *[f(at(*c)).alias(f"_{name}_{c[0]}") for c in (("speed_kmh",), ("fuel_pct",), ("latitude", "longitude"))
+          for name, f in (("first", F.min), ("last", F.max))])
+
+    by_time = Window.partitionBy("vin").orderBy("_start")
+    earlier, later = by_time.rowsBetween(Window.unboundedPreceding, -1), by_time.rowsBetween(0, Window.unboundedFollowing)
+    drives = F.col("_part") == 1
+    pause = F.try_subtract(F.first(F.when(drives, F.col("_start")), True).over(later), F.last(F.when(drives, F.col("_end")), True).over(earlier))
+    goes_on = F.coalesce(pause <= max_pause_ms, F.lit(False))
+    parts = (parts.withColumn("_goes_on", goes_on).where(drives | F.col("_goes_on"))
+             .withColumn("_trip", F.sum(F.when(F.col("_goes_on"), 0).otherwise(1)).over(by_time)))
+    in_trip = Window.partitionBy("vin", "_trip").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    between = km(F.last("_last_speed_kmh", True).over(in_trip), F.col("_first_speed_kmh"))
+    trips = parts.withColumn("_km", F.col("_km") + between).groupBy("vin", "_trip").agg(
+        F.min("_start").alias("start_ms"), F.max("_end").alias("end_ms"), F.sum("_km").alias("distance_km"), F.max("_top").alias("max_speed_kmh"),
+        *[f(c).alias(c) for name, f in (("first", F.min), ("last", F.max)) for c in (f"_{name}_fuel_pct", f"_{name}_latitude")])
+    return trips.select(
+        "vin", "start_ms", "end_ms", "distance_km", "max_speed_kmh",
+        (F.col("_first_fuel_pct.fuel_pct") - F.col("_last_fuel_pct.fuel_pct")).alias("fuel_used_pct"),
+        *[F.col(f"_{part}_latitude.{c}").alias(f"{name}_{c}") for name, part in (("start", "first"), ("end", "last")) for c in ("latitude", "longitude")])

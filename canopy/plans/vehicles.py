@@ -18,3 +18,8 @@ def implausible_jump_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Speed, position and fuel values that change faster than physics allows."""
     raw = spread(read_table(spark, folder, "can_frames"))
     return vehicles.implausible_jump_report(vehicles.vehicle_readings(raw, valid_only=False))
+
+
+def vehicle_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vehicle's trips with distance, top speed and fuel used, for fleet and fuel management."""
+    return vehicles.vehicle_trips(vehicles.vehicle_readings(spread(read_table(spark, folder, "can_frames"))))

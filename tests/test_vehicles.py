@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from canopy import signals as S
-from canopy.operators.vehicles import battery_health_forecast, implausible_jump_report, vehicle_readings
+from canopy.operators.vehicles import battery_health_forecast, implausible_jump_report, vehicle_readings, vehicle_trips
 
 WIDE = ("vin string, ts_ms long, speed_kmh double, fuel_pct double, latitude double, longitude double, "
         "battery_hex string")
@@ -81,3 +81,42 @@ def test_vehicle_names_are_cleaned(spark):
     frame = (1000).to_bytes(8, "big") + bytes([0, 0xB0, 8]) + bytes(9)
     raw = spark.createDataFrame([(1, " abc ", frame, None), (2, "ABC", frame, None)], S.RAW_FRAMES)
     assert [(r.vin, r.speed_kmh) for r in vehicle_readings(raw, valid_only=False).collect()] == [("ABC", 0.0)]
+
+
+def _trips(rows):
+    """Trips by going through each vehicle's rows in order."""
+    found = {}
+    for vin in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == vin), key=lambda r: r[1])
+        runs = []
+        for t in [r[1] for r in mine if r[2]]:
+            if runs and t - runs[-1][1] <= 300_000:
+                runs[-1][1] = t
+            else:
+                runs.append([t, t])
+        for start, end in runs:
+            inside = [r for r in mine if start <= r[1] <= end]
+            speeds = [(r[1], r[2]) for r in inside if r[2] is not None]
+            fuel = [r[3] for r in inside if r[3] is not None] or [None]
+            places = [r[4:6] for r in inside if r[4] is not None] or [(None, None)]
+            found[vin, start] = (end, sum((b[1] + a[1]) / 2 * (b[0] - a[0]) / 3_600_000 for a, b in zip(speeds, speeds[1:])),
+                                 max(s for _, s in speeds), None if fuel[0] is None else fuel[0] - fuel[-1], *places[0], *places[-1])
+    return found
+
+
+def test_trips_across_spans_and_pauses(spark):
+    rnd = random.Random(5)
+    rows = []
+    for vin, n in (("A", 60), ("B", 300), ("hot", 1500)):
+        for t in rnd.sample(range(-20_000, 20_000, 20), n):
+            def some(value):
+                return value if rnd.random() < 0.7 else None
+            place = some((round(rnd.uniform(35, 36), 5), round(rnd.uniform(139, 140), 5))) or (None, None)
+            rows.append((vin, t * 1000, some(rnd.choice([0.0, 0.0, 30.5, 80.0])), some(round(rnd.uniform(20, 60), 1)), *place, None))
+    rows += [("edge", t, 10.0, None, None, None, None) for t in (-300_000, 0, 300_000, 600_001)]  # 300 s apart, then one more millisecond
+    rows += [("far", t, 10.0, None, None, None, None) for t in (-2**63, 2**63 - 1)] + [("parked", 0, 0.0, 50.0, None, None, None)]
+    got = {(r.vin, r.start_ms): tuple(r)[2:] for r in vehicle_trips(spark.createDataFrame(rows, WIDE)).collect()}
+    want = _trips(rows)
+    assert set(got) == set(want) and ("edge", 600_001) in got and len(want) > 50
+    for key, trip in want.items():
+        assert got[key] == pytest.approx(trip), key
