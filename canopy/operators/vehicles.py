@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 from canopy import signals as S
 from canopy.functions.time import millis_to_timestamp
 from canopy.operators.align import pivot_by_key
-from canopy.operators.decode import decode_frames, signal_value
+from canopy.operators.decode import decode_frames, decode_frames_all_signals, signal_value
 from canopy.operators.validate import validate_frames_keep_payload
 
 HOUR_MS = 3_600_000
 
 
+def clean_vin(vin: str = "vin") -> Column:
+    """The vehicle's name upper-cased and without surrounding spaces."""
+    return F.trim(F.translate(vin, ascii_lowercase, ascii_uppercase))
+
+
 def vehicle_readings(raw: DataFrame, valid_only: bool = True, max_clock_error: str | None = None) -> DataFrame:
     """One wide row per vehicle and event time, VINs upper-cased and trimmed.
 
@@ -29,8 +34,7 @@ def vehicle_readings(raw: DataFrame, valid_only: bool = True, max_clock_error: s
         error = F.expr(f"INTERVAL {max_clock_error}")
         decoded = decoded.where(millis_to_timestamp("ts_ms").between(F.col("processed_at") - error,
                                                                      F.col("processed_at") + error))
-    vin = F.trim(F.translate("vin", ascii_lowercase, ascii_uppercase))
-    return pivot_by_key(decoded.withColumn("vin", vin))
+    return pivot_by_key(decoded.withColumn("vin", clean_vin()))
 
 
 def _from_data(data_hex: str, name: str) -> Column:
@@ -162,3 +166,19 @@ def vehicle_trips(readings: DataFrame, max_pause_ms: int = 300_000) -> DataFrame
         "vin", "start_ms", "end_ms", "distance_km", "max_speed_kmh",
         (F.col("_first_fuel_pct.fuel_pct") - F.col("_last_fuel_pct.fuel_pct")).alias("fuel_used_pct"),
         *[F.col(f"_{part}_latitude.{c}").alias(f"{name}_{c}") for name, part in (("start", "first"), ("end", "last")) for c in ("latitude", "longitude")])
+
+
+def braking_candidates(raw: DataFrame, harsh: float = -4.0) -> DataFrame:
+    """Per vehicle and event time at which any frame shows ``accel_x`` of ``harsh`` or less: the newest
+    acceleration, speed and position.
+
+    A later frame can correct the acceleration, so rows above ``harsh`` can be among
+    them.  One aggregate over valid frames, also for streams in update mode.
+    """
+    decoded = decode_frames_all_signals(validate_frames_keep_payload(raw).where("is_valid")).withColumn("vin", clean_vin())
+    sensors = {"ACCEL": ("accel_x",), "SPEED": ("speed_kmh",), "GPS": ("latitude", "longitude")}
+    newest = [F.max(F.when(F.col("sensor_type") == sensor, F.struct("seq", "processed_at", *columns))).alias(f"_{sensor}")
+              for sensor, columns in sensors.items()]
+    return (decoded.where(F.col("sensor_type").isin(*sensors)).groupBy("vin", "ts_ms").agg(F.min("accel_x").alias("_hardest"), *newest)
+            .where(F.col("_hardest") <= harsh)
+            .select("vin", "ts_ms", *[F.col(f"_{sensor}.{c}").alias(c) for sensor, columns in sensors.items() for c in columns]))

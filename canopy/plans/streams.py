@@ -142,3 +142,10 @@ def stream_sensor_counts_job(spark: SparkSession, folder: str, root: str | None
     _wait(J.start_sensor_counts(spark, _source(folder), f"{root}/counts", f"{root}/_checkpoint",
                                 trigger=ONCE))
     return J.read_sensor_counts(spark, f"{root}/counts")
+
+
+def stream_harsh_braking_alerts_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Harsh brakings with the vehicle's speed and position at that instant."""
+    root = root or run_dir(spark, "stream-braking")
+    _wait(J.start_harsh_braking_alerts(spark, _source(folder), f"{root}/alerts", f"{root}/_checkpoint", trigger=ONCE))
+    return J.read_harsh_braking_alerts(spark, f"{root}/alerts")

@@ -19,9 +19,10 @@ from canopy.operators.decode import decode_frames
 from canopy.operators.summary import event_time_window_summary, window_summary
 from canopy.operators.traffic import with_arrival_rate
 from canopy.operators.validate import VALIDATION_COLUMNS, validate_frames_keep_payload
+from canopy.operators.vehicles import braking_candidates
 from canopy.sources.tables import ensure_dir
 from canopy.sources.upsert import BatchFolders, UpsertTable
-from canopy.streaming.schemas import DECODED, QUARANTINE, SENSOR_COUNTS, SUMMARY, VEHICLE_STATE
+from canopy.streaming.schemas import BRAKING, DECODED, QUARANTINE, SENSOR_COUNTS, SUMMARY, VEHICLE_STATE
 from canopy.streaming.sources import read_frame_stream, read_record_stream, trigger_for
 
 SUMMARY_KEYS = ("window_start", "sensor_type")
@@ -329,7 +330,30 @@ def read_sensor_counts(spark: SparkSession, target: str) -> DataFrame:
     return with_arrival_rate(UpsertTable(target, ["sensor_type"]).read(spark, SENSOR_COUNTS))
 
 
-
-
 def read_vehicle_state(spark: SparkSession, target: str) -> DataFrame:
     return UpsertTable(target, ["vin"]).read(spark, VEHICLE_STATE)
+
+
+# ------------------------------------------------------------------ alerts
+
+HARSH_BRAKING = -4.0
+
+
+def start_harsh_braking_alerts(spark: SparkSession, source: str, target: str, checkpoint: str,
+                               harsh: float = HARSH_BRAKING, trigger: dict | None = None,
+                               name: str | None = None,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep a table of harsh brakings by vehicle and event time.
+
+    An alert appears with the acceleration frame; speed and position are filled
+    in whenever their frames arrive.  As they may come however late, state
+    holds every vehicle's event times: keep it in RocksDB (see ``build_session``).
+    """
+    frames = read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    return _upsert(braking_candidates(frames, harsh), UpsertTable(target, ["vin", "ts_ms"]), checkpoint,
+                   trigger_for(DECODE_COMMIT_EVERY, trigger), name)
+
+
+def read_harsh_braking_alerts(spark: SparkSession, target: str, harsh: float = HARSH_BRAKING) -> DataFrame:
+    """The alerts that hold by the newest acceleration frame."""
+    return UpsertTable(target, ["vin", "ts_ms"]).read(spark, BRAKING).where(F.col("accel_x") <= harsh)

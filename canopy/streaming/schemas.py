@@ -31,6 +31,12 @@ VEHICLE_STATE = T.StructType([
     T.StructField("longitude", T.DoubleType()),
 ])
 
+BRAKING = T.StructType([
+    T.StructField("vin", T.StringType()), T.StructField("ts_ms", T.LongType()),
+    T.StructField("accel_x", T.DoubleType()), T.StructField("speed_kmh", T.DoubleType()),
+    T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
+])
+
 QUARANTINE = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("vin", T.StringType()),
     T.StructField("processed_at", T.TimestampType()), T.StructField("payload_len", T.IntegerType()),

@@ -156,3 +156,36 @@ def test_dedupe_with_bounded_state(spark, raw, tmp_path):
     out = spark.read.parquet(target)
     # every copy of a seq arrives within three hours here, so the bounded form is exact too
     assert out.count() == out.select("seq").distinct().count() == dedupe_frames(raw).count()
+
+
+def _frame(seq, ts_ms, can_id, data, vin="A"):
+    """A well-formed frame with its checksum; made up for the test."""
+    body = can_id.to_bytes(2, "big") + bytes([8]) + data.ljust(8, b"\0")
+    check = 0
+    for b in body:
+        check ^= b
+    return seq, vin, ts_ms.to_bytes(8, "big") + body + bytes([check]), None
+
+
+def _accel(value):
+    sig = next(s for s in S.SIGNALS if s.name == "accel_x")
+    raw = round((value - float(sig.bias)) * float(sig.divisor))
+    return bytes(sig.offset - S.DATA_OFFSET) + raw.to_bytes(sig.width, "big", signed=True)
+
+
+def test_braking_alerts_are_completed_and_corrected(spark, tmp_path):
+    source, alerts, checkpoint = (str(tmp_path / n) for n in ("source", "alerts", "checkpoint"))
+    speed = (5000).to_bytes(2, "big")
+    batches = [
+        [_frame(1, 1000, 0x0B0, speed), _frame(2, 2000, 0x400, _accel(-6), " a "), _frame(3, 3000, 0x400, _accel(-3)), _frame(4, 4000, 0x400, _accel(-9))],
+        [_frame(5, 1000, 0x400, _accel(-5)), _frame(2, 2000, 0x400, _accel(-6), "A"), _frame(6, 4000, 0x400, _accel(0))],  # the last corrects frame 4
+        [_frame(7, 2000, 0x0B0, speed)],
+    ]
+    seen = []
+    for rows in batches:  # stops after each part and goes on from the checkpoint
+        spark.createDataFrame(rows, S.RAW_FRAMES).coalesce(1).write.mode("append").parquet(source)
+        J.start_harsh_braking_alerts(spark, source, alerts, checkpoint, trigger=ONCE).awaitTermination()
+        seen.append(sorted((r.vin, r.ts_ms, round(r.accel_x), r.speed_kmh) for r in J.read_harsh_braking_alerts(spark, alerts).collect()))
+    assert seen[0] == [("A", 2000, -6, None), ("A", 4000, -9, None)]
+    assert seen[1] == [("A", 1000, -5, 50.0), ("A", 2000, -6, None)]
+    assert seen[2] == [("A", 1000, -5, 50.0), ("A", 2000, -6, 50.0)]
