@@ -12,8 +12,8 @@ probabilities counted over documents, the disclosure of ``c`` by ``t`` is
 
 1 when the word never occurs without the value, and 0 when they are independent.
 Words at or above ``remove_at`` are removed, those from ``generalise_at`` on are
-replaced by a placeholder.  Copies of one document repeat one context, so a
-pair counts only if it was seen in ``min_contexts`` different ones.
+replaced by a placeholder.  Copies of one document, exact or near, are one
+context, and a pair counts only if it was seen in ``min_contexts`` of them.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.llm.near_copies import near_copy_groups
 from canopy.llm.tables import keep, unused_name
 
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
@@ -108,13 +109,16 @@ class Disclosure:
 def disclosing_terms(texts: DataFrame, spans: DataFrame, limits: Disclosure) -> tuple[DataFrame, DataFrame]:
     """Words that disclose a protected value: ``(term, disclosure)``, and where candidates occur:
     ``(doc, text_key, term)``.  ``texts`` has ``doc, text_key, text``; ``spans`` has ``doc, text_key, spans, around``."""
-    near = (spans.select("doc", "text_key", F.explode("around").alias("a"))
-            .select("doc", "text_key", F.col("a.entity").alias("entity"), F.explode("a.terms").alias("term"),
-                    # the least word of the rest stands for the context: copies share it
-                    F.array_min(F.transform("a.terms", lambda t: F.xxhash64(t))).alias("least"),
-                    F.array_max(F.transform("a.terms", lambda t: F.xxhash64(t))).alias("most"))
-            .withColumn("context", F.when(F.col("least") == F.xxhash64("term"), F.col("most")).otherwise(F.col("least"))))
-    pairs = keep(near.groupBy("entity", "term", "context").agg(F.count_distinct("doc", "text_key").alias("n"))
+    near = spans.select("text_key", F.explode("around").alias("a")).select("text_key", "a.entity", "a.terms")
+    # a value in too few different texts can't have enough contexts
+    often = near.groupBy("entity").agg(F.count_distinct("text_key").alias("texts")).where(F.col("texts") >= limits.min_contexts)
+    near = keep(near.join(often.select("entity"), "entity"), "frequent-values")
+    groups = near_copy_groups(keep(texts.join(near.select("text_key").distinct(), "text_key", "left_semi")
+                                   .select("text_key", "text").dropDuplicates(["text_key"]), "texts-with-frequent-values"))
+    copies = spans.groupBy("text_key").agg(F.count(F.lit(1)).alias("n"))
+    pairs = keep(near.select("text_key", "entity", F.explode("terms").alias("term")).distinct()
+                 .join(groups, "text_key").join(copies, "text_key")
+                 .groupBy("entity", "term", "copies").agg(F.sum("n").alias("n"))
                  .groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("contexts"))
                  .where(F.col("contexts") >= limits.min_contexts), "disclosure-pairs")
     hits = keep(texts.select("doc", "text_key", F.explode(_terms(F.col("text"))).alias("term"))

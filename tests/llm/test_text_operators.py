@@ -56,6 +56,22 @@ def test_a_nickname_that_only_stands_with_one_address_is_disclosing(spark):
     assert all(got[i]["n_term"] == 1 for i in range(8)) and not any(got[100 + i]["n_term"] for i in range(100))
 
 
+def made_up_words(seed, n):
+    rng = np.random.default_rng(seed)
+    return " ".join("".join(map(chr, rng.integers(97, 123, 6))) for _ in range(n))
+
+
+def test_a_name_in_a_shared_signature_is_disclosing_but_not_in_copies_of_one_text(spark):
+    # made-up names and addresses
+    rows = [(i, f"{made_up_words(i, 40)} of works, Zorblax, bridges and pumps, Harbour Road, Elsewhere zor@mail.example") for i in range(8)]
+    copied = made_up_words(99, 80)
+    rows += [(20 + i, f"{made_up_words(20 + i, 1)} {copied} Vexnard vex@mail.example") for i in range(12)]
+    rows += [(100 + i, f"{made_up_words(100 + i, 20)} of works") for i in range(100)]
+    clean = by_id(disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert not any("Zorblax" in clean[i]["text"] for i in range(8))
+    assert all("Vexnard" in clean[20 + i]["text"] for i in range(12))
+
+
 def test_quality_counts(docs, empty):
     got = by_id(quality.quality_report(docs))
     for i, text in enumerate(TEXTS):
