@@ -2,8 +2,8 @@
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers.  A name
 or a nickname can reveal the same person without matching any pattern, so the
-corpus itself tells which words do: a word that keeps turning up next to one
-particular address, and hardly anywhere else, discloses it.
+corpus itself tells which words do: a word that keeps turning up in documents
+with one particular address, and hardly anywhere else, discloses it.
 
 For a protected value ``c`` (one address or number) and a word ``t``, with
 probabilities counted over documents, the disclosure of ``c`` by ``t`` is
@@ -99,42 +99,39 @@ def _entity(span: Column) -> Column:
 
 @dataclass(frozen=True)
 class Disclosure:
-    """Thresholds: see the module's description.  ``reach`` is the context on either side, in characters."""
+    """Thresholds: see the module's description."""
     generalise_at: float = 0.8
     remove_at: float = 0.95
     min_contexts: int = 5
-    reach: int = 60
 
 
-def disclosing_terms(texts: DataFrame, spans: DataFrame, limits: Disclosure) -> tuple[DataFrame, DataFrame]:
-    """Words that disclose a protected value: ``(term, disclosure)``, and where candidates occur:
-    ``(doc, text_key, term)``.  ``texts`` has ``doc, text_key, text``; ``spans`` has ``doc, text_key, spans, around``."""
-    near = spans.select("text_key", F.explode("around").alias("a")).select("text_key", "a.entity", "a.terms")
+def disclosing_terms(texts: DataFrame, spans: DataFrame, limits: Disclosure) -> DataFrame:
+    """Words that disclose a protected value: ``(term, disclosure)``.  ``texts`` has a row with ``text`` per document;
+    ``spans`` has ``text_key``, the ``entities`` in the text, and ``rest``, the text without them."""
+    by_text = spans.where(F.size("entities") > 0).groupBy("text_key")
+    held = keep(by_text.agg(F.count(F.lit(1)).alias("n"), F.first(F.struct("entities", "rest")).alias("of"))
+                .select("text_key", "n", "of.*"), "texts-with-values")
     # a value in too few different texts can't have enough contexts
-    often = near.groupBy("entity").agg(F.count_distinct("text_key").alias("texts")).where(F.col("texts") >= limits.min_contexts)
-    near = keep(near.join(often.select("entity"), "entity"), "frequent-values")
-    groups = near_copy_groups(keep(texts.join(near.select("text_key").distinct(), "text_key", "left_semi")
-                                   .select("text_key", "text").dropDuplicates(["text_key"]), "texts-with-frequent-values"))
-    copies = spans.groupBy("text_key").agg(F.count(F.lit(1)).alias("n"))
-    pairs = keep(near.select("text_key", "entity", F.explode("terms").alias("term")).distinct()
-                 .join(groups, "text_key").join(copies, "text_key")
+    of_entity = keep(held.select("n", F.explode("entities").alias("entity")).groupBy("entity")
+                     .agg(F.sum("n").alias("n_entity"), F.count(F.lit(1)).alias("texts"))
+                     .where(F.col("texts") >= limits.min_contexts), "frequent-values")
+    often = (held.select("text_key", F.explode("entities").alias("entity")).join(of_entity, "entity")
+             .groupBy("text_key").agg(F.collect_list("entity").alias("entities")))
+    held = keep(held.drop("entities").join(often, "text_key"), "texts-with-frequent-values")
+    groups = near_copy_groups(held.select("text_key", F.col("rest").alias("text")))
+    pairs = keep(held.join(groups, "text_key").select("copies", "n", "entities", F.explode(_terms(F.col("rest"))).alias("term"))
+                 .select("copies", "n", "term", F.explode("entities").alias("entity"))
                  .groupBy("entity", "term", "copies").agg(F.sum("n").alias("n"))
                  .groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("contexts"))
                  .where(F.col("contexts") >= limits.min_contexts), "disclosure-pairs")
-    hits = keep(texts.select("doc", "text_key", F.explode(_terms(F.col("text"))).alias("term"))
-                .join(pairs.select("term").distinct(), "term"), "disclosure-terms")
-    of_term = hits.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    of_entity = (spans.select(F.explode(F.array_distinct(F.col("around.entity"))).alias("entity"))
-                 .groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")))
-    n = texts.count()
-    rare = -F.log(F.col("n_entity") / F.lit(float(max(n, 1))))
-    pmi = F.log(F.least(F.col("n_both"), F.col("n_term"), F.col("n_entity")) * F.lit(float(max(n, 1)))
-                / (F.col("n_entity") * F.col("n_term")))
-    scored = (pairs.join(of_term, "term").join(of_entity, "entity")
-              .withColumn("disclosure", F.when(rare > 0, pmi / rare).otherwise(F.lit(0.0)))
-              .groupBy("term").agg(F.max("disclosure").alias("disclosure"))
-              .where(F.col("disclosure") >= limits.generalise_at))
-    return scored, hits
+    of_term = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    n = F.lit(float(max(texts.count(), 1)))
+    rare = -F.log(F.col("n_entity") / n)
+    pmi = F.log(F.col("n_both") * n / (F.col("n_entity") * F.col("n_term")))
+    return keep(pairs.join(of_term, "term").join(of_entity, "entity")
+                .withColumn("disclosure", F.when(rare > 0, pmi / rare).otherwise(F.lit(0.0)))
+                .groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+                .where(F.col("disclosure") >= limits.generalise_at), "disclosing-terms")
 
 
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -147,14 +144,12 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     found = texts.withColumn("spans", personal_spans(F.col("text")))
-    around = F.transform("spans", lambda s: F.struct(
-        _entity(s).alias("entity"),
-        _terms(F.concat_ws(" ", F.substring(F.col("text"), F.greatest(s["start"] + 1 - limits.reach, F.lit(1)),
-                                            F.least(s["start"], F.lit(limits.reach))),
-                           F.substring(F.col("text"), s["end"] + 1, F.lit(limits.reach)))).alias("terms")))
-    spans = keep(found.select("doc", "text_key", "spans", around.alias("around")), "personal-spans")
-    terms, hits = disclosing_terms(texts, spans, limits)
-    per_doc = keep(hits.join(terms, "term").distinct().groupBy("doc", "text_key")
+    blank = F.transform("spans", lambda s: s.withField("kind", F.lit(TERM)).withField("value", F.lit(" ")))
+    spans = keep(found.select("doc", "text_key", "spans", F.array_distinct(F.transform("spans", _entity)).alias("entities"),
+                              F.when(F.size("spans") > 0, redact(F.col("text"), blank)).alias("rest")), "personal-spans")
+    terms = disclosing_terms(texts, spans, limits)
+    per_doc = keep(texts.select("doc", "text_key", F.explode(_terms(F.col("text"))).alias("term"))
+                   .join(terms, "term").distinct().groupBy("doc", "text_key")
                    .agg(F.collect_list(F.struct("term", "disclosure")).alias("terms")), "disclosing-words")
 
     # every disclosing word of a text, as one pattern

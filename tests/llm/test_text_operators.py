@@ -72,6 +72,14 @@ def test_a_name_in_a_shared_signature_is_disclosing_but_not_in_copies_of_one_tex
     assert all("Vexnard" in clean[20 + i]["text"] for i in range(12))
 
 
+def test_a_name_far_from_the_address_is_disclosing(spark):
+    # made-up names and addresses
+    rows = [(i, f"Dear Zorblax, {made_up_words(i, 60)} zor@mail.example") for i in range(8)]
+    rows += [(100 + i, f"Dear {made_up_words(100 + i, 20)}") for i in range(100)]
+    clean = by_id(disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(clean[i]["text"].startswith("Dear , ") and clean[i]["text"].endswith(" [EMAIL]") for i in range(8))
+
+
 def test_quality_counts(docs, empty):
     got = by_id(quality.quality_report(docs))
     for i, text in enumerate(TEXTS):
