@@ -3,7 +3,8 @@
 Whether a block is main text shows in its tag, its class names, its length and
 its share of links, and in what surrounds it: an article's paragraphs are text
 and a menu's entries are not.  So each block element of a page is a node that
-is either content or not, tied to its parent.  Sum-product message passing, up
+is either content or not, tied to its parent; the top node is the page itself,
+for text that stands directly in its body.  Sum-product message passing, up
 to the root and down again, gives every node's exact probability of being
 content.  Evidence and ties are counted from labelled pages.
 """
@@ -20,14 +21,14 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from canopy.llm.labelled_pages import PAGES
+from canopy.llm.labelled_pages import KEEP, PAGES
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))|<[!?][^>]*(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is never text of the page.
-SILENT = frozenset("script style template noscript title textarea select button form svg iframe object canvas".split())
+SILENT = frozenset("script style template noscript title textarea select button svg iframe object canvas".split())
 RAW = frozenset("script style title textarea".split())
-BLOCKS = frozenset("html head body address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+BLOCKS = frozenset("head address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An element of these that is still open ends where a sibling starts.
@@ -142,19 +143,25 @@ class ContentModel:
 
     def __init__(self, pages: Iterable[str] = PAGES, smooth: float = 0.3):
         seen, ties, self.known = (Counter(), Counter()), Counter(), {}
-        totals = [0, 0]
+        totals, roots, n_roots = [0, 0], (Counter(), Counter()), [0, 0]
         for html in pages:
-            page, labels = parse(html), []
-            for node in page.nodes:
-                above = labels[node.parent] if node.parent >= 0 else 0
+            page, labels = parse(html), [int(html.startswith(KEEP))]
+            roots[labels[0]].update(_features(page.nodes[0]))
+            n_roots[labels[0]] += 1
+            for node in page.nodes[1:]:
+                above = labels[node.parent]
                 own = 1 if re.search(r"\bkeep\b", node.attributes) else 0 if re.search(r"\bdrop\b", node.attributes) else above
                 labels.append(own)
-                if node.parent >= 0:
-                    ties[above, own] += 1
-                    totals[own] += 1
-                    seen[own].update([*_features(node), f"<{node.tag}>", *_names(node.attributes)])
-        self.weight = {f: math.log((seen[1][f] + smooth) / (totals[1] + 2 * smooth) * (totals[0] + 2 * smooth) / (seen[0][f] + smooth))
-                       for f in seen[0] | seen[1]}
+                ties[above, own] += 1
+                totals[own] += 1
+                seen[own].update([*_features(node), f"<{node.tag}>", *_names(node.attributes)])
+
+        def weights(seen: tuple[Counter, Counter], totals: list[int]) -> dict[str, float]:
+            return {f: math.log((seen[1][f] + smooth) / (totals[1] + 2 * smooth) * (totals[0] + 2 * smooth) / (seen[0][f] + smooth))
+                    for f in seen[0] | seen[1]}
+
+        self.weight, self.root_weight = weights(seen, totals), weights(roots, n_roots)
+        self.root_odds = (n_roots[1] + smooth) / (n_roots[0] + smooth)
         self.tie = [[(ties[a, b] + smooth) / (ties[a, 0] + ties[a, 1] + 2 * smooth) for b in (0, 1)] for a in (0, 1)]
 
     def evidence(self, node: Node) -> float:
@@ -182,7 +189,9 @@ class ContentModel:
             above[0], above[1] = above[0] * up[0] / scale, above[1] * up[1] / scale
             if above[0] + above[1] < 1e-200:
                 above[0], above[1] = above[0] * 1e200, above[1] * 1e200
-        result = [0.0] * n  # the page itself is not content
+        # the page itself: text outside all block elements
+        root = self.root_odds * math.exp(sum(self.root_weight.get(f, 0.0) for f in _features(page.nodes[0])))
+        result = [root * below[0][1] / (below[0][0] + root * below[0][1])] * n
         for i in range(1, n):
             p = result[page.nodes[i].parent]
             without = ((1 - p) / sent[i][0], p / sent[i][1])  # the parent's belief without this node's message

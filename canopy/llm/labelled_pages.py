@@ -1,9 +1,12 @@
 """Labelled web pages to train main-text extraction on.
 
 The pages are made up.  An element with the attribute ``keep`` and everything
-in it is main text, up to elements with ``drop``; the rest of a page is not.
+in it is main text, up to elements with ``drop``; the rest of a page is not.  In a
+page that starts with ``KEEP``, so is the text outside all block elements.
 """
 
+KEEP = "<!--keep-->"
+
 PAGES = (
     '<body><nav class="menu"><ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul></nav><div class="ad">Buy one, get one free.</div>'
     '<article keep><h1>Bridge reopens after repairs</h1><p>The old bridge over the river was opened to traffic on Monday after two years of work.</p>'
@@ -44,4 +47,21 @@ PAGES = (
     '<p>Copper is a soft metal that conducts heat and current well and has been worked for thousands of years.</p><dl><dt>Symbol</dt><dd>Cu</dd></dl>'
     '<div><p>It is found in ores.</p><p>It turns green in the rain.</p></div></div><div class="cookie consent popup"><p>Accept all cookies?</p></div>'
     '<div role="contentinfo"><p>Text may be copied freely.</p></div></body>',
+
+    '<body><form id="aspnetForm" action="/page.aspx"><input type="hidden" value="x"><div class="header"><a href="/">Town council</a></div>'
+    '<div class="menu"><ul><li><a href="/a">Offices</a></li><li><a href="/b">Forms</a></li></ul></div><div id="content" class="content" keep><h1>New opening hours</h1>'
+    '<p>From the first of March the office in the town hall is open until six in the evening on Tuesdays and Thursdays.</p><p>Bring your papers.</p></div>'
+    '<div class="footer"><p>Town council, all rights reserved</p></div></form></body>',
+
+    '<body><div class="top"><form class="search" action="/find">Search the shop <input name="q"></form></div><div class="article" keep><h1>Sharpening a plane</h1>'
+    '<p>Lay the iron flat on the stone and draw it towards you until a fine burr can be felt along the whole edge.</p><p>Then turn it over.</p></div>'
+    '<form class="login" action="/in"><p>Sign in to write a comment</p>Name <input name="n"> Password <input name="p"></form>'
+    '<form class="newsletter">Get our letter every month <input name="m"></form></body>',
+
+    KEEP + 'The ferry does not run today because of the <b>storm</b>.<br>The next one leaves tomorrow at nine, if the wind has dropped by then.<br><br>Tickets stay valid.',
+
+    KEEP + 'Thanks for the <i>recipe</i>!<br>I used less sugar, and it was still sweet enough for all of us.',
+
+    '<a href="/">Home</a> | <a href="/list">List</a> | <a href="/help">Help</a><div class="text" keep><p>The lists show all stations with their height and the year in which they were built.</p></div>'
+    '<a href="/top">Top</a>',
 )

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from canopy.llm import chat, contamination, disclosure, html_text, mixing, quality, rans, repeated_lines, sharding, simhash, tokens
-from canopy.llm.labelled_pages import PAGES
+from canopy.llm.labelled_pages import KEEP, PAGES
 
 LONG = " ".join(f"word{i % 70}" for i in range(60))
 TEXTS = [None, "", " \n\t ", "one", "Mail a.b@c.example or +1 (555) 010-9999, host 10.0.0.256 and 10.0.0.25.", "4111 1111 1111 1111 4111-1111-1111-1112",
@@ -137,7 +137,8 @@ def test_main_text_of_pages_left_out_of_training():
         model, page = html_text.ContentModel(PAGES[:i] + PAGES[i + 1:]), html_text.parse(html)
         labels = []
         for node in page.nodes:
-            own = "keep" in node.attributes or "drop" not in node.attributes and node.parent >= 0 and labels[node.parent]
+            above = labels[node.parent] if labels else html.startswith(KEEP)
+            own = "keep" in node.attributes or "drop" not in node.attributes and above
             labels.append(own)
         content = model.marginals(page)
         right += sum((content[n] > 0.5) == labels[n] for n, _ in page.blocks)
@@ -148,6 +149,17 @@ def test_main_text_of_pages_left_out_of_training():
     assert html_text.ContentModel().main_text("") == ""
 
 
+def test_main_text_in_a_page_wide_form_and_outside_blocks():
+    main_text = html_text.ContentModel().main_text
+    article = "<h1>Fog</h1><p>The harbour was quiet, and all boats stayed in until the fog had lifted.</p>"
+    assert main_text(f'<body><form id="form1"><div class="menu"><a href="/">Home</a></div><div class="article">{article}<select><option>One</select>'
+                     '<button>Go</button></div></form></body>') == "Fog\nThe harbour was quiet, and all boats stayed in until the fog had lifted."
+    plain = "The harbour was <b>quiet</b> today.<br>All boats stayed in until the fog had lifted."
+    text = "The harbour was quiet today. All boats stayed in until the fog had lifted."
+    assert main_text(plain) == main_text(f"<html><body>{plain}</body></html>") == text
+    assert main_text('<a href="/">Home</a> <a href="/news">News</a>') == ""
+
+
 @given(st.lists(st.integers(0, 300), max_size=3000))
 @settings(max_examples=20, deadline=None)
 def test_coded_ids_come_back(ids):
