@@ -10,6 +10,7 @@ Documents are in ascending order of id over shards and blocks.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -45,15 +46,18 @@ class PieceEncoder:
 
     Such a tokenizer never joins white space to what stands before it, so a
     text can be cut in front of every run of white space, and its ids are those
-    of its pieces in a row.  ``known`` maps pieces to their ids as bytes; it
-    starts anew at ``most``.
+    of its pieces in a row.  A text that holds an added token, such as
+    ``<|endoftext|>``, is encoded as a whole, since those can take in white space
+    around them.  ``known`` maps pieces to their ids as bytes; it starts anew at ``most``.
     """
 
     def __init__(self, path: str, most: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = "|".join(map(re.escape, added))
+        self.joins = not any(re.search(r"\S\s", token) for token in added)  # pieces in a row can't make up an added token
         vocabulary = self.tokenizer.get_vocab()
         self.width = "<u2" if len(vocabulary) <= 1 << 16 else "<u4"
         self.size = np.dtype(self.width).itemsize
@@ -72,7 +76,7 @@ class PieceEncoder:
         wanted = [x for x in {*stems.values(), *(piece[len(stem):] for piece, stem in stems.items())} if x not in self.known]
         row, alone = [], []
         for x in wanted:
-            (row if x[:1] in (" ", "\n") and not x[-1].isspace() else alone).append(x)
+            (row if self.joins and x[:1] in (" ", "\n") and not x[-1].isspace() else alone).append(x)
         joined, *others = (np.array(e.ids, self.width) for e in self.tokenizer.encode_batch_fast(["".join(row), *alone], add_special_tokens=False))
         ends = np.searchsorted(np.cumsum(self.n_bytes[joined]), np.cumsum([len(x.encode()) for x in row])) + 1
         found, start = joined.tobytes(), 0
@@ -84,6 +88,15 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as bytes; a NULL text has none."""
+        if self.added and pc.any(whole := pc.match_substring_regex(texts, self.added).fill_null(False)).as_py():
+            found = self.encode_pieces(pc.if_else(whole, pa.scalar("", texts.type), texts))
+            for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist():
+                found[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, self.width).tobytes()
+            return found
+        return self.encode_pieces(texts)
+
+    def encode_pieces(self, texts: pa.Array) -> list[bytes]:
+        """``encode`` for texts without added tokens."""
         marked = texts.cast(pa.large_binary()).fill_null(b"")
         for space in (b" ", b"\n"):
             marked = pc.replace_substring(marked, pattern=space, replacement=CUT + space)

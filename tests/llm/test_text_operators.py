@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers, trainers
 
 from canopy.llm import chat, contamination, disclosure, html_text, mixing, quality, rans, repeated_lines, sharding, simhash, tokens
 from canopy.llm.labelled_pages import KEEP, PAGES
@@ -173,8 +174,13 @@ PIECES = (" ", "\n", "\t", "\r\n", "\x0b", "\x1f", "\x85", "\xa0", "\u3000", "\u
           "<|endoftext|>", "\u0120", "\U0001f600", "\u6f22", "\x00")
 
 
-def plain_ids(encoder: tokens.PieceEncoder, text: str | None) -> list[int]:
-    return encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+def plain_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
+    return tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @pytest.fixture(scope="module")
@@ -182,17 +188,31 @@ def encoder():
     return tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), most=200)
 
 
+def test_added_tokens_in_a_text_keep_their_ids(tmp_path):
+    small = Tokenizer(models.BPE())
+    small.pre_tokenizer, path = pre_tokenizers.ByteLevel(add_prefix_space=False), str(tmp_path / "small.json")
+    small.train_from_iterator(TEXTS[4:], trainers.BpeTrainer(vocab_size=400, initial_alphabet=pre_tokenizers.ByteLevel.alphabet(), show_progress=False))
+    small.add_special_tokens(["<|endoftext|>", AddedToken("<mask>", lstrip=True)])
+    small.add_tokens(["the cat"])
+    small.save(path)
+    texts = [None, "a  <|endoftext|> b", "<|endoftext|><|endoftext|>", "one  <mask> two", "on the", "cat sat", "see the cat", "<|endoftext |>"]
+    encoder = tokens.PieceEncoder(path)
+    got = [np.frombuffer(ids, encoder.width).tolist() for ids in encoder.encode_all(pa.array(texts, pa.string()))]
+    assert got == [plain_ids(Tokenizer.from_file(path), text) for text in texts]
+    assert got[2] == [small.token_to_id("<|endoftext|>")] * 2
+
+
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES)).map("".join), max_size=20))
 @settings(max_examples=200, deadline=None)
-def test_pieces_encode_like_whole_texts(encoder, texts):
+def test_pieces_encode_like_whole_texts(encoder, tokenizer, texts):
     got = [np.frombuffer(ids, encoder.width).tolist() for ids in encoder.encode_all(pa.array(texts, pa.string()))]
-    assert got == [plain_ids(encoder, text) for text in texts]
+    assert got == [plain_ids(tokenizer, text) for text in texts]
 
 
-def test_token_archive(docs, empty, encoder):
+def test_token_archive(docs, empty, tokenizer):
     got, start = by_id(tokens.token_report(docs)), 0
     for i, text in enumerate(TEXTS):
-        ids = np.append(plain_ids(encoder, text), tokens.END).astype("<u4")
+        ids = np.append(plain_ids(tokenizer, text), tokens.END).astype("<u4")
         assert tuple(got[i])[1:] == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert tokens.token_report(empty).count() == 0
