@@ -1,9 +1,10 @@
-"""Which texts are near copies of each other, by min-wise hashes of their runs of words.
+"""Which texts are near copies of each other, by min-wise hashes of their words.
 
-Of a text's runs of ``RUN`` words, each of many hash functions keeps the least
-value; two texts agree in a value as often as they share runs.  Texts that
-agree in a whole band of values are compared in all of them, so documents that
-only share a signature or a notice stay apart, however many there are.
+Of a text's words, each of many hash functions keeps the least value; two texts
+agree in a value as often as they share words.  Single words, as a few changes
+scattered over a copy break most longer runs.  Texts that agree in a whole band
+of values are compared in all of them, so documents that only share a signature
+stay apart.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from canopy.llm.components import components
 from canopy.llm.tables import bind, keep, words
 
-RUN = 3
 BANDS, ROWS = 16, 8
 #: Share of values in which near copies agree.
 ALIKE = 0.75
@@ -25,11 +25,10 @@ _MASKS = [_random.getrandbits(64) - 2**63 for _ in range(BANDS * ROWS)]
 
 
 def least_hashes(text: Column) -> Column:
-    """The least hash of a text's runs of words under each function; NULL values if it has no words."""
-    runs = lambda w: F.transform(w, lambda _, i: F.xxhash64(F.slice(w, i + 1, RUN)))
+    """The least hash of a text's words under each function; NULL values if it has no words."""
     least = lambda hashes: F.transform(F.array(*map(F.lit, _MASKS)),
                                        lambda mask: F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(mask))))
-    return bind(words(F.lower(text)), lambda w: bind(runs(w), least))
+    return bind(F.transform(words(F.lower(text)), lambda w: F.xxhash64(w)), least)
 
 
 def near_copy_groups(texts: DataFrame) -> DataFrame:

@@ -65,8 +65,10 @@ def made_up_words(seed, n):
 def test_a_name_in_a_shared_signature_is_disclosing_but_not_in_copies_of_one_text(spark):
     # made-up names and addresses
     rows = [(i, f"{made_up_words(i, 40)} of works, Zorblax, bridges and pumps, Harbour Road, Elsewhere zor@mail.example") for i in range(8)]
-    copied = made_up_words(99, 80)
-    rows += [(20 + i, f"{made_up_words(20 + i, 1)} {copied} Vexnard vex@mail.example") for i in range(12)]
+    copied = made_up_words(99, 80).split()
+    for i in range(12):  # each copy has other words changed, far apart
+        changed = " ".join(f"{w}x" if k % 20 == i else w for k, w in enumerate(copied))
+        rows.append((20 + i, f"{changed} Vexnard vex@mail.example"))
     rows += [(100 + i, f"{made_up_words(100 + i, 20)} of works") for i in range(100)]
     clean = by_id(disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")))
     assert not any("Zorblax" in clean[i]["text"] for i in range(8))
