@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from canopy.llm.contamination import contamination_report
 from canopy.llm.disclosure import disclosure_report
+from canopy.llm.divergence import divergence_report
 from canopy.llm.html_text import page_report
 from canopy.llm.mixing import mixing_report
 from canopy.llm.quality import quality_report
@@ -16,6 +17,8 @@ from canopy.llm.repeated_lines import repeated_line_report
 from canopy.llm.sharding import shard_report
 from canopy.llm.simhash import near_duplicate_report
 from canopy.llm.tokens import token_report
+from canopy.llm.toxicity import toxicity_report
+from canopy.llm.vector_codes import code_report
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +68,18 @@ def sharding_job(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that stand in earlier ones."""
     return repeated_line_report(table(spark, folder, "documents"))
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones."""
+    return toxicity_report(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def divergence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source of documents is from the others of its language, and by which terms."""
+    return divergence_report(table(spark, folder, "documents"))
+
+
+def vector_code_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes for all vectors, and what they lose."""
+    return code_report(table(spark, folder, "embeddings"))
