@@ -29,8 +29,8 @@ def validate_readings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_frames_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Six frames per reading; the job fails if any reading cannot be encoded."""
-    return encode_frames(_readings(spark, folder))
+    """Six frames per checked reading; the job fails if any of them cannot be encoded."""
+    return encode_frames(read_table(spark, folder, "checked_readings"))
 
 
 def replay_readings_to_stream_job(spark: SparkSession, folder: str, target: str | None = None,

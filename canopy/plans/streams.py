@@ -8,6 +8,8 @@ run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from canopy import signals as S
@@ -16,6 +18,7 @@ from canopy.operators.changes import summary_preview
 from canopy.operators.reports import output_status
 from canopy.operators.traffic import latest_frames
 from canopy.plans.readings import replay_readings_to_stream_job
+from canopy.sources.compaction import TARGET_FILE_BYTES, CompactedTable
 from canopy.sources.tables import read_table, table_path
 from canopy.streaming import jobs as J
 from canopy.streaming.schemas import DECODED, SUMMARY
@@ -40,6 +43,20 @@ def stream_decode_append_job(spark: SparkSession, folder: str, root: str | None
     return spark.read.schema(DECODED).parquet(f"{root}/decoded")
 
 
+def compact_decoded_table(spark: SparkSession, decoded: str, root: str, append: Callable[[], None] | None = None,
+                          target_bytes: int = TARGET_FILE_BYTES, grace: float = 0.0) -> DataFrame:
+    """Merge the files of the decoded table hour by hour; returns each hour's rows and files before and after.
+
+    ``append`` runs the decode stream first, if this process is to run it: the
+    files it leaves are then deleted ``grace`` seconds after their rows have moved.
+    Readers find the table through :class:`canopy.sources.compaction.CompactedTable`.
+    """
+    table = CompactedTable(spark, decoded, root, DECODED, grace=grace)
+    if append:
+        table.own_appends(append)
+    return table.compact(target_bytes)
+
+
 def stream_summary_upsert_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Minute summary kept by the streaming aggregate."""
     root = root or run_dir(spark, "stream-summary")

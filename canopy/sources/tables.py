@@ -16,6 +16,7 @@ from canopy import signals as S
 KNOWN_SCHEMAS: dict[str, T.StructType] = {
     "can_frames": S.RAW_FRAMES,
     "sensor_readings": S.READINGS,
+    "checked_readings": S.READINGS,
     "decoded_pull": S.DECODED_PULL,
     "wide_rows": S.WIDE,
     "summary_changes": S.SUMMARY_CHANGES,
@@ -108,3 +109,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller wrote in this run; a missing one is no error."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

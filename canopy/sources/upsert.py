@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.sources.compaction import Leftovers
 from canopy.sources.tables import list_dirs, path_exists
 
 BATCH_COL = "batch"
@@ -29,11 +30,12 @@ class UpsertTable:
     Layout: ``batch=<n>`` folders of changed rows and, after compaction,
     ``snapshot=<n>`` folders holding the whole table as of batch ``n``.  A
     read takes the newest committed snapshot and the batches after it, so its
-    cost stays bounded however long a stream has run.
+    cost stays bounded however long a stream has run.  Folders that this object
+    wrote and a snapshot replaces are deleted once readers have had ``grace`` seconds.
     """
 
     def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = (),
-                 compact_every: int | None = 100, batch_order: bool = True):
+                 compact_every: int | None = 100, batch_order: bool = True, grace: float = 3600.0):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         # columns that order rows of one key inside a batch (later wins)
@@ -41,10 +43,15 @@ class UpsertTable:
         self.compact_every = compact_every
         # whether a later batch wins over an earlier one, whatever ``order`` says
         self.batch_order = batch_order
+        self.leftovers = Leftovers(grace)
 
     def write_batch(self, changes: DataFrame, batch: int) -> None:
         """Write (or rewrite) the changed rows of batch ``batch``; compact every ``compact_every``."""
-        changes.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(batch)}")
+        folder = f"{self.path}/{BATCH_COL}={int(batch)}"
+        new = not path_exists(changes.sparkSession, folder)
+        changes.write.mode("overwrite").parquet(folder)
+        if new:
+            self.leftovers.made(folder)
         spark = changes.sparkSession
         if self.keys and self.compact_every and len(self._since_snapshot(spark)) >= self.compact_every:
             self.compact(spark)
@@ -113,7 +120,15 @@ class UpsertTable:
         last = self.last_batch(spark)
         if last is None:
             return None
-        self.read(spark).write.mode("overwrite").parquet(f"{self.path}/{SNAPSHOT_COL}={last}")
+        older = [f"{self.path}/{name}" for name in list_dirs(spark, self.path)
+                 if name.startswith((f"{BATCH_COL}=", f"{SNAPSHOT_COL}=")) and int(name.split("=", 1)[1]) < last]
+        snapshot = f"{self.path}/{SNAPSHOT_COL}={last}"
+        new = not path_exists(spark, snapshot)
+        self.read(spark).write.mode("overwrite").parquet(snapshot)
+        if new:
+            self.leftovers.made(snapshot)
+        self.leftovers.replaced(*older)  # the last batch stays: it tells where to resume
+        self.leftovers.sweep(spark)
         return last
 
 

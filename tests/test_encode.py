@@ -1,5 +1,8 @@
 """Encoding readings into frames: layout, quantisation and the round trip."""
 
+from functools import reduce
+from operator import xor
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +13,7 @@ from canopy import signals as S
 from canopy.operators.decode import decode_frames_all_signals
 from canopy.operators.encode import build_frames, encode_frames, encode_valid_frames, reading_rejects
 from canopy.operators.validate import validate_frames, validate_readings
+from canopy.plans.readings import encode_frames_job
 
 SIGNAL_NAMES = [s.name for s in S.SIGNALS]
 # a made-up reading of a made-up vehicle
@@ -38,6 +42,27 @@ def test_six_frames_in_sensor_order(spark):
         assert x == 0
 
 
+def _frame(ts_ms, can_id, *numbers):
+    """A frame built by hand from (value, bytes) pairs."""
+    body = can_id.to_bytes(2, "big") + b"\x08" + b"".join(
+        int(v).to_bytes(width, "big", signed=v < 0) for v, width in numbers).ljust(8, b"\0")
+    return ts_ms.to_bytes(8, "big") + body + bytes([reduce(xor, body)])
+
+
+def test_job_encodes_checked_readings(spark, tmp_path):
+    limits = ("LIMITS", 5, 655.35, 16383.75, 100.0, -90.0, -180.0, -40.768, 24.767, 0.0, 0.0, 100.0)
+    _readings(spark, [TYPICAL, TYPICAL, limits]).write.parquet(f"{tmp_path}/checked_readings.parquet")
+    got = sorted((r.key, r.frame_index, r.value) for r in encode_frames_job(spark, str(tmp_path)).collect())
+    assert [value for _, _, value in got[:6]] == [
+        _frame(5, 176, (65535, 2)), _frame(5, 192, (65535, 2)), _frame(5, 416, (254, 1)), _frame(5, 768, (0, 8)),
+        _frame(5, 1024, ((-40.768 + 8) * 1000, 2), ((24.767 + 8) * 1000, 2), (8000, 2)), _frame(5, 1280, (0, 2), (100, 1))]
+    assert len(got) == 18 and got[6::2] == got[7::2]  # a repeated reading gives repeated frames
+    no_speed = (*TYPICAL[:2], None, *TYPICAL[3:])
+    _readings(spark, [TYPICAL, no_speed]).write.mode("overwrite").parquet(f"{tmp_path}/checked_readings.parquet")
+    with pytest.raises((PySparkException, CapturedException)):
+        encode_frames_job(spark, str(tmp_path)).collect()
+
+
 def test_fuel_truncates_and_accel_negative(spark):
     decoded = {r["sensor_type"]: r for r in _decode_back(encode_frames(_readings(spark, [TYPICAL]))).collect()}
     assert decoded["FUEL"]["fuel_pct"] == 99.6
