@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 from string import ascii_lowercase, ascii_uppercase
 
@@ -22,8 +23,9 @@ def clean_vin(vin: str = "vin") -> Column:
     return F.trim(F.translate(vin, ascii_lowercase, ascii_uppercase))
 
 
-def vehicle_readings(raw: DataFrame, valid_only: bool = True, max_clock_error: str | None = None) -> DataFrame:
-    """One wide row per vehicle and event time, VINs upper-cased and trimmed.
+def vehicle_readings(raw: DataFrame, valid_only: bool = True, max_clock_error: str | None = None,
+                     sensors: Sequence[str] = S.SENSORS) -> DataFrame:
+    """One wide row per vehicle and event time with a frame of one of ``sensors``, VINs upper-cased and trimmed.
 
     Leaves out frames that break a layout rule if ``valid_only``, and those whose
     clock is further from their arrival than ``max_clock_error`` (an interval).
@@ -34,10 +36,10 @@ def vehicle_readings(raw: DataFrame, valid_only: bool = True, max_clock_error: s
         error = F.expr(f"INTERVAL {max_clock_error}")
         decoded = decoded.where(millis_to_timestamp("ts_ms").between(F.col("processed_at") - error,
                                                                      F.col("processed_at") + error))
-    return pivot_by_key(decoded.withColumn("vin", clean_vin()))
+    return pivot_by_key(decoded.where(F.col("sensor_type").isin(*sensors)).withColumn("vin", clean_vin()))
 
 
-def _from_data(data_hex: str, name: str) -> Column:
+def from_data(data_hex: str, name: str) -> Column:
     """A signal's value from the hex text of its frame's DATA bytes."""
     sig = next(s for s in S.SIGNALS if s.name == name)
     return signal_value(F.concat(F.lit("00" * S.DATA_OFFSET), F.col(data_hex)), sig)
@@ -52,7 +54,7 @@ def battery_health_forecast(readings: DataFrame, low_pct: float = 20.0) -> DataF
     """
     rows = readings.where("battery_hex IS NOT NULL").select(
         "vin", "ts_ms", "speed_kmh", (F.col("ts_ms") / HOUR_MS).alias("_h"),
-        _from_data("battery_hex", "battery_v").alias("_v"), _from_data("battery_hex", "battery_soc").alias("_soc"))
+        from_data("battery_hex", "battery_v").alias("_v"), from_data("battery_hex", "battery_soc").alias("_soc"))
     found = rows.groupBy("vin").agg(
         F.count(F.lit(1)).alias("readings"), F.max_by("_soc", "ts_ms").alias("last_soc_pct"),
         F.avg(F.when(F.col("speed_kmh") == 0, F.col("_v"))).alias("resting_v"),

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canopy.operators import vehicles
+from canopy.operators import patterns, vehicles
 from canopy.sources.tables import read_table, spread
 
 
 def battery_health_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Resting voltage, charge trend and hours left per vehicle, for predictive maintenance."""
     raw = spread(read_table(spark, folder, "can_frames"))
-    return vehicles.battery_health_forecast(vehicles.vehicle_readings(raw, max_clock_error="24 HOURS"))
+    return vehicles.battery_health_forecast(vehicles.vehicle_readings(
+        raw, max_clock_error="24 HOURS", sensors=("SPEED", "BATTERY")))
 
 
 def implausible_jump_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,4 +23,11 @@ def implausible_jump_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every vehicle's trips with distance, top speed and fuel used, for fleet and fuel management."""
-    return vehicles.vehicle_trips(vehicles.vehicle_readings(spread(read_table(spark, folder, "can_frames"))))
+    raw = spread(read_table(spark, folder, "can_frames"))
+    return vehicles.vehicle_trips(vehicles.vehicle_readings(raw, sensors=("SPEED", "FUEL", "GPS")))
+
+
+def driving_pattern_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles grouped by speed, standstill and acceleration, for driving-pattern analysis."""
+    raw = spread(read_table(spark, folder, "can_frames"))
+    return patterns.driving_patterns(vehicles.vehicle_readings(raw, sensors=("SPEED", "ACCEL")))
