@@ -31,13 +31,18 @@ def scaled(df: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
     return df.join(F.broadcast(sums)).select(*df.columns, F.array(*[F.round(part(c), 9) for c in columns]).alias(out))  # one row
 
 
-def _distance(point: Column, centre: Sequence[float]) -> Column:
-    """Squared distance of an array column to a fixed point."""
-    return sum(((point[i] - F.lit(float(x))) * (point[i] - F.lit(float(x))) for i, x in enumerate(centre)), F.lit(0.0))
+def _points(values: Sequence[Sequence[float]]) -> Column:
+    """A constant array of points.  Used through lambdas only, so that the generated code is the same in every round."""
+    return F.array(*[F.array(*[F.lit(float(x)) for x in v]) for v in values])
+
+
+def _distance(point: Column, centre: Column) -> Column:
+    """Squared distance of two arrays."""
+    return F.aggregate(F.zip_with(point, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x)
 
 
 def _nearest(point: Column, centres: Sequence[Sequence[float]]) -> Column:
-    return F.array_min(F.array(*[F.struct(_distance(point, c).alias("d"), F.lit(g).alias("group")) for g, c in enumerate(centres)]))
+    return F.array_min(F.transform(_points(centres), lambda c, g: F.struct(_distance(point, c).alias("d"), g.alias("group"))))
 
 
 def group_alike(df: DataFrame, point: str, key: str, groups: int = 4, tolerance: float = 0.0005, out: str = "group") -> DataFrame:
@@ -65,7 +70,7 @@ def group_alike(df: DataFrame, point: str, key: str, groups: int = 4, tolerance:
     settled = False
     while True:
         own, new = _nearest(p, centres)["group"], _nearest(p, means)
-        to_own = F.element_at(F.array(*[_distance(p, m) for m in means]), own + 1)
+        to_own = _distance(p, F.element_at(_points(means), own + 1))
         rows = df.select(p.alias("p"), new["group"].alias("group"), new["d"].alias("d"),
                          (new["d"] < to_own * (1 - tolerance) ** 2).alias("misplaced"))
         found = {r["group"]: r for r in rows.groupBy("group").agg(

@@ -21,6 +21,7 @@ from canopy.plans.readings import replay_readings_to_stream_job
 from canopy.sources.compaction import TARGET_FILE_BYTES, CompactedTable
 from canopy.sources.tables import read_table, table_path
 from canopy.streaming import jobs as J
+from canopy.streaming import silence
 from canopy.streaming.schemas import DECODED, SUMMARY
 
 ONCE = {"availableNow": True}
@@ -166,3 +167,10 @@ def stream_harsh_braking_alerts_job(spark: SparkSession, folder: str, root: str
     root = root or run_dir(spark, "stream-braking")
     _wait(J.start_harsh_braking_alerts(spark, _source(folder), f"{root}/alerts", f"{root}/_checkpoint", trigger=ONCE))
     return J.read_harsh_braking_alerts(spark, f"{root}/alerts")
+
+
+def stream_silent_vehicle_alerts_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Silences of vehicles, those that still go on included."""
+    root = root or run_dir(spark, "stream-silence")
+    _wait(silence.start_silent_vehicle_alerts(spark, _source(folder), f"{root}/alerts", f"{root}/_checkpoint", trigger=ONCE))
+    return silence.read_silent_vehicle_alerts(spark, f"{root}/alerts")

@@ -53,7 +53,7 @@ def _append(df: DataFrame, target: str, checkpoint: str, trigger: dict,
     return writer.start(target)
 
 
-def _upsert(df: DataFrame, table: UpsertTable, checkpoint: str, trigger: dict,
+def start_upsert(df: DataFrame, table: UpsertTable, checkpoint: str, trigger: dict,
             name: str | None = None) -> StreamingQuery:
     """Update-mode aggregate into a replay-safe keyed table (one folder per micro-batch)."""
     running = _active(df.sparkSession, name)
@@ -114,7 +114,7 @@ def start_summary_upsert(spark: SparkSession, source: str, target: str, checkpoi
         decoded = read_decoded_stream(spark, source, max_files_per_trigger)
     else:
         decoded = decode_frames(read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    return _upsert(window_summary(decoded), summary_table(target), checkpoint,
+    return start_upsert(window_summary(decoded), summary_table(target), checkpoint,
                    trigger_for(commit_every, trigger), name)
 
 
@@ -252,7 +252,7 @@ def start_event_time_summary(spark: SparkSession, source: str, target: str, chec
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Five-minute event-time summary, revised in place however late a frame arrives."""
     decoded = decode_frames(read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    return _upsert(event_time_window_summary(decoded, width), summary_table(target), checkpoint,
+    return start_upsert(event_time_window_summary(decoded, width), summary_table(target), checkpoint,
                    trigger_for(SUMMARY_COMMIT_EVERY, trigger), name)
 
 
@@ -307,7 +307,7 @@ def start_vehicle_latest_state(spark: SparkSession, source: str, target: str, ch
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each vehicle's latest speed, engine speed, fuel and position up to date."""
     decoded = decode_frames(read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    return _upsert(vehicle_latest_state(decoded), UpsertTable(target, ["vin"]), checkpoint,
+    return start_upsert(vehicle_latest_state(decoded), UpsertTable(target, ["vin"]), checkpoint,
                    trigger_for(SUMMARY_COMMIT_EVERY, trigger), name)
 
 
@@ -322,7 +322,7 @@ def start_sensor_counts(spark: SparkSession, source: str, target: str, checkpoin
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep running frame counts and first/last arrival per sensor."""
     decoded = decode_frames(read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    return _upsert(sensor_running_counts(decoded), UpsertTable(target, ["sensor_type"]), checkpoint,
+    return start_upsert(sensor_running_counts(decoded), UpsertTable(target, ["sensor_type"]), checkpoint,
                    trigger_for(SUMMARY_COMMIT_EVERY, trigger), name)
 
 
@@ -350,7 +350,7 @@ def start_harsh_braking_alerts(spark: SparkSession, source: str, target: str, ch
     holds every vehicle's event times: keep it in RocksDB (see ``build_session``).
     """
     frames = read_frame_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    return _upsert(braking_candidates(frames, harsh), UpsertTable(target, ["vin", "ts_ms"]), checkpoint,
+    return start_upsert(braking_candidates(frames, harsh), UpsertTable(target, ["vin", "ts_ms"]), checkpoint,
                    trigger_for(DECODE_COMMIT_EVERY, trigger), name)
 
 
