@@ -21,7 +21,7 @@ from canopy.plans.readings import replay_readings_to_stream_job
 from canopy.sources.compaction import TARGET_FILE_BYTES, CompactedTable
 from canopy.sources.tables import read_table, table_path
 from canopy.streaming import jobs as J
-from canopy.streaming import silence
+from canopy.streaming import charging, silence
 from canopy.streaming.schemas import DECODED, SUMMARY
 
 ONCE = {"availableNow": True}
@@ -174,3 +174,10 @@ def stream_silent_vehicle_alerts_job(spark: SparkSession, folder: str, root: str
     root = root or run_dir(spark, "stream-silence")
     _wait(silence.start_silent_vehicle_alerts(spark, _source(folder), f"{root}/alerts", f"{root}/_checkpoint", trigger=ONCE))
     return silence.read_silent_vehicle_alerts(spark, f"{root}/alerts")
+
+
+def stream_charging_faults_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Low battery voltages within seconds of driving."""
+    root = root or run_dir(spark, "stream-charging")
+    _wait(charging.start_charging_faults(spark, _source(folder), f"{root}/faults", f"{root}/_checkpoint", trigger=ONCE))
+    return charging.read_charging_faults(spark, f"{root}/faults")

@@ -39,7 +39,7 @@ def _active(spark: SparkSession, name: str | None) -> StreamingQuery | None:
     return None
 
 
-def _append(df: DataFrame, target: str, checkpoint: str, trigger: dict,
+def start_append(df: DataFrame, target: str, checkpoint: str, trigger: dict,
             name: str | None = None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     running = _active(df.sparkSession, name)
     if running is not None:
@@ -89,7 +89,7 @@ def start_decode_append(spark: SparkSession, source: str, target: str, checkpoin
     """
     read = read_record_stream if records else read_frame_stream
     frames = read(spark, source, max_files_per_trigger=max_files_per_trigger)
-    return _append(decode_frames(frames), target, checkpoint, trigger_for(commit_every, trigger), name)
+    return start_append(decode_frames(frames), target, checkpoint, trigger_for(commit_every, trigger), name)
 
 
 def read_decoded_stream(spark: SparkSession, decoded_dir: str,
@@ -175,7 +175,7 @@ def start_layered(spark: SparkSession, paths: PipelinePaths, trigger: dict | Non
     rebuilt from it with the same result.
     """
     frames = read_frame_stream(spark, paths.source, max_files_per_trigger=max_files_per_trigger)
-    raw = _append(frames.select("seq", "vin", "payload", "processed_at"), paths.raw,
+    raw = start_append(frames.select("seq", "vin", "payload", "processed_at"), paths.raw,
                   paths.checkpoint("raw"), trigger_for(DECODE_COMMIT_EVERY, trigger), f"{prefix}_raw {paths.root}")
     if trigger and trigger.get("availableNow"):
         raw.awaitTermination()
@@ -241,7 +241,7 @@ def start_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,
         deduped = frames.withWatermark("processed_at", within).dropDuplicatesWithinWatermark(["seq"])
     else:
         deduped = frames.dropDuplicates(["seq"])
-    return _append(deduped, target, checkpoint, trigger_for(DECODE_COMMIT_EVERY, trigger), name)
+    return start_append(deduped, target, checkpoint, trigger_for(DECODE_COMMIT_EVERY, trigger), name)
 
 
 # ------------------------------------------------------------------ event time
@@ -275,8 +275,8 @@ def start_event_time_summary_watermark(spark: SparkSession, source: str, target:
     reason = F.when(F.col("event_time").isNull(), "no event time").when(ahead, "clock ahead of arrival")
     summary = window_summary(timed.where(reason.isNull()), width=width, time_col="event_time", watermark=lateness)
     every = trigger_for(SUMMARY_COMMIT_EVERY, trigger)
-    return [_append(summary, target, f"{checkpoint}/summary", every),
-            _append(timed.withColumn("reason", reason).where("reason IS NOT NULL").drop("event_time"),
+    return [start_append(summary, target, f"{checkpoint}/summary", every),
+            start_append(timed.withColumn("reason", reason).where("reason IS NOT NULL").drop("event_time"),
                     rejects, f"{checkpoint}/rejects", every)]
 
 
