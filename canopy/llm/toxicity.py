@@ -88,17 +88,26 @@ def text_grams(texts: DataFrame) -> DataFrame:
     return texts.select("label", "text").mapInArrow(of, "label int, buckets binary, shares binary")
 
 
-def train(labelled: DataFrame, most_texts: int = 4_000, least_texts: int = 5, size: int = 4, steps: int = 600,
+def some_labelled(docs: DataFrame, labels: DataFrame, most_texts: int = 4_000, id_col: str = "doc_id") -> DataFrame:
+    """``label`` and ``text`` of at most ``most_texts`` labelled documents, picked by the hash of their id.
+
+    ``labels`` has ``id_col`` and ``label``; rows without a label of 1 or 0 don't count.  Only
+    ids are compared to pick them, so no other text is moved.
+    """
+    known = labels.where("label IN (0, 1)").join(docs.select(id_col), id_col, "left_semi")
+    picked = known.orderBy(F.xxhash64(id_col), id_col, "label").limit(most_texts)
+    return docs.select(id_col, "text").join(F.broadcast(picked), id_col).select(F.col("label").cast("int").alias("label"), "text")
+
+
+def train(labelled: DataFrame, least_texts: int = 5, size: int = 4, steps: int = 600,
           rate: float = 2.0, gain: float = 20.0, batch: int = 64, seed: int = 0) -> Toxicity:
-    """Fit vectors and softmax to ``labelled`` (``text``, and ``label`` 1 or 0; rows without a label don't count).
+    """Fit vectors and softmax to ``labelled`` (``label`` 1 or 0, and ``text``), on the driver.
 
-    Fitted on the driver, on at most ``most_texts`` texts picked by their hash;
-    of each it gets only the shares of the n-grams.  N-grams that fewer than
-    ``least_texts`` of these have say nothing.  Without texts all scores are low and alike.
+    The driver gets the shares of each text's n-grams, so the number of texts must be
+    bounded (see :func:`some_labelled`).  N-grams that fewer than ``least_texts`` of them
+    have say nothing.  Without texts all scores are alike.
     """
-    known = labelled.where("label IN (0, 1)").select(F.col("label").cast("int").alias("label"), "text")
-    some = known.orderBy(F.xxhash64("text"), "label").limit(most_texts)
-    rows = text_grams(some.repartition(some.sparkSession.sparkContext.defaultParallelism)).collect()
+    rows = sorted(text_grams(labelled).collect())  # the same order in every run
     label = np.array([r["label"] for r in rows], np.int64)
     bias = np.log((label.sum() + 0.5) / (len(label) - label.sum() + 1))
     bucket = [np.frombuffer(r["buckets"], np.int32) for r in rows]
@@ -107,6 +116,7 @@ def train(labelled: DataFrame, most_texts: int = 4_000, least_texts: int = 5, si
     share = [np.frombuffer(r["shares"], np.float32) * rarity[b] * np.float32(gain) for r, b in zip(rows, bucket)]
     bucket, share = [b[s > 0] for b, s in zip(bucket, share)], [s[s > 0] for s in share]
 
+    # vectors and softmax together, by gradient descent on the cross entropy
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
     softmax, level = random.normal(0, 0.3, (size, 2)).astype(np.float32), np.array([0, bias], np.float32)
@@ -156,6 +166,6 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     from, so that held-out labels can judge the scores.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    known = docs.where(~held_out).join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    known = some_labelled(docs, labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")))
     scored = with_toxicity(docs.select("doc_id", "text"), train(known), out="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
