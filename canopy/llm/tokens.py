@@ -48,10 +48,14 @@ class PieceEncoder:
     text can be cut in front of every run of white space, and its ids are those
     of its pieces in a row.  A text that holds an added token, such as
     ``<|endoftext|>``, is encoded as a whole, since those can take in white space
-    around them.  ``known`` maps pieces to their ids as bytes; it starts anew at ``most``.
+    around them.
+
+    Punctuation after letters always has ids of its own, so pieces are looked up in
+    two parts, stem and ending.  ``known`` maps parts to their ids as bytes.  Once it
+    has ``most`` parts it becomes ``before``, and parts still in use move on from there.
     """
 
-    def __init__(self, path: str, most: int = 800_000):
+    def __init__(self, path: str, most: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -65,17 +69,13 @@ class PieceEncoder:
         self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # written with one character a byte
         self.most = most
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def learn(self, new: list[str]) -> None:
-        """Encode new pieces.  Those that start with white space and don't end with it are encoded as one
-        text, as the bytes behind its ids show where each piece ends.
-
-        Punctuation after letters always has ids of its own, so words that differ only in it are encoded once.
-        """
-        stems = {piece: stem if (stem := piece.rstrip(PUNCTUATION))[-1:].isalpha() else piece for piece in new}
-        wanted = [x for x in {*stems.values(), *(piece[len(stem):] for piece, stem in stems.items())} if x not in self.known]
+        """Encode new parts.  Those that start with white space and don't end with it are encoded as one
+        text, as the bytes behind its ids show where each part ends."""
         row, alone = [], []
-        for x in wanted:
+        for x in new:
             (row if self.joins and x[:1] in (" ", "\n") and not x[-1].isspace() else alone).append(x)
         joined, *others = (np.array(e.ids, self.width) for e in self.tokenizer.encode_batch_fast(["".join(row), *alone], add_special_tokens=False))
         ends = np.searchsorted(np.cumsum(self.n_bytes[joined]), np.cumsum([len(x.encode()) for x in row])) + 1
@@ -84,7 +84,20 @@ class PieceEncoder:
             self.known[x] = found[start:end]
             start = end
         self.known.update((x, ids.tobytes()) for x, ids in zip(alone, others))
-        self.known.update((piece, self.known[stem] + self.known[piece[len(stem):]]) for piece, stem in stems.items() if len(stem) < len(piece))
+
+    def ids_of(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces."""
+        stems = [stem if (stem := piece.rstrip(PUNCTUATION))[-1:].isalpha() else piece for piece in pieces]
+        endings = [piece[len(stem):] for piece, stem in zip(pieces, stems)]
+        if len(self.known) > self.most:
+            self.known, self.before = {}, self.known
+        new = [x for x in {*stems, *endings} if x not in self.known]
+        self.known.update((x, self.before[x]) for x in new if x in self.before)
+        new = [x for x in new if x not in self.before]
+        for start in range(0, len(new), RUN):
+            self.learn(new[start:start + RUN])
+        known = self.known
+        return [known[stem] + known[ending] if ending else known[stem] for stem, ending in zip(stems, endings)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as bytes; a NULL text has none."""
@@ -104,13 +117,7 @@ class PieceEncoder:
         pieces = pc.split_pattern(marked, pattern=CUT)
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        new = [piece for piece in distinct if piece not in self.known]
-        if len(self.known) + len(new) > self.most:
-            self.known.clear()
-            new = distinct
-        for start in range(0, len(new), RUN):
-            self.learn(new[start:start + RUN])
-        ids = pa.array([self.known[piece] for piece in distinct], pa.large_binary()).take(coded.indices)
+        ids = pa.array(self.ids_of(distinct), pa.large_binary()).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
