@@ -115,15 +115,16 @@ def _held_against(docs: DataFrame, windows: dict[tuple[bytes, ...], set[str]], w
             hits, items, n_words = [], [], []
             for text, hit, names in rows:
                 words, names = folded_words(text), set(names)
+                marks = bytearray(hit or b"")
                 for size in sizes:
                     for i, s in [(i, s) for i, s in enumerate(shingles(words, size)) if s in index]:
                         for at, w, of in index[s]:
                             start = i - at
                             if start >= 0 and words[start:start + len(w)] == w:
-                                hit = bytearray(hit or len(words))
-                                hit[start:start + len(w)] = b"\1" * len(w)
+                                marks = marks or bytearray(len(words))
+                                marks[start:start + len(w)] = b"\1" * len(w)
                                 names |= of
-                hits.append(bytes(hit) if hit else None)
+                hits.append(bytes(marks) or None)
                 items.append(sorted(names))
                 n_words.append(len(words))
             text = batch.column("text") if with_text else pa.nulls(len(batch), pa.string())

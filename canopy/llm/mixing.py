@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.llm.tables import keep, unused_name, words
+from canopy.llm.tables import SPACE, keep, unused_name, words
 
 #: Key ranges per source: the 2 ** 16 values of a key's first 16 bits.
 RANGE_BITS = 16
@@ -30,6 +30,13 @@ def _key(doc: Column, seed: int) -> Column:
     return F.xxhash64(doc, F.lit(seed))
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """``text`` up to its ``n``-th word and the white space behind it."""
+    pieces = F.split(text, SPACE + "+", (n + 1 + text.rlike("^" + SPACE).cast("int")).cast("int"))  # the last one has all the rest
+    rest = F.when(F.size(pieces) > n + text.rlike("^" + SPACE).cast("int"), F.length(F.element_at(pieces, -1))).otherwise(0)
+    return F.left(text, F.length(text) - rest)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], most_epochs: int) -> DataFrame:
     """``(source, source_size, target)`` from ``(source, size)`` rows, one per source in the result.
 
@@ -94,15 +101,16 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
         weights: Sequence[float] = (1, 2, 3), most_epochs: int = 3, seed: int = 7) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it.
 
-    Documents stay whole: the one at a source's cut is taken if at least half of it is within the budget.
+    The document at a source's cut ends with the last word of the budget; all others stay whole.
     """
     plan = mixing_plan(docs, id_col, source_col, text_col, weights, most_epochs, seed)
     name = unused_name(docs, "mix")
-    p = F.col(name)
-    half = (p["key"] == p["cut"]) & (2 * p["part"] >= F.size(words(F.col(text_col))))
-    times = p["epochs"] + F.when((p["key"] < p["cut"]) | half, 1).otherwise(0)
-    return (_with_plan(docs, plan, name, id_col, source_col, seed)
-            .withColumn(name, F.explode(F.array_repeat(F.lit(True), times.cast("int")))).select(docs.columns))
+    p, text = F.col(name), F.col(text_col)
+    whole = F.array_repeat(F.lit(False), (p["epochs"] + F.when(p["key"] < p["cut"], 1).otherwise(0)).cast("int"))
+    part = F.when((p["key"] == p["cut"]) & (p["part"] > 0) & (F.size(words(text)) > 0), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    taken = _with_plan(docs, plan, name, id_col, source_col, seed).select("*", F.explode(F.concat(whole, part)).alias(f"{name}_part"))
+    return (taken.withColumn(text_col, F.when(F.col(f"{name}_part"), first_words(text, p["part"])).otherwise(text))
+            .select(docs.columns))
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.llm.tables import keep
+from canopy.llm.tables import keep, unused_name
 
 
 def windows(sizes: np.ndarray, least_words: int) -> np.ndarray:
@@ -66,7 +66,7 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str, least_words: int)
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
     """``(id, first, last)``: lines that stand earlier too, in a smaller id or further up; runs don't overlap.
 
-    NULL texts have no lines.  Of rows that share an id only repeats within one row count as such.
+    NULL texts have no lines.  Every row needs an id of its own.
     """
     found = keep(line_windows(docs, id_col, text_col, least_words), "line-windows")
     place = F.struct("id", "at")
@@ -89,13 +89,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         out: str = "removed") -> DataFrame:
     """``docs`` with later repeats deleted from the text, and the array ``out`` of the line ranges deleted.
 
-    A text that repeats earlier ones throughout becomes empty; a NULL text stays NULL.
+    Rows are in order of their ids; those without one come first, and those that share one are
+    told apart, so of two equal rows one stays.  A text that repeats earlier ones throughout
+    becomes empty; a NULL text stays NULL.  ``out`` gets underscores appended if ``docs`` has it.
     """
-    runs = keep(repeated_runs(docs, id_col, text_col, least_words).groupBy("id")
+    out, row = unused_name(docs, out), unused_name(docs, "row")
+    docs = keep(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")  # fixed by being written
+    places = docs.select(F.struct(F.col(id_col).alias("id"), F.col(row).alias("row")).alias("place"), text_col)
+    runs = keep(repeated_runs(places, "place", text_col, least_words).groupBy(F.col("id.row").alias(row))
                 .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias(out)), "repeated-lines")
     lines = F.split(F.col(text_col), "\n", -1)
     none = F.array().cast(runs.schema[out].dataType)
-    joined = docs.join(runs, docs[id_col] == runs["id"], "left").drop(runs["id"]).withColumn(out, F.coalesce(out, none))
+    joined = docs.join(runs, row, "left").drop(row).withColumn(out, F.coalesce(out, none))
     # the lines between the runs
     bounds = F.zip_with(F.concat(F.array(F.lit(-1).cast("long")), F.transform(out, lambda r: r["last"])),
                         F.transform(out, lambda r: r["first"]), lambda last, first: F.struct(last.alias("last"), first.alias("first")))

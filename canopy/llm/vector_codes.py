@@ -88,8 +88,10 @@ def fit_codebooks(vectors: DataFrame, parts: int = 8, entries: int = 16, rounds:
     number in the codebooks.
     """
     first = [r["vector"] for r in vectors.orderBy("id", "vector").limit(entries).collect()]
+    if not first:
+        return np.zeros((parts, 0, 0), np.int64)
     books = np.array(first, np.int64).reshape(len(first), parts, -1).transpose(1, 0, 2).copy()
-    for _ in range(rounds if first else 0):
+    for _ in range(rounds):
         def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nearest, total = [Nearest(book) for book in books], np.zeros_like(books)
             n = np.zeros(books.shape[:2], np.int64)
