@@ -19,6 +19,13 @@ def millis_to_timestamp(ms: Column | str) -> Column:
     return F.when(ms.between(FIRST_MS, LAST_MS), F.timestamp_millis(ms))
 
 
+def block_of(ms: Column | str, width_ms: int) -> Column:
+    """Number of the block of ``width_ms`` that a time lies in, counted from the epoch; whole for any 64-bit time."""
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    whole = lambda t: F.call_function("div", t, F.lit(width_ms))
+    return F.when(ms >= 0, whole(ms)).otherwise(whole(ms + 1) - 1)  # div rounds towards zero
+
+
 def epoch_millis(ts: Column | str) -> Column:
     """Epoch milliseconds of a timestamp, truncated toward the past."""
     return F.unix_millis(F.col(ts) if isinstance(ts, str) else ts)

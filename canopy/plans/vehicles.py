@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canopy.operators import patterns, vehicles
+from canopy.operators import asof, encounters, patterns, vehicles
+from canopy.operators.decode import decode_frames
+from canopy.operators.validate import validate_frames_keep_payload
 from canopy.sources.tables import read_table, spread
 
 
@@ -31,3 +33,15 @@ def driving_pattern_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles grouped by speed, standstill and acceleration, for driving-pattern analysis."""
     raw = spread(read_table(spark, folder, "can_frames"))
     return patterns.driving_patterns(vehicles.vehicle_readings(raw, sensors=("SPEED", "ACCEL")))
+
+
+def align_sensors_asof_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every speed reading with the latest known value of each other sensor, for sensors that report at different times."""
+    raw = spread(read_table(spark, folder, "can_frames"))
+    return asof.complete_speeds(vehicles.vehicle_readings(raw))
+
+
+def vehicle_encounters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles within a kilometre of each other in the same minute, to spot convoys, meetings and shared incidents."""
+    valid = validate_frames_keep_payload(spread(read_table(spark, folder, "can_frames"))).where("is_valid")
+    return encounters.vehicle_encounters(decode_frames(valid).withColumn("vin", vehicles.clean_vin()))
