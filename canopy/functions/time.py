@@ -45,10 +45,15 @@ _HOUR_US = 3_600_000_000
 _DAY_S = 86_400
 
 
+def utc_start(ts: Column | str, seconds: int) -> Column:
+    """Start of the span of ``seconds`` that a timestamp falls in, counted in UTC whatever the session time zone."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
+
+
 def utc_hour_start(ts: Column | str) -> Column:
     """The UTC hour a timestamp falls in, whatever the session time zone."""
-    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_US)))
+    return utc_start(ts, 3600)
 
 
 def utc_date(ts: Column | str) -> Column:

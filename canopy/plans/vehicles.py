@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canopy.operators import asof, encounters, patterns, vehicles
+from canopy.config import run_dir
+from canopy.operators import asof, encounters, patterns, rollups, vehicles
 from canopy.operators.decode import decode_frames
 from canopy.operators.validate import validate_frames_keep_payload
 from canopy.sources.tables import read_table, spread
@@ -45,3 +46,10 @@ def vehicle_encounters_job(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles within a kilometre of each other in the same minute, to spot convoys, meetings and shared incidents."""
     valid = validate_frames_keep_payload(spread(read_table(spark, folder, "can_frames"))).where("is_valid")
     return encounters.vehicle_encounters(decode_frames(valid).withColumn("vin", vehicles.clean_vin()))
+
+
+def fleet_activity_rollups_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Active vehicles and speed quantiles per minute, hour and day; stores minute summaries under ``root`` and goes on from them."""
+    store = rollups.minute_table(f"{root or run_dir(spark, 'activity')}/minutes")
+    rollups.add_minutes(spread(read_table(spark, folder, "can_frames")), store)
+    return rollups.activity_rollups(spark, store)
