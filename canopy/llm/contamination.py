@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from canopy.llm.tables import keep, without_ids
+from canopy.llm.tables import keep, row_key, unused_name
 
 SHINGLE = 3
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -139,8 +139,10 @@ def _held_against(docs: DataFrame, windows: dict[tuple[bytes, ...], set[str]], w
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage."""
-    dirty = keep(contamination(docs, benchmark).where(F.col("n_hit") > 0).select("doc_id"), "contaminated")
-    return without_ids(docs, dirty)
+    key = unused_name(docs, "row")
+    keyed = docs.withColumn(key, row_key())
+    dirty = keep(contamination(keyed, benchmark, key).where(F.col("n_hit") > 0).select(key).distinct(), "contaminated")
+    return keyed.join(dirty, key, "left_anti").select(docs.columns)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

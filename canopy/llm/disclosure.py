@@ -142,7 +142,8 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     A word's ``value`` is what replaces it: nothing, or a placeholder.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    # within a struct, missing ids are equal and join
+    texts = docs.select(F.struct(F.col(id_col).alias("id")).alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     found = texts.withColumn("spans", personal_spans(F.col("text")))
     blank = F.transform("spans", lambda s: s.withField("kind", F.lit(TERM)).withField("value", F.lit(" ")))
     spans = keep(found.select("doc", "text_key", "spans", F.array_distinct(F.transform("spans", _entity)).alias("entities"),
@@ -167,7 +168,7 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .select("doc", "text_key", F.array_sort(F.concat(
                   word_spans(F.col("text"), strong, ""), word_spans(F.col("text"), weak, "[WORD]"))).alias("words")))
     return (spans.join(worded, ["doc", "text_key"], "left")
-            .select(F.col("doc").alias(id_col), "text_key",
+            .select(F.col("doc.id").alias(id_col), "text_key",
                     F.concat("spans", F.coalesce("words", F.array().cast(f"array<{SPAN}>"))).alias("spans")))
 
 

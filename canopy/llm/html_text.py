@@ -54,6 +54,7 @@ class Page:
 def parse(html: str) -> Page:
     """A forgiving reader: end tags may be missing or too many, and nothing makes it fail."""
     page, open_tags, now = Page(), [], 0  # open: (tag, node to go back to)
+    n_open: Counter[str] = Counter()
     pieces: list[str] = []
     at = links = silent = 0
 
@@ -75,6 +76,7 @@ def parse(html: str) -> Page:
         for tag, back in reversed(open_tags[to:]):
             if tag in BLOCKS:
                 end_block()
+            n_open[tag] -= 1
             links -= tag == "a"
             silent -= tag in SILENT
             now = back
@@ -95,7 +97,7 @@ def parse(html: str) -> Page:
             continue
         tag = token[2].lower()
         if token[1]:
-            if tag in counted(open_tags):
+            if n_open[tag]:
                 close(last_open({tag}, set()))
             continue
         if tag in BLOCKS:
@@ -109,6 +111,7 @@ def parse(html: str) -> Page:
         if tag in VOID or token[0].endswith("/>") and tag not in BLOCKS | SILENT:
             continue
         open_tags.append((tag, now))
+        n_open[tag] += 1
         links += tag == "a"
         silent += tag in SILENT
         if tag in BLOCKS:
@@ -123,10 +126,6 @@ def parse(html: str) -> Page:
     return page
 
 
-def counted(open_tags: list[tuple[str, int]]) -> set[str]:
-    return {tag for tag, _ in open_tags}
-
-
 def _names(attributes: str) -> set[str]:
     """The words in an element's class, id and role."""
     return {w for m in _NAMES.finditer(attributes) for w in re.findall("[a-z]+", " ".join(filter(None, m.groups())).lower())}

@@ -59,7 +59,7 @@ def text_counts(text: Column) -> Column:
         return F.struct(
             F.size(w).cast("long").alias("n_words"), _repeated_words(w).alias("n_repeat_words"),
             F.size(F.filter(w, lambda x: x.isin(*COMMON_WORDS))).cast("long").alias("n_common"),
-            F.size(F.filter(w, lambda x: x.rlike(r"^[(\"']?[\p{L}\p{N}'’-]+[.,;:!?)\"']?$"))).cast("long").alias("n_plain"))
+            F.size(F.filter(w, lambda x: x.rlike(r"^[(\"']?[\p{L}\p{M}\p{N}'’-]+[.,;:!?)\"']?$"))).cast("long").alias("n_plain"))
 
     return F.struct(
         bind(words(text), of_words).alias("words"),
@@ -68,6 +68,7 @@ def text_counts(text: Column) -> Column:
         bind(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"),
                                        (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("lines"),
         F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals"),
+        (F.length(text) - F.length(F.regexp_replace(text, r"[\p{L}&&[^\p{IsLatin}]]+", ""))).cast("long").alias("n_not_latin"),
         F.length(F.regexp_replace(text, "[^!?]+", "")).cast("long").alias("n_shouts"))
 
 
@@ -101,7 +102,9 @@ def _words(c: Column) -> Column:
 RULES: Mapping[str, Rule] = {
     "symbols": Rule(_share(lambda c: c["n_symbols"], _words), 0.05, 0.2),
     "odd_words": Rule(_share(lambda c: _words(c) - c["words"]["n_plain"], _words), 0.15, 0.35),
-    "few_common_words": Rule(lambda c: 1 - c["words"]["n_common"] / F.greatest(_words(c), F.lit(1)), 0.94, 0.98),
+    # no vote on other scripts, of which no common words are known
+    "few_common_words": Rule(lambda c: F.when(c["n_not_latin"] <= 0.3 * c["word_chars"],
+                                              1 - c["words"]["n_common"] / F.greatest(_words(c), F.lit(1))), 0.94, 0.98),
     "capitals": Rule(_share(lambda c: c["n_capitals"], lambda c: c["word_chars"]), 0.15, 0.4),
     "shouts": Rule(_share(lambda c: c["n_shouts"], _words), 0.05, 0.3),
     "repeated_lines": Rule(_share(lambda c: c["lines"]["n_dup_lines"], lambda c: c["lines"]["n_lines"]), 0.05, 0.3),

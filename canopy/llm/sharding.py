@@ -27,14 +27,14 @@ def write_shards(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id"
 
     Two columns are added: the shard and the row's place in it, without gaps
     from 0 (``shard`` and ``slot``, with underscores appended if ``docs`` has
-    such names).  Rows without an id share a shard.  Which documents a shard
+    such names).  Rows without an id share a shard, but not a bucket.  Which documents a shard
     has is the same in every run; their order is drawn anew.
     """
     shard, slot, bucket, rows = (unused_name(docs, n) for n in ("shard", "slot", "bucket", "rows"))
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
     placed = (docs.withColumn(shard, shard_of(F.col(id_col), shards, seed))
-              .withColumn(bucket, F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(buckets)).cast("int")))
+              .withColumn(bucket, F.pmod(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed)), F.lit(buckets)).cast("int")))
     earlier = Window.partitionBy(shard).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     starts = (placed.groupBy(shard, bucket).agg(F.count(F.lit(1)).alias(slot))
               .withColumn(slot, F.coalesce(F.sum(slot).over(earlier), F.lit(0))))

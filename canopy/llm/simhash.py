@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from canopy.llm.components import components
-from canopy.llm.tables import keep, without_ids
+from canopy.llm.tables import keep, row_key, unused_name
 
 SEED = 42
 BITS = 64
@@ -170,9 +170,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` without those that have a near-duplicate with a smaller id."""
-    groups = near_duplicates(docs, shingle=shingle, radius=radius)
-    return without_ids(docs, keep(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "near-copies"))
+    """One row of each group of near-duplicates: that with the least id, also where ids are missing or repeated."""
+    key = unused_name(docs, "row")
+    keyed = docs.withColumn(key, row_key())
+    rows = keep(near_duplicates(keyed, key, shingle=shingle, radius=radius)
+                .groupBy(key, (F.col(key) == F.col("component_id")).alias("first")).agg(F.count(F.lit(1)).alias("n")), "near-copies")
+    once = keyed.join(rows.where(~F.col("first") | (F.col("n") > 1)), key, "left_anti")
+    # equal rows, of which one stays
+    repeated = keyed.join(rows.where(F.col("first") & (F.col("n") > 1)), key, "left_semi").dropDuplicates([key])
+    return once.unionByName(repeated).select(docs.columns)
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:

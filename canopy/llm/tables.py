@@ -44,6 +44,9 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+", -1), "")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose id is in ``ids``; rows without an id stay."""
-    return docs.join(ids.select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """Tells rows apart, also those with a missing or repeated id; only rows equal in both columns share it.
+
+    Rows are ordered by their ids first.  As a struct it also joins rows without an id.
+    """
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
