@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from canopy.functions.time import millis_to_timestamp
-from canopy.operators.decode import decode_frames_all_signals
-from canopy.operators.validate import validate_frames_keep_payload
+from canopy import signals as S
+from canopy.functions.binary import with_frame_words
+from canopy.functions.time import block_of, millis_to_timestamp
+from canopy.operators.decode import frame_fields
+from canopy.operators.validate import frame_violations
 from canopy.operators.vehicles import clean_vin
 from canopy.streaming.jobs import DECODE_COMMIT_EVERY, start_append
 from canopy.streaming.sources import read_frame_stream, trigger_for
@@ -36,21 +38,27 @@ def charging_faults(frames: DataFrame, bounds: ChargingBounds = ChargingBounds()
     to ``late_ms`` after their event, that is so long after the newest event time, plus what
     a clock may be ahead.
     """
-    decoded = decode_frames_all_signals(validate_frames_keep_payload(frames).where("is_valid"))
-    lag = F.unix_micros("processed_at") - F.col("ts_ms") * 1000
-    timed = (decoded.where(F.col("ts_ms").between(0, 1 << 50)).where(lag.between(-bounds.ahead_ms * 1000, bounds.late_ms * 1000))
-             .select(clean_vin().alias("vin"), "ts_ms", "sensor_type", "speed_kmh", "battery_v", millis_to_timestamp("ts_ms").alias("at")))
+    parsed, fields, ts_ms = with_frame_words(frames), frame_fields(S.CORE_SIGNALS + S.EXTENDED_SIGNALS), F.col("_w0")
+    lag = F.when(ts_ms.between(0, 1 << 50), F.unix_micros("processed_at") - ts_ms * 1000)
+    counts = (F.size(frame_violations(F.col("payload"))) == 0) & lag.between(-bounds.ahead_ms * 1000, bounds.late_ms * 1000)
+    timed = parsed.select(clean_vin().alias("vin"), ts_ms.alias("ts_ms"), fields["speed_kmh"].alias("speed_kmh"),
+                          fields["battery_v"].alias("battery_v"), F.when(counts, millis_to_timestamp(ts_ms)).alias("at"))
     timed = timed.withWatermark("at", f"{bounds.late_ms + bounds.ahead_ms + 1} milliseconds")
 
-    def of(sensor: str, wanted: str, ms: str, value: str, at: str) -> DataFrame:
-        # all frames move the watermark, also while no voltage is low: a filter that needs ``at`` stays behind it
-        found = timed.where(F.when((F.col("sensor_type") == sensor) & F.expr(wanted), F.col("at")).isNotNull())
+    def of(wanted: str, ms: str, value: str, at: str) -> DataFrame:
+        # a filter that needs ``at`` stays behind the watermark: all frames move that, also while no voltage is
+        # low, and each is parsed once instead of once for every use in a filter
+        found = timed.where(F.when(F.expr(wanted), F.col("at")).isNotNull())
         return (found.select("vin", F.col("ts_ms").alias(ms), value, F.col("at").alias(at))
                 .dropDuplicates(["vin", ms, value, at]))  # redelivered frames
 
-    low = of("BATTERY", f"battery_v < {bounds.low_v}", "low_ms", "battery_v", "low_at").withColumnRenamed("vin", "low_vin")
-    driving = of("SPEED", "speed_kmh > 0", "driving_ms", "speed_kmh", "driving_at")
-    near = F.expr(f"low_vin = vin AND driving_at <= low_at AND driving_at >= low_at - INTERVAL {bounds.driving_within_ms} MILLISECONDS")
+    # frames meet by vehicle and slot of time, so that a busy vehicle's frames are not all compared with each other:
+    # a driving frame is in one slot, a low voltage in all slots that its driving frames can be in
+    within, width = bounds.driving_within_ms, max(bounds.driving_within_ms, 1)
+    low = (of(f"battery_v < {bounds.low_v}", "low_ms", "battery_v", "low_at").withColumnRenamed("vin", "low_vin")
+           .withColumn("low_slot", F.explode(F.sequence(block_of(F.col("low_ms") - within, width), block_of("low_ms", width)))))
+    driving = of("speed_kmh > 0", "driving_ms", "speed_kmh", "driving_at").withColumn("slot", block_of("driving_ms", width))
+    near = F.expr(f"low_vin = vin AND low_slot = slot AND driving_at <= low_at AND driving_at >= low_at - INTERVAL {within} MILLISECONDS")
     return low.join(driving, near).select("vin", "low_ms", "battery_v", "driving_ms", "speed_kmh")
 
 

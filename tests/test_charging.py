@@ -55,3 +55,16 @@ def test_stream_equals_all_pairs(spark, tmp_path):
     assert len(got) == len(set(got)) and set(got) == want and len(want) > 50
     assert kept[-1] < max(kept) / 10  # frames without a possible partner are forgotten
     assert {tuple(r) for r in charging_faults(spark.createDataFrame(frame_rows, S.RAW_FRAMES)).collect()} == want
+
+
+def test_a_busy_vehicle_is_dealt_out_by_time(spark, tmp_path):
+    events = [(START_MS + s * 1000, sensor, x) for s in range(600) for sensor, x in (("BATTERY", 1200), ("SPEED", 8000))]
+    rows = [(i, "HOT", _frame(ts, S.SENSOR_IDS[sensor], x), _at(ts)) for i, (ts, sensor, x) in enumerate(events)]
+    spark.createDataFrame(rows, S.RAW_FRAMES).coalesce(1).write.parquet(f"{tmp_path}/source")
+    start_charging_faults(spark, f"{tmp_path}/source", f"{tmp_path}/faults", f"{tmp_path}/ck", trigger=ONCE).awaitTermination()
+    assert read_charging_faults(spark, f"{tmp_path}/faults").count() == 600 * 6 - 15  # the first five have fewer before them
+    state = spark.read.format("state-metadata").load(f"{tmp_path}/ck")
+    join = state.where("operatorName = 'symmetricHashJoin'").first()["operatorId"]
+    kept = spark.read.format("statestore").option("operatorId", join).option("joinSide", "right").load(f"{tmp_path}/ck")
+    held = [r["count"] for r in kept.groupBy("partition_id").count().collect()]
+    assert sum(held) == 600 and max(held) < 300
