@@ -20,6 +20,9 @@ from canopy.sources.sinks import replace_table, write_partitions
 from canopy.sources.tables import read_table, spread
 from canopy.sources.upsert import UpsertTable
 
+ROWS_PER_SLICE = 500_000
+
+
 def refresh_wide(snapshot: DataFrame, target: str) -> DataFrame:
     """Pair the snapshot's frames into wide rows and replace the table at ``target``.
 
@@ -106,12 +109,22 @@ def merge_summary_changes_job(spark: SparkSession, folder: str, target: str | No
 
 # ---------------------------------------------------------------- backfill
 
-def backfill_decoded(raw: DataFrame, target: str) -> DataFrame:
+def slices_by_arrival(raw: DataFrame, rows: int = ROWS_PER_SLICE) -> DataFrame:
+    """Frames dealt out by arrival, about ``rows`` to a task at most, and over all cores.
+
+    Frames that arrived at the same instant, as those stamped by one micro-batch, are dealt out too.
+    """
+    slices = max(raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // rows))
+    return raw.repartitionByRange(slices, "processed_at", F.xxhash64("seq", "vin", "payload"))
+
+
+def backfill_decoded(raw: DataFrame, target: str, rows: int = ROWS_PER_SLICE) -> DataFrame:
     """Decode frames into a table partitioned by arrival date and hour (UTC).
 
-    Reruns replace only the partitions they write.
+    Reruns replace only the partitions they write.  Writing sorts each task's decoded
+    rows by partition, so a task gets a slice of ``rows`` frames, however large the input's splits are.
     """
-    decoded = decode_frames(raw).withColumns({
+    decoded = decode_frames(slices_by_arrival(raw, rows)).withColumns({
         "arrival_date": utc_date("processed_at"),
         "arrival_hour": utc_hour("processed_at")})
     written = write_partitions(decoded, target, ["arrival_date", "arrival_hour"])

@@ -45,3 +45,11 @@ def test_backfill_rerun_replaces_only_its_partitions(spark, tmp_path):
     out = backfill_decoded(some, target)  # rerun over one hour only
     assert out.count() == raw.count()
     assert out.select("arrival_date", "arrival_hour").distinct().count() >= 1
+
+
+def test_backfill_writes_bounded_slices_of_one_split(spark, tmp_path):
+    raw = read_table(spark, data_dir("odd"), "can_frames").withColumn("processed_at", F.lit("2026-03-02 06:30:00").cast("timestamp"))
+    rows = raw.count()
+    out = backfill_decoded(raw.coalesce(1), str(tmp_path / "decoded"), rows=rows // 20)
+    held = [r["count"] for r in out.groupBy(F.input_file_name()).count().collect()]
+    assert sum(held) == rows and max(held) < rows / 10
