@@ -161,14 +161,21 @@ class CompactedTable:
         return self.spark.createDataFrame(report, "arrival_hour timestamp, rows bigint, files_before bigint, files_after bigint")
 
     def _rewrite(self, files: list[str], pieces: list[tuple]) -> list[str]:
-        """Write the rows of ``files`` anew, one file for each piece of an hour; returns the new files."""
-        counts = self.spark.createDataFrame(pieces, "_hour timestamp, _n int")
+        """Write the rows of ``files`` anew, one file for each piece of an hour; returns the new files.
+
+        A task gets one piece and writes it as it comes: with partitioned output it would first sort the whole piece.
+        """
+        numbered, total = [], 0
+        for hour, n in pieces:
+            numbered.append((hour, total, n))
+            total += n
+        counts = self.spark.createDataFrame(numbered, "_hour timestamp, _first int, _n int")
         rows = self._read(files).withColumn("_hour", utc_hour_start(self.arrival))
         dealt = (rows.join(F.broadcast(counts), rows["_hour"].eqNullSafe(counts["_hour"]))  # a row per hour
-                 .drop(counts["_hour"]).withColumn("_piece", F.pmod(F.xxhash64(*self.schema.names), F.col("_n"))).drop("_n"))
+                 .withColumn("_piece", (F.col("_first") + F.pmod(F.xxhash64(*self.schema.names), F.col("_n"))).cast("int")))
         folder = f"{self.root}/merged/{uuid.uuid4().hex}"
-        dealt.repartition("_hour", "_piece").write.partitionBy("_hour", "_piece").parquet(folder)
-        return data_files(self.spark.read.parquet(folder))
+        dealt.repartitionById(total, "_piece").select(*self.schema.names).write.parquet(folder)
+        return data_files(self.spark.read.schema(self.schema).parquet(folder))
 
     def _switch(self, live: list[str], replaced: set[str]) -> None:
         rows = [(f, True) for f in live] + [(f, False) for f in replaced]

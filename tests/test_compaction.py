@@ -118,3 +118,16 @@ def test_upsert_table_drops_what_a_snapshot_replaces(spark, tmp_path):
     assert sorted(os.listdir(path)) == ["batch=0", "batch=5", "snapshot=5"]
     assert sorted(map(tuple, table.read(spark).collect())) == [(k, min(k, 5)) for k in range(8)]
     assert UpsertTable(path, ["k"]).last_batch(spark) == 5
+
+
+def test_merging_does_not_sort_the_rows(spark, raw, tmp_path, monkeypatch):
+    _append(spark, raw, tmp_path, 0)
+    folders = []
+    rewrite = CompactedTable._rewrite
+    monkeypatch.setattr(CompactedTable, "_rewrite", lambda self, *a: folders.extend(rewrite(self, *a)) or folders)
+    table = _table(spark, tmp_path)
+    report = table.compact().collect()
+    # output in folders by hour is sorted by them before it is written, a whole file's rows at once
+    assert len(folders) == len(report) > 1 and not any("=" in f.split("/merged/")[1] for f in folders)
+    hours = table.read().groupBy(F.input_file_name()).agg(F.count_distinct(F.date_trunc("hour", "processed_at")).alias("n"))
+    assert {r["n"] for r in hours.collect()} == {1}
