@@ -46,21 +46,25 @@ class FrequencyTable:
 
 def encode(ids: np.ndarray, table: FrequencyTable) -> tuple[bytes, bytes]:
     """The stream, and the checkpoints: for each part its place in the stream and the lanes' states."""
-    bits = np.uint64(table.bits)
+    spare, whole = np.uint64(63 - table.bits), np.uint64(1 << table.bits)
     steps = -(-len(ids) // LANES)
     state = np.full(LANES, _LOW)
     words: list[np.ndarray] = [np.zeros(0, np.uint32)] * steps
     states = []
-    for step in reversed(range(steps)):
-        s = ids[step * LANES:(step + 1) * LANES]
-        x, f = state[:len(s)], table.frequency[s]
-        full = x >= (f << (np.uint64(63) - bits))
-        words[step] = x[full].astype(np.uint32)
-        x = np.where(full, x >> _WORD, x)
-        whole = x // f
-        state[:len(s)] = (whole << bits) + (x - whole * f) + table.before[s]
-        if step % PART == 0:
-            states.append(state.copy())
+    for first in reversed(range(0, steps, PART)):
+        part = ids[first * LANES:(first + PART) * LANES].astype(np.int64)
+        frequency, before = table.frequency[part], table.before[part]
+        limit, rest = frequency << spare, whole - frequency
+        for start in reversed(range(0, len(part), LANES)):
+            row = slice(start, start + LANES)
+            f = frequency[row]
+            x = state[:len(f)]
+            full = x >= limit[row]
+            words[first + start // LANES] = x[full].astype(np.uint32)
+            x >>= full * _WORD
+            x += x // f * rest[row]
+            x += before[row]
+        states.append(state.copy())
     starts = np.cumsum([0] + [len(w) for w in words])[:-1:PART] if steps else []
     points = [np.concatenate([[np.uint64(at)], lanes]).astype("<u8") for at, lanes in zip(starts, reversed(states))]
     return (np.concatenate(words).astype("<u4").tobytes() if steps else b""), b"".join(p.tobytes() for p in points)
@@ -68,25 +72,31 @@ def encode(ids: np.ndarray, table: FrequencyTable) -> tuple[bytes, bytes]:
 
 def decode_part(stream: bytes, checkpoints: bytes, part: int, n: int, table: FrequencyTable) -> np.ndarray:
     """The ids of one part of a block of ``n`` ids."""
-    bits, mask = np.uint64(table.bits), np.uint64((1 << table.bits) - 1)
-    words = np.frombuffer(stream, "<u4")
-    point = np.frombuffer(checkpoints, "<u8").reshape(-1, LANES + 1)[part]
-    at, state = int(point[0]), point[1:].copy()
-    first, last = part * PART * LANES, min((part + 1) * PART * LANES, n)
-    out = np.empty(last - first, np.uint32)
-    for start in range(0, len(out), LANES):
-        x = state[:len(out) - start]
-        slot = x & mask
-        s = table.symbol[slot]
-        out[start:start + LANES] = s
-        x = table.frequency[s] * (x >> bits) + slot - table.before[s]
-        empty = np.flatnonzero(x < _LOW)
-        x[empty] = (x[empty] << _WORD) | words[at:at + len(empty)]
-        at += len(empty)
-        state[:len(x)] = x
-    return out
+    size = 8 * (LANES + 1)
+    return decode(stream, checkpoints[part * size:(part + 1) * size], min(n - part * PART * LANES, PART * LANES), table)
 
 
 def decode(stream: bytes, checkpoints: bytes, n: int, table: FrequencyTable) -> np.ndarray:
-    parts = -(-n // (PART * LANES))
-    return np.concatenate([np.zeros(0, np.uint32), *(decode_part(stream, checkpoints, p, n, table) for p in range(parts))])
+    """The ids of consecutive parts, ``n`` in all, which advance together."""
+    bits, mask = np.uint64(table.bits), np.uint64((1 << table.bits) - 1)
+    points = np.frombuffer(checkpoints, "<u8").reshape(-1, LANES + 1)
+    at, state = points[:, 0].astype(np.int64), points[:, 1:].flatten()
+    words = np.concatenate([np.frombuffer(stream, "<u4"), np.zeros(LANES, np.uint32)])  # lanes beyond the last id may read on
+    parts, steps = len(points), -(-n // LANES)
+    out = np.empty((parts, PART, LANES), np.uint32)
+    edges = np.arange(parts + 1) * LANES
+    for step in range(min(PART, steps)):
+        active = parts if (parts - 1) * PART + step < steps else parts - 1  # the last part may be shorter
+        x = state[:active * LANES]
+        slot = x & mask
+        s = table.symbol[slot.view(np.int64)].astype(np.int64)
+        out[:active, step] = s.reshape(active, LANES)
+        x >>= bits
+        x *= table.frequency[s]
+        x += slot - table.before[s]
+        empty = np.flatnonzero(x < _LOW)
+        ends = np.searchsorted(empty, edges[:active + 1])
+        used = np.diff(ends)
+        x[empty] = x[empty] << _WORD | words[np.arange(len(empty)) + np.repeat(at[:active] - ends[:-1], used)]
+        at[:active] += used
+    return out.reshape(-1)[:n]

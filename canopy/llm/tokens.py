@@ -29,30 +29,65 @@ from canopy.llm import rans
 
 END = 2
 BLOCK = 4 * rans.PART * rans.LANES
-#: Bytes of text whose distinct words are looked up together.
+#: Bytes of text whose distinct pieces are looked up together.
 SLICE = 8 << 20
-#: New pieces that are encoded in one go; the tokenizer takes much memory for each.
-RUN = 10_000
-#: Without the apostrophe, which can belong to the letters after it.
-PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-#: A byte that no UTF-8 text has, put before each piece of a text.
-CUT = b"\xff"
-#: A cut inside a run of white space (all of Unicode's, as bytes).
-INNER_CUT = rb"([\x09-\x0D ]|\xC2[\x85\xA0]|\xE1\x9A\x80|\xE2\x80[\x80-\x8A\xA8\xA9\xAF]|\xE2\x81\x9F|\xE3\x80\x80)\xFF"
+#: New pieces that are encoded as one text; longer texts take the tokenizer more time for each.
+RUN = 100
+#: What a character is: a sign, an ASCII letter or digit, white space, or (by its bytes) not ASCII.
+SIGN, LETTER, DIGIT, SPACE, WIDE = range(5)
+
+
+def _kind(char: str) -> int:
+    if char.isspace() and char not in "\x1c\x1d\x1e\x1f":
+        return SPACE
+    return LETTER if char.isalpha() else DIGIT if char in "0123456789" else SIGN
+
+
+def _cut(before: int, after: int) -> int:
+    """Whether a piece starts between characters of these kinds: 0 no, 1 yes, 2 if the wide character ``before`` allows it."""
+    if after == WIDE or before == after:
+        return 0
+    return 2 if before == WIDE else int(before in (LETTER, DIGIT) or after == SPACE)
+
+
+#: Kinds by byte, and cuts by 8 * kind before + kind after, both for ``bytes.translate``.
+BYTE_KINDS = bytes(_kind(chr(b)) if b < 128 else WIDE for b in range(256))
+CUTS = bytes(_cut(*divmod(pair, 8)) for pair in range(256))
+
+
+@lru_cache(maxsize=1)
+def _wide_kinds() -> np.ndarray:
+    """Kinds by code point, for characters of up to three bytes."""
+    return np.array([_kind(chr(c)) for c in range(1 << 16)], np.uint8)
+
+
+def piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts start, given their UTF-8 bytes in a row and the places where texts start; the last is the end."""
+    kinds = np.frombuffer(data.tobytes().translate(BYTE_KINDS), np.uint8)
+    cuts = np.frombuffer(bytearray((kinds[:-1] * 8 + kinds[1:]).tobytes().translate(CUTS)), np.uint8)
+    cuts[texts[(texts > 0) & (texts < len(data))] - 1] = 1
+    starts = np.flatnonzero(cuts) + 1
+    open_ = np.flatnonzero(cuts[starts - 1] == 2)
+    at = starts[open_]
+    third, second, first = (data[at - k].astype(np.int32) for k in (3, 2, 1))
+    low = (second & 0x3F) << 6 | first & 0x3F
+    code = np.where(second >= 0xC0, low & 0x7FF, np.where(third >= 0xE0, (third & 0x0F) << 12 | low, 0))
+    pairs = _wide_kinds()[code] * 8 + kinds[at]
+    starts = np.delete(starts, open_[np.frombuffer(CUTS, np.uint8)[pairs] == 0])
+    return np.concatenate([[0], starts, [len(data)]])
 
 
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece only once.
 
-    Such a tokenizer never joins white space to what stands before it, so a
-    text can be cut in front of every run of white space, and its ids are those
-    of its pieces in a row.  A text that holds an added token, such as
-    ``<|endoftext|>``, is encoded as a whole, since those can take in white space
-    around them.
+    Such a tokenizer never joins white space to what stands before it, nor letters
+    or digits to a character of another kind after them.  So a text can be cut at
+    those places, and its ids are those of its pieces in a row.  A text that holds
+    an added token, such as ``<|endoftext|>``, is encoded as a whole, since those can
+    take in white space around them.
 
-    Punctuation after letters always has ids of its own, so pieces are looked up in
-    two parts, stem and ending.  ``known`` maps parts to their ids as bytes.  Once it
-    has ``most`` parts it becomes ``before``, and parts still in use move on from there.
+    ``known`` maps pieces to their ids, both as bytes.  Once it has ``most`` pieces it
+    becomes ``before``, and pieces still in use move on from there.
     """
 
     def __init__(self, path: str, most: int = 500_000):
@@ -68,36 +103,36 @@ class PieceEncoder:
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # of text behind each id
         self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # written with one character a byte
         self.most = most
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
-    def learn(self, new: list[str]) -> None:
-        """Encode new parts.  Those that start with white space and don't end with it are encoded as one
-        text, as the bytes behind its ids show where each part ends."""
+    def learn(self, new: list[bytes]) -> None:
+        """Encode new pieces.  Those that start with white space and don't end with it are encoded many in one
+        text, as the bytes behind its ids show where each piece ends."""
         row, alone = [], []
         for x in new:
-            (row if self.joins and x[:1] in (" ", "\n") and not x[-1].isspace() else alone).append(x)
-        joined, *others = (np.array(e.ids, self.width) for e in self.tokenizer.encode_batch_fast(["".join(row), *alone], add_special_tokens=False))
-        ends = np.searchsorted(np.cumsum(self.n_bytes[joined]), np.cumsum([len(x.encode()) for x in row])) + 1
-        found, start = joined.tobytes(), 0
-        for x, end in zip(row, (ends * self.size).tolist()):
-            self.known[x] = found[start:end]
-            start = end
-        self.known.update((x, ids.tobytes()) for x, ids in zip(alone, others))
-
-    def ids_of(self, pieces: list[str]) -> list[bytes]:
+            (row if self.joins and x[:1] in (b" ", b"\n") and not x.decode()[-1].isspace() else alone).append(x)
+        for pieces in (row[start:start + RUN] for start in range(0, len(row), RUN)):
+            ids = np.array(self._encode([b"".join(pieces)])[0].ids, self.width)
+            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(x) for x in pieces])) + 1
+            found, start = ids.tobytes(), 0
+            for x, end in zip(pieces, (ends * self.size).tolist()):
+                self.known[x] = found[start:end]
+                start = end
+        for pieces in (alone[start:start + RUN] for start in range(0, len(alone), RUN)):
+            self.known.update((x, np.array(e.ids, self.width).tobytes()) for x, e in zip(pieces, self._encode(pieces)))
+
+    def _encode(self, texts: list[bytes]) -> list:
+        return self.tokenizer.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
+
+    def ids_of(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of distinct pieces."""
-        stems = [stem if (stem := piece.rstrip(PUNCTUATION))[-1:].isalpha() else piece for piece in pieces]
-        endings = [piece[len(stem):] for piece, stem in zip(pieces, stems)]
         if len(self.known) > self.most:
             self.known, self.before = {}, self.known
-        new = [x for x in {*stems, *endings} if x not in self.known]
+        new = [x for x in pieces if x not in self.known]
         self.known.update((x, self.before[x]) for x in new if x in self.before)
-        new = [x for x in new if x not in self.before]
-        for start in range(0, len(new), RUN):
-            self.learn(new[start:start + RUN])
-        known = self.known
-        return [known[stem] + known[ending] if ending else known[stem] for stem, ending in zip(stems, endings)]
+        self.learn([x for x in new if x not in self.before])
+        return list(map(self.known.__getitem__, pieces))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as bytes; a NULL text has none."""
@@ -110,15 +145,17 @@ class PieceEncoder:
 
     def encode_pieces(self, texts: pa.Array) -> list[bytes]:
         """``encode`` for texts without added tokens."""
-        marked = texts.cast(pa.large_binary()).fill_null(b"")
-        for space in (b" ", b"\n"):
-            marked = pc.replace_substring(marked, pattern=space, replacement=CUT + space)
-        marked = pc.replace_substring_regex(marked, pattern=INNER_CUT, replacement=rb"\1")
-        pieces = pc.split_pattern(marked, pattern=CUT)
-        coded = pieces.flatten().dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self.ids_of(distinct), pa.large_binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        if at[0] == at[-1]:
+            return [b""] * len(texts)
+        data, at = np.frombuffer(texts.buffers()[2], np.uint8)[at[0]:at[-1]], at - at[0]
+        starts = piece_starts(data, at)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+        coded = pieces.dictionary_encode()
+        ids = pa.array(self.ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(starts, at)]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), ids.buffers()[2]]).to_pylist()
 
     def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
         """``encode`` for any number of texts, about ``SLICE`` bytes at a time."""

@@ -211,6 +211,14 @@ def test_pieces_encode_like_whole_texts(encoder, tokenizer, texts):
     assert got == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encoder = tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for word in (" parrot", " perroqu\u00e9"):
+        texts = [f"a{word}{after}" for after in ("", " ", ",", "!?", "'s", "12", "-a", "/b.c", "\tx")]
+        list(encoder.encode_all(pa.array(texts)))
+        assert [x for x in encoder.known if word.encode() in x] == [word.encode()]
+
+
 def test_token_archive(docs, empty, tokenizer):
     got, start = by_id(tokens.token_report(docs)), 0
     for i, text in enumerate(TEXTS):
